@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfreq.functions.guid import is_valid_guid
-from adfreq.functions.text import strict_view_time
+from adfreq.functions.text import strict_view_instant, strict_view_time, utc_date
 from adfreq.operators.frequency import filter_high_frequency, frequency_histogram
 from adfreq.sinks.versioned import VersionedTable
 from adfreq.streaming.runner import read_view_stream, run_until_done, start_batches
@@ -131,11 +131,12 @@ def late_view_counts(views: DataFrame, lateness: str) -> DataFrame:
     ``lateness``: views older than the watermark are dropped, and Spark
     evicts a day's counts once the watermark passes the day's end."""
     return (
-        timed_views(views)
-        .withWatermark("view_time", lateness)
-        .groupBy(F.window("view_time", "1 day"), "ad_id", "site_id", "guid")
+        views.select("ad_id", "site_id", "guid", strict_view_instant(F.col("timestamp")).alias("event_time"))
+        .where(is_valid_guid("guid") & F.col("event_time").isNotNull())
+        .withWatermark("event_time", lateness)
+        .groupBy(F.window("event_time", "1 day"), "ad_id", "site_id", "guid")
         .agg(F.count(F.lit(1)).alias("frequency"))
-        .select(F.to_date(F.col("window.start")).alias("view_day"), "ad_id", "site_id", "guid", "frequency")
+        .select(utc_date(F.col("window.start")).alias("view_day"), "ad_id", "site_id", "guid", "frequency")
     )
 
 
