@@ -28,8 +28,14 @@ def _col(column: str | Column) -> Column:
 
 def is_valid_guid(column: str | Column = "guid") -> Column:
     """True for a well-formed GUID; false for anything else, null included."""
-    c = _col(column)
-    return F.coalesce(c.rlike(GUID_PATTERN), F.lit(False))
+    return F.coalesce(guid_matches(column), F.lit(False))
+
+
+def guid_matches(column: str | Column = "guid") -> Column:
+    """The GUID test as a filter condition: null for a null GUID, which a
+    filter drops.  Being null-intolerant, it lets Spark infer IsNotNull and
+    push that into the Parquet scan."""
+    return _col(column).rlike(GUID_PATTERN)
 
 
 def guid_reason(column: str | Column = "guid") -> Column:

@@ -47,19 +47,3 @@ def strict_view_time(text: Column) -> Column:
         F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
     )
 
-
-def strict_view_instant(text: Column) -> Column:
-    """As strict_view_time, but a TIMESTAMP instant with the text read as UTC,
-    the type event-time watermarks require."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, VIEW_TIME_PATTERN, i).try_cast("int")
-
-    return F.when(
-        text.rlike(VIEW_TIME_PATTERN),
-        F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC")),
-    )
-
-
-def utc_date(instant: Column) -> Column:
-    """Calendar date of a TIMESTAMP in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfreq.functions.guid import guid_reason, is_valid_guid
+from adfreq.functions.guid import guid_matches, guid_reason, is_valid_guid
 from adfreq.schema import IMPRESSION_COLUMNS
 
 
@@ -19,7 +19,7 @@ def project_impressions(log: DataFrame) -> DataFrame:
 
 def filter_valid_guid(df: DataFrame, column: str = "guid") -> DataFrame:
     """Keeps rows whose GUID is well formed; repeated rows stay repeated."""
-    return df.where(is_valid_guid(column))
+    return df.where(guid_matches(column))
 
 
 def invalid_guid_rows(log: DataFrame, column: str = "guid") -> DataFrame:

@@ -1,17 +1,16 @@
 """Per-day high-frequency counts from a stream, with bounded lateness.
 
-Two designs, for two lateness policies:
-
-* ``DailyFrequencyStream`` accepts views up to ``lateness`` behind the latest
-  view time seen.  Open days keep per-user counts in a snapshot state table;
-  once the latest time is more than ``lateness`` past a day's end, no
-  acceptable view can reach that day, so its report rows move to an
-  append-only table of closed days and its counts leave the state.  State
-  therefore holds only the last few days, however long the stream runs.
-
-* ``late_view_counts`` uses Spark's own event-time watermark: a windowed
-  count per day and user whose state Spark drops once the watermark passes,
-  discarding views that arrive later than the watermark allows.
+A view is accepted when it is at most ``lateness`` behind the latest view
+time of earlier batches; views further behind are not counted.  Open days
+keep per-user counts in a snapshot state table.  Once the latest time is
+more than ``lateness`` past a day's end, no acceptable view can reach that
+day, so its report rows move to an append-only table of closed days and its
+counts leave the state.  State therefore holds only the last few days,
+however long the stream runs.
+
+Spark's event-time watermark bounds state the same way, but an update-mode
+aggregate may still count rows behind the watermark; the explicit rule here
+makes the accepted set of views exact and independent of batch timing.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfreq.functions.guid import is_valid_guid
-from adfreq.functions.text import strict_view_instant, strict_view_time, utc_date
+from adfreq.functions.text import strict_view_time
 from adfreq.operators.frequency import filter_high_frequency, frequency_histogram
 from adfreq.sinks.versioned import VersionedTable
 from adfreq.streaming.runner import read_view_stream, run_until_done, start_batches
@@ -126,55 +125,11 @@ def stream_daily_frequency(
     return processor.report()
 
 
-def late_view_counts(views: DataFrame, lateness: str) -> DataFrame:
-    """Streaming count per day, ad, site and user under a watermark of
-    ``lateness``: views older than the watermark are dropped, and Spark
-    evicts a day's counts once the watermark passes the day's end."""
-    return (
-        views.select("ad_id", "site_id", "guid", strict_view_instant(F.col("timestamp")).alias("event_time"))
-        .where(is_valid_guid("guid") & F.col("event_time").isNotNull())
-        .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day"), "ad_id", "site_id", "guid")
-        .agg(F.count(F.lit(1)).alias("frequency"))
-        .select(utc_date(F.col("window.start")).alias("view_day"), "ad_id", "site_id", "guid", "frequency")
-    )
-
-
-class LatestCounts:
-    """``foreachBatch`` sink keeping the latest count per (day, key): counts
-    from the update-mode aggregate only grow, so merging by maximum makes a
-    replayed batch harmless."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = VersionedTable(spark, f"{root}/counts")
-        if not self.table.committed_versions():
-            self.table.commit(spark.createDataFrame([], COUNTS_DDL), 0)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        base = max(v for v in self.table.committed_versions() if v < version)
-        merged = (
-            self.table.read(base).unionByName(batch.select(*DAY_KEY, "frequency"))
-            .groupBy(*DAY_KEY).agg(F.max("frequency").alias("frequency"))
-        )
-        self.table.commit(merged, version)
-
-
 def stream_late_view_drop(
-    spark: SparkSession, source_folder: str, root: str, lateness: str = "1 hour",
-    files_per_batch: int | None = 1,
+    spark: SparkSession, source_folder: str, root: str,
+    lateness: dt.timedelta = dt.timedelta(hours=1), files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Per-day high-frequency report from streamed views with a short
-    lateness limit; views behind the watermark are not counted."""
-    sink = LatestCounts(spark, root)
-    counts = late_view_counts(read_view_stream(spark, source_folder, files_per_batch), lateness)
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_done(query)
-    return day_report(sink.table.read())
+    lateness limit: a view more than ``lateness`` behind the latest view
+    time of earlier batches is not counted."""
+    return stream_daily_frequency(spark, source_folder, root, lateness, files_per_batch)
