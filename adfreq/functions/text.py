@@ -16,7 +16,7 @@ VIEW_TIME_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]
 def strip_final_cr(column: str | Column = "line") -> Column:
     """Removes one carriage return at the end of a line (CRLF files)."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.regexp_replace(c, r"\r\z", "")
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def line_kind(line: Column) -> Column:
@@ -25,7 +25,7 @@ def line_kind(line: Column) -> Column:
     """
     return (
         F.when(line.startswith("#"), F.lit("comment"))
-        .when(line.rlike(r"\A *\z"), F.lit("blank"))
+        .when(F.ltrim(line) == "", F.lit("blank"))  # ltrim removes spaces only
         .otherwise(F.lit("data"))
     )
 
@@ -39,11 +39,12 @@ def campaign_id_from_text(text: Column) -> Column:
 def strict_view_time(text: Column) -> Column:
     """TIMESTAMP_NTZ of text that is exactly 'YYYY-MM-DD HH:MM:SS' and names a
     real date and time (read without zone); null for any other text."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, VIEW_TIME_PATTERN, i).try_cast("int")
+    def part(start: int, length: int) -> Column:
+        # Fixed positions: the pattern check has already fixed the layout.
+        return text.substr(start, length).cast("int")
 
     return F.when(
         text.rlike(VIEW_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
     )
 
