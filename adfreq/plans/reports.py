@@ -30,6 +30,7 @@ from adfreq.operators.frequency import (
     views_per_key,
     with_position,
 )
+from adfreq.operators.impressions import project_impressions
 from adfreq.plans.common import GUID_TEST_SQL, ad_views, valid_impressions
 from adfreq.schema import LOG_FIELDS
 
@@ -105,6 +106,11 @@ def sorted_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
     return positioned.select("position", "ad_id", "site_id", "frequency", "total_users")
 
 
+def all_impressions(spark: SparkSession, folder: str) -> DataFrame:
+    """ad_id, site_id, site_url, guid of every ad log row, before the GUID test."""
+    return project_impressions(ad_views(spark, folder))
+
+
 def valid_impressions_query(spark: SparkSession, folder: str) -> DataFrame:
     """ad_id, site_id, site_url, guid of ad log rows with a well-formed GUID."""
     return valid_impressions(ad_views(spark, folder))
@@ -307,6 +313,8 @@ FROM (SELECT ad_id, site_id, frequency, count(*) AS total_users
 
 VALID_IMPRESSIONS_SQL = f"SELECT ad_id, site_id, site_url, guid FROM ({_VALID}) v"
 
+ALL_IMPRESSIONS_SQL = "SELECT ad_id, site_id, site_url, guid FROM ad_views"
+
 USER_FREQUENCY_ROWS_SQL = f"""
 SELECT ad_id, site_id, guid, count(*) AS frequency FROM ({_VALID}) v GROUP BY ad_id, site_id, guid
 """
