@@ -27,42 +27,56 @@ from adfreq.sources.tables import read_table
 STATE_COLUMNS = [f.name for f in EXPOSURE_STATE_SCHEMA.fields]
 
 
-def merge_exposure_counts(state: DataFrame, log: DataFrame) -> DataFrame:
+PINNED = "pinned"
+
+
+def merge_exposure_counts(state: DataFrame, log: DataFrame, keep_pins: bool = False) -> DataFrame:
     """New state: old counts plus the valid rows of ``log``.
 
-    frequency and url_frequency add up; first_seen keeps the old value, else
-    takes the earliest new view time; last_seen is the latest of both.  A
-    view time is timestamp text exactly 'YYYY-MM-DD HH:MM:SS'; other text
-    has none.  Keys absent from ``log`` keep their row unchanged.
+    frequency and url_frequency add up; last_seen is the latest of old and
+    new times.  first_seen keeps a stored value, else takes the earliest new
+    view time.  A view time is timestamp text exactly 'YYYY-MM-DD HH:MM:SS';
+    other text has none.  Keys absent from ``log`` keep their row unchanged.
+
+    When ``state`` has a boolean ``pinned`` column, only pinned rows keep
+    their first_seen; unpinned rows were built from earlier batches of the
+    same stream, so their first_seen is combined with the new times by
+    minimum.  That makes a stream folded batch by batch end where one merge
+    of the whole stream would, whatever the batch boundaries or the order of
+    views.  ``keep_pins`` returns the column for the next merge.
     """
+    pinned = F.col(PINNED) if PINNED in state.columns else F.lit(True)
     old = state.select(
         *EXPOSURE_KEY,
         F.col("frequency").cast("bigint").alias("n"),
         F.col("url_frequency").cast("bigint").alias("n_url"),
-        F.col("first_seen").alias("old_first"),
-        F.lit(None).cast("timestamp_ntz").alias("new_time"),
+        F.when(pinned, F.col("first_seen")).alias("pinned_first"),
+        F.when(~pinned, F.col("first_seen")).alias("first"),
         F.col("last_seen").alias("last"),
+        pinned.alias(PINNED),
     )
     view_time = strict_view_time(F.col("timestamp"))
     new = log.where(is_valid_guid("guid")).select(
         *EXPOSURE_KEY,
         F.lit(1).cast("bigint").alias("n"),
         F.when(F.col("site_url").isNotNull(), 1).otherwise(0).cast("bigint").alias("n_url"),
-        F.lit(None).cast("timestamp_ntz").alias("old_first"),
-        view_time.alias("new_time"),
+        F.lit(None).cast("timestamp_ntz").alias("pinned_first"),
+        view_time.alias("first"),
         view_time.alias("last"),
+        F.lit(False).alias(PINNED),
     )
-    return (
+    merged = (
         old.unionByName(new)
         .groupBy(*EXPOSURE_KEY)
         .agg(
             F.sum("n").alias("frequency"),
             F.sum("n_url").alias("url_frequency"),
-            F.coalesce(F.max("old_first"), F.min("new_time")).alias("first_seen"),
+            F.when(F.max(PINNED), F.max("pinned_first")).otherwise(F.min("first")).alias("first_seen"),
             F.max("last").alias("last_seen"),
+            F.max(PINNED).alias(PINNED),
         )
-        .select(*STATE_COLUMNS)
     )
+    return merged.select(*STATE_COLUMNS, *([PINNED] if keep_pins else []))
 
 
 def upsert_exposure_counts(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from adfreq.functions.guid import is_valid_guid
 from adfreq.operators.frequency import filter_high_frequency, frequency_histogram
-from adfreq.plans.state import STATE_COLUMNS, merge_exposure_counts
+from adfreq.plans.state import PINNED, STATE_COLUMNS, merge_exposure_counts
 from adfreq.schema import EXPOSURE_KEY, EXPOSURE_STATE_SCHEMA
 from adfreq.sinks.versioned import VersionedTable
 from adfreq.streaming.runner import read_view_stream, run_until_done, start_batches
@@ -46,8 +46,9 @@ class ExposureStream:
         self.report = VersionedTable(spark, f"{root}/report")
         self.alerts = VersionedTable(spark, f"{root}/alerts")
         if not self.state.committed_versions():
+            # Stored counts are pinned: their first_seen stays as stored.
             start = initial_state if initial_state is not None else spark.createDataFrame([], EXPOSURE_STATE_SCHEMA)
-            self.state.commit(start.select(*STATE_COLUMNS), 0)
+            self.state.commit(start.select(*STATE_COLUMNS, F.lit(True).alias(PINNED)), 0)
 
     def _base_version(self, version: int) -> int:
         return max(v for v in self.state.committed_versions() if v < version)
@@ -58,7 +59,7 @@ class ExposureStream:
         # The batch feeds the merge and the alert check; keep it for both.
         batch = batch.persist()
         try:
-            self.state.commit(merge_exposure_counts(base, batch), version)
+            self.state.commit(merge_exposure_counts(base, batch, keep_pins=True), version)
             if "report" in self.products and not self.report.is_committed(version):
                 self.report.commit(self.report_of(self.state.read(version)), version)
             if "alerts" in self.products and not self.alerts.is_committed(version):
@@ -90,7 +91,7 @@ class ExposureStream:
         )
 
     def latest_state(self) -> DataFrame:
-        return self.state.read()
+        return self.state.read().select(*STATE_COLUMNS)
 
     def latest_report(self) -> DataFrame:
         return self.report.read()

@@ -69,3 +69,21 @@ def test_watermark_drops_views_too_far_behind(spark, scratch):
     got = stream_late_view_drop(spark, src, root, lateness=dt.timedelta(hours=1))
     assert [(r.view_day, r.frequency) for r in got.collect()] == [(dt.date(2026, 2, 3), 6)]
     assert got.where(F.col("view_day") == dt.date(2026, 2, 1)).count() == 0
+
+
+def test_state_fold_does_not_depend_on_view_order(spark, scratch):
+    from adfreq.plans.state import merge_exposure_counts
+    from adfreq.schema import EXPOSURE_STATE_SCHEMA
+
+    src, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    stored = spark.createDataFrame(
+        [("A", "S", guid(1), 2, 2, dt.datetime(2026, 1, 20), dt.datetime(2026, 1, 21))], EXPOSURE_STATE_SCHEMA)
+    late_first = views(1, guid(1), day=9) + views(1, guid(2), day=9)
+    early_second = views(1, guid(1), day=2) + views(1, guid(2), day=2)
+    land(spark, src, late_first)
+    land(spark, src, early_second)
+    folded = stream_exposure(spark, src, root, initial_state=stored, products=()).latest_state()
+    whole = merge_exposure_counts(stored, log_rows(spark, late_first + early_second))
+    assert bag(folded.collect()) == bag(whole.collect())
+    got = {r.guid: r.first_seen for r in folded.collect()}
+    assert got == {guid(1): dt.datetime(2026, 1, 20), guid(2): dt.datetime(2026, 2, 2)}
