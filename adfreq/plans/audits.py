@@ -144,12 +144,14 @@ def integrity_audit(log: DataFrame, ads: DataFrame, sites: DataFrame, campaigns:
     rows whose campaign differs from their ad's; one row per check, always.
 
     The log is scanned once: a grouping-sets aggregate reduces it to row
-    counts per (ad, campaign) and per site, so the dimension joins run on
-    the reduced rows and never on the raw log.
+    counts per (ad, campaign) and per site, and that small table is
+    checkpointed, so the four checks read it instead of each rescanning the
+    log (the optimizer would otherwise push each anti-join below the
+    aggregate).  The dimension joins then run on the reduced rows.
     """
     counts = log.groupingSets(
         [["ad_id", "campaign_id"], ["site_id"]], "ad_id", "campaign_id", "site_id"
-    ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+    ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")).checkpoint(eager=True)
     by_ad = counts.where(F.col("gid") == 1).select("ad_id", "campaign_id", "n")
     by_site = counts.where(F.col("gid") == 6).select("site_id", "n")
 
