@@ -94,3 +94,27 @@ def test_variants(spark):
     assert [(r.frequency, r.total_users) for r in dedup_report(log).orderBy("frequency").collect()] == []
     cum = {(r.frequency, r.users_at_least) for r in cumulative_report(log).collect()}
     assert cum == {(12, 1), (8, 2), (6, 3)}
+
+
+def test_reports_agree_when_no_url_is_null(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/ad_views.parquet").where(F.col("site_url").isNotNull())
+    by_rows = [tuple(r) for r in ad_frequency_report(log).collect()]
+    by_urls = [tuple(r) for r in ad_frequency_report_sql(log).collect()]
+    assert by_rows == by_urls
+    assert report_variant_diff(log).count() == 0
+
+
+def test_file_splits_do_not_change_the_report(spark, scratch, sf001):
+    import os
+
+    from adfreq.schema import LOG_FIELDS
+    from adfreq.sources.ad_log import read_ad_log
+
+    views = spark.read.parquet(f"{sf001}/ad_views.parquet").where(~F.col("guid").contains("\n"))
+    line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in LOG_FIELDS])
+    reports = []
+    for files in (1, 5):
+        out = os.path.join(scratch, f"split{files}")
+        views.select(line.alias("value")).repartition(files).write.text(out)
+        reports.append([tuple(r) for r in ad_frequency_report(read_ad_log(spark, out)).collect()])
+    assert reports[0] == reports[1] and len(reports[0]) > 0
