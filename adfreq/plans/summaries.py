@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adfreq.functions.guid import is_valid_guid
+from adfreq.functions.text import strict_view_time
 from adfreq.operators.frequency import filter_high_frequency, user_frequency
 from adfreq.plans.common import GUID_TEST_SQL, ad_views, valid_impressions
 from adfreq.sources.tables import read_table
@@ -172,3 +174,108 @@ FROM {_USERS} u LEFT JOIN ads a ON a.ad_id = u.ad_id
 LEFT JOIN campaigns c ON c.campaign_id = a.campaign_id
 WHERE u.frequency > 5 GROUP BY c.advertiser
 """
+
+
+# Caps studied by the cap-impact report: views per user per ad and site.
+DEFAULT_CAPS = (3, 5, 10)
+
+
+def cap_impact(log: DataFrame, caps: tuple[int, ...] = DEFAULT_CAPS) -> DataFrame:
+    """What a per-user frequency cap would remove, per ad, site and cap:
+    users reached, users the cap would stop, views, views beyond the cap and
+    their share of all views.  Each per-user row is repeated once per cap
+    (a fixed, small list), then aggregated."""
+    per_user = user_frequency(valid_impressions(log))
+    cap = F.explode(F.array(*[F.lit(c) for c in caps])).alias("cap")
+    return (
+        per_user.select("ad_id", "site_id", "frequency", cap)
+        .groupBy("ad_id", "site_id", "cap")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.count(F.when(F.col("frequency") > F.col("cap"), True)).alias("capped_users"),
+            F.sum("frequency").alias("views"),
+            F.sum(F.greatest(F.col("frequency") - F.col("cap"), F.lit(0))).alias("removed_views"),
+        )
+        .select(
+            "ad_id", "site_id", F.col("cap").cast("int").alias("cap"), "users", "capped_users", "views",
+            F.col("removed_views").cast("bigint").alias("removed_views"),
+            (F.col("removed_views") / F.col("views")).cast("double").alias("removed_share"),
+        )
+    )
+
+
+def frequency_cap_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return cap_impact(ad_views(spark, folder))
+
+
+def flight_overexposure(log: DataFrame, campaigns: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per logged campaign id: views inside and outside the campaign's
+    flight (start_date to end_date, open-ended when end_date is null), users
+    seen in flight, users above the threshold counting only in-flight views,
+    and their views beyond the threshold.  Rows whose campaign id is unknown
+    or null, or whose timestamp is not a strict view time, count as outside.
+
+    Rows are first reduced to (campaign, guid, day) counts, so the join with
+    the campaign dimension runs on the reduced rows.
+    """
+    per_day = (
+        log.select("campaign_id", "guid", F.to_date(strict_view_time(F.col("timestamp"))).alias("day"))
+        .where(is_valid_guid("guid"))
+        .groupBy("campaign_id", "guid", "day").agg(F.count(F.lit(1)).alias("n"))
+    )
+    flights = campaigns.select("campaign_id", "start_date", "end_date")
+    in_flight = (
+        F.col("day").isNotNull() & F.col("start_date").isNotNull()
+        & (F.col("day") >= F.col("start_date"))
+        & (F.col("end_date").isNull() | (F.col("day") <= F.col("end_date")))
+    )
+    per_user = (
+        per_day.join(flights, "campaign_id", "left")
+        .groupBy("campaign_id", "guid")
+        .agg(
+            F.sum(F.when(in_flight, F.col("n")).otherwise(0)).alias("inside"),
+            F.sum(F.when(in_flight, 0).otherwise(F.col("n"))).alias("outside"),
+        )
+    )
+    return per_user.groupBy("campaign_id").agg(
+        F.sum("inside").cast("bigint").alias("views_in_flight"),
+        F.sum("outside").cast("bigint").alias("views_outside_flight"),
+        F.count(F.when(F.col("inside") > 0, True)).alias("users_in_flight"),
+        F.count(F.when(F.col("inside") > threshold, True)).alias("over_users_in_flight"),
+        F.coalesce(F.sum(F.when(F.col("inside") > threshold, F.col("inside") - threshold)), F.lit(0))
+        .cast("bigint").alias("excess_views_in_flight"),
+    )
+
+
+def campaign_flight_overexposure(spark: SparkSession, folder: str) -> DataFrame:
+    return flight_overexposure(ad_views(spark, folder), read_table(spark, folder, "campaigns"))
+
+
+FREQUENCY_CAP_IMPACT_SQL = f"""
+SELECT ad_id, site_id, CAST(cap AS INTEGER) AS cap, count(*) AS users,
+       count(*) FILTER (WHERE frequency > cap) AS capped_users, sum(frequency) AS views,
+       CAST(sum(greatest(frequency - cap, 0)) AS BIGINT) AS removed_views,
+       sum(greatest(frequency - cap, 0)) / sum(frequency) AS removed_share
+FROM {_USERS} u, (VALUES (3), (5), (10)) caps(cap)
+GROUP BY ad_id, site_id, cap
+"""
+
+CAMPAIGN_FLIGHT_OVEREXPOSURE_SQL = f"""
+WITH v AS (
+  SELECT campaign_id, guid,
+         CAST(CASE WHEN regexp_full_match("timestamp", '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+                   THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS DATE) AS day
+  FROM ad_views WHERE {GUID_TEST_SQL}),
+u AS (
+  SELECT v.campaign_id, v.guid,
+         count(*) FILTER (WHERE v.day >= c.start_date AND (c.end_date IS NULL OR v.day <= c.end_date)) AS inside,
+         count(*) FILTER (WHERE NOT coalesce(v.day >= c.start_date
+                                AND (c.end_date IS NULL OR v.day <= c.end_date), false)) AS outside
+  FROM v LEFT JOIN campaigns c ON c.campaign_id = v.campaign_id
+  GROUP BY v.campaign_id, v.guid)
+SELECT campaign_id, sum(inside) AS views_in_flight, sum(outside) AS views_outside_flight,
+       count(*) FILTER (WHERE inside > 0) AS users_in_flight,
+       count(*) FILTER (WHERE inside > 5) AS over_users_in_flight,
+       coalesce(sum(inside - 5) FILTER (WHERE inside > 5), 0) AS excess_views_in_flight
+FROM u GROUP BY campaign_id
+"""
