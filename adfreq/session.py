@@ -12,14 +12,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings for large inputs: adaptive execution re-plans shuffles from
-# runtime sizes (coalescing small partitions, splitting skewed ones) and picks
-# broadcast joins only when a side is measured below the threshold.
+# Settings for large inputs.  Adaptive execution re-plans shuffles from
+# runtime sizes: every shuffle starts with many partitions (so the first
+# aggregate over a very large log never builds oversized hash tables) and is
+# coalesced toward the advisory size, skewed join partitions are split, and
+# a join side is broadcast only when its measured size is under the
+# threshold.  Scan splits of 256 MB keep task counts manageable on large
+# Parquet or text inputs.
 SCALE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
