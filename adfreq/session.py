@@ -34,7 +34,11 @@ SCALE_CONF = {
 
 def build_session(app_name: str, master: str | None = None) -> SparkSession:
     """A session with the scale settings; ``master`` may be None when the
-    launcher already chose one."""
+    launcher already chose one.  A session already active in this process is
+    returned as it is, its settings untouched."""
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
