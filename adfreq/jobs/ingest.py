@@ -31,11 +31,14 @@ def quarantine_path(root: str) -> str:
     return f"{root.rstrip('/')}/{FLAG}=false"
 
 
-def ingest_ad_log(spark: SparkSession, input_path: str, root: str, line_sep: str = "\n") -> None:
+def ingest_ad_log(
+    spark: SparkSession, input_path: str, root: str, line_sep: str = "\n", mode: str = "errorifexists"
+) -> None:
     """Parses every log file under ``input_path`` and writes the impressions
-    and quarantine tables under ``root``, replacing earlier contents."""
+    and quarantine tables under ``root``.  By default an existing ``root`` is
+    an error; pass ``mode="overwrite"`` to replace it."""
     parsed = parse_log_lines(read_log_lines(spark, input_path, line_sep))
-    flag_valid_rows(parsed).write.mode("overwrite").partitionBy(FLAG).parquet(root)
+    flag_valid_rows(parsed).write.mode(mode).partitionBy(FLAG).parquet(root)
 
 
 def read_ingested(spark: SparkSession, root: str, valid: bool = True) -> DataFrame:

@@ -107,7 +107,7 @@ class DailyFrequencyStream:
         """Closed days' rows plus the open days' current rows."""
         latest = self.counts.latest_version()
         open_rows = day_report(self.counts.read(latest), self.threshold)
-        closed = [self.closed.path(v) for v in self.closed.committed_versions()]
+        closed = self.closed.committed_paths()
         if not closed:
             return open_rows
         return self.spark.read.schema(REPORT_DDL).parquet(*closed).unionByName(open_rows)

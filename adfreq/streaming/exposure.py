@@ -97,10 +97,10 @@ class ExposureStream:
         return self.report.read()
 
     def all_alerts(self) -> DataFrame:
-        versions = self.alerts.committed_versions()
-        if not versions:
+        paths = self.alerts.committed_paths()
+        if not paths:
             return self.spark.createDataFrame([], "ad_id string, site_id string, guid string")
-        return self.spark.read.parquet(*[self.alerts.path(v) for v in versions])
+        return self.spark.read.parquet(*paths)
 
 
 def stream_exposure(

@@ -42,6 +42,9 @@ def test_upsert_is_idempotent_and_stop_keeps_old_state(spark, scratch):
     again = sorted(tuple(r) for r in upsert_exposure_counts(spark, store, batch, 1).collect())
     assert first == again and first[0][3] == 6
     # A writer stopped before its commit leaves files but no marker.
-    os.makedirs(store.path(2)[len("file:"):] if store.path(2).startswith("file:") else store.path(2))
+    leftover = os.path.join(scratch, "state", "v=000000000002-stopped")
+    os.makedirs(leftover)
+    with open(os.path.join(leftover, "part-00000.parquet"), "w") as f:
+        f.write("partial")
     assert store.latest_version() == 1
     assert store.read().first().frequency == 6
