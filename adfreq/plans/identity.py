@@ -22,9 +22,10 @@ from adfreq.functions.guid import is_valid_guid
 from adfreq.operators.frequency import filter_high_frequency, frequency_histogram, user_frequency
 from adfreq.plans.common import ad_views, valid_impressions
 
-# Each round moves labels one GUID-key-GUID hop, so the rounds needed are the
-# longest hop distance inside a component.  The limit only stops a runaway
-# job, which then fails rather than return unfinished clusters.
+# Each round moves labels one GUID-key-GUID hop and then jumps each label to
+# its label's label, so long chains shrink geometrically.  The limit only
+# stops a runaway job, which then fails rather than return unfinished
+# clusters.
 MAX_ROUNDS = 10000
 
 
@@ -63,13 +64,22 @@ def identity_clusters(log: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
             edges.join(key_label, "key_id")
             .groupBy("guid").agg(F.min("key_label").alias("offered"))
         )
+        hop = labels.join(offered, "guid", "left").select(
+            "guid", "cluster_id",
+            F.least("cluster_id", F.coalesce("offered", "cluster_id")).alias("hop_label"),
+        )
+        # Pointer jumping: a GUID also takes the label its label has reached,
+        # which stays inside the component and halves long chains each round.
+        parents = hop.select(F.col("guid").alias("parent"), F.col("hop_label").alias("parent_label"))
         step = (
-            labels.join(offered, "guid", "left")
+            hop.join(parents, hop["hop_label"] == parents["parent"], "left")
             .select(
                 "guid",
-                F.least("cluster_id", F.coalesce("offered", "cluster_id")).alias("cluster_id"),
-                (F.col("offered") < F.col("cluster_id")).alias("moved"),
+                F.least("hop_label", F.coalesce("parent_label", "hop_label")).alias("next_label"),
+                "cluster_id",
             )
+            .select("guid", F.col("next_label").alias("cluster_id"),
+                    (F.col("next_label") < F.col("cluster_id")).alias("moved"))
             .checkpoint(eager=True)
         )
         labels = step.select("guid", "cluster_id")

@@ -57,3 +57,14 @@ def test_cluster_report_without_links_is_the_report(spark):
     want = [(r.frequency, r.total_users) for r in ad_frequency_report(log).collect()]
     got = [(r.frequency, r.total_clusters) for r in cluster_report(log, clusters).collect()]
     assert got == want == [(8, 3)]
+
+
+def test_long_chain_converges(spark):
+    # A chain of 40 GUIDs, each sharing a made-up (ip, agent) with the next.
+    rows = []
+    for i in range(40):
+        rows.append({"guid": guid(i), "ip_address": f"10.1.0.{i}", "user_agent": "ua"})
+        rows.append({"guid": guid(i + 1), "ip_address": f"10.1.0.{i}", "user_agent": "ua"})
+    got = {r.guid: r.cluster_id for r in identity_clusters(log_rows(spark, rows)).collect()}
+    assert got == brute_force(rows)
+    assert set(got.values()) == {guid(0)}
