@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from adfreq.functions.guid import is_valid_guid
 from adfreq.functions.text import strict_view_time
-from adfreq.operators.frequency import filter_high_frequency, user_frequency
+from adfreq.operators.frequency import (
+    filter_high_frequency,
+    frequency_histogram,
+    user_frequency,
+    views_per_key,
+)
 from adfreq.plans.common import GUID_TEST_SQL, ad_views, valid_impressions
 from adfreq.sources.tables import read_table
 
@@ -279,3 +284,40 @@ SELECT campaign_id, sum(inside) AS views_in_flight, sum(outside) AS views_outsid
        coalesce(sum(inside - 5) FILTER (WHERE inside > 5), 0) AS excess_views_in_flight
 FROM u GROUP BY campaign_id
 """
+
+
+def fatigue_curve(log: DataFrame) -> DataFrame:
+    """Per ad, counting a user's views on all sites: at each frequency some
+    user stopped at, the users who stopped there, the users who reached it,
+    and the share of those who went on to view the ad again.  At
+    frequencies nobody stopped at, every user continued, so they are left
+    out.  The running sum is a window per ad over the exact histogram, whose
+    rows are the distinct frequencies of that ad (at most sqrt(2 * views))."""
+    per_user = views_per_key(valid_impressions(log), ["ad_id", "guid"])
+    exact = frequency_histogram(per_user, ["ad_id"], "users_stopped")
+    down = (
+        Window.partitionBy("ad_id").orderBy(F.col("frequency").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    reached = F.sum("users_stopped").over(down)
+    return exact.select(
+        "ad_id", "frequency", "users_stopped", reached.alias("users_reached"),
+        (F.lit(1.0) - F.col("users_stopped") / reached).alias("continue_share"),
+    )
+
+
+def ad_fatigue_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return fatigue_curve(ad_views(spark, folder))
+
+
+AD_FATIGUE_CURVE_SQL = f"""
+WITH u AS (SELECT ad_id, guid, count(*) AS frequency FROM ad_views WHERE {GUID_TEST_SQL}
+           GROUP BY ad_id, guid),
+h AS (SELECT ad_id, frequency, count(*) AS users_stopped FROM u GROUP BY ad_id, frequency)
+SELECT ad_id, frequency, users_stopped,
+       sum(users_stopped) OVER (PARTITION BY ad_id ORDER BY frequency DESC
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS users_reached,
+       1.0 - users_stopped / sum(users_stopped) OVER (PARTITION BY ad_id ORDER BY frequency DESC
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS continue_share
+FROM h
+"""
