@@ -26,9 +26,13 @@ REACH_LG_K = 12
 # Percentile summary accuracy: rank error at most n / 1000.
 PERCENTILE_ACCURACY = 1000
 
-# Frequent-items sketch: up to 200 candidates per site (no more than 200 users
-# can each hold 0.5% of a site's views) tracked in a 10,000-entry map, whose
-# count error is far below the 0.5%-of-site budget.
+# Frequent-items sketch per site, tracking up to 10,000 items; its count
+# error is at most about 3.5 / 8192 of the site's views (well under the
+# 0.25% the cut below needs).  It returns its 200 highest estimates.  That
+# list cannot miss a user that must be reported: such a user's estimate is
+# at least 0.75% of the site's views, and every item ranked above it then
+# truly holds at least 0.5%; 200 other such items plus this one would hold
+# more than all views.
 HEAVY_CANDIDATES = 200
 HEAVY_TRACKED = 10000
 
