@@ -27,8 +27,9 @@ REACH_LG_K = 12
 PERCENTILE_ACCURACY = 1000
 
 # Frequent-items sketch per site, tracking up to 10,000 items; its count
-# error is at most about 3.5 / 8192 of the site's views (well under the
-# 0.25% the cut below needs).  It returns its 200 highest estimates.  That
+# error bound is a few parts in ten thousand of the site's views, well under
+# the 0.25% the cut below needs (the tests check the bound against exact
+# counts).  It returns its 200 highest estimates.  That
 # list cannot miss a user that must be reported: such a user's estimate is
 # at least 0.75% of the site's views, and every item ranked above it then
 # truly holds at least 0.5%; 200 other such items plus this one would hold
