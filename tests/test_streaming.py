@@ -87,3 +87,30 @@ def test_state_fold_does_not_depend_on_view_order(spark, scratch):
     assert bag(folded.collect()) == bag(whole.collect())
     got = {r.guid: r.first_seen for r in folded.collect()}
     assert got == {guid(1): dt.datetime(2026, 1, 20), guid(2): dt.datetime(2026, 2, 2)}
+
+
+def test_log_ingest_takes_each_file_once(spark, scratch):
+    import time
+
+    from adfreq.jobs.ingest import read_ingested
+    from adfreq.schema import LOG_FIELDS
+    from adfreq.streaming.ingest import start_log_ingest
+    from adfreq.streaming.runner import run_until_done
+
+    def line(g):
+        return "\t".join(["1", g, "2026-02-01 00:00:00", "A", "S", "u"] + [""] * (len(LOG_FIELDS) - 6))
+
+    logs, root = os.path.join(scratch, "logs"), os.path.join(scratch, "impressions")
+    os.makedirs(logs)
+    with open(os.path.join(logs, "ad_data.1.log"), "w") as f:
+        f.write("#Version: 1.0\n" + "\n".join([line(guid(1))] * 3 + [line("-")]) + "\n")
+    run_until_done(start_log_ingest(spark, logs, root))
+    time.sleep(1.1)
+    with open(os.path.join(logs, "ad_data.2.log"), "w") as f:
+        f.write(line(guid(2)) + "\n")
+    with open(os.path.join(logs, "ad_data.1.log"), "w") as f:  # lands again
+        f.write(line(guid(1)) + "\n")
+    run_until_done(start_log_ingest(spark, logs, root))
+    valid = sorted(r.guid for r in read_ingested(spark, root, True).collect())
+    assert valid == [guid(1)] * 3 + [guid(2)]
+    assert [r.guid for r in read_ingested(spark, root, False).collect()] == ["-"]
