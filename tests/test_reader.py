@@ -75,6 +75,9 @@ def test_crlf_lines_and_folder_reading(spark, scratch):
         f.write(body[0] + "\n")
     with open(os.path.join(scratch, ".hidden.log"), "w") as f:
         f.write(body[0] + "\n")
+    os.makedirs(os.path.join(scratch, "archive"))
+    with open(os.path.join(scratch, "archive", "ad_data.0.log"), "w") as f:
+        f.write(body[0] + "\n")
     rows = read_ad_log(spark, scratch).collect()
     assert sorted(r.guid for r in rows) == ["g0", "g0", "g1", "g1", "g2"]
     assert all(r.ad_server_cd == "x" for r in rows)
