@@ -42,13 +42,16 @@ def parse_log_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
     give no row.  Any extra columns of ``lines`` are dropped."""
     line = strip_final_cr(F.col(line_column))
     fields = F.from_csv(line, LOG_TEXT_DDL, LOG_CSV_OPTIONS)
+    # The parse is a generator (inline of a one-element array) so it runs
+    # once per line: as a plain projection, filters on parsed fields (the
+    # GUID test) would be pushed below it with the parse copied into them.
     parsed = (
         lines.where(line_kind(line) == "data")
-        .select(fields.alias("f"))
+        .select(F.inline(F.array(fields)))
     )
     return parsed.select(
-        campaign_id_from_text(F.col("f.campaign_id")).alias("campaign_id"),
-        *[F.col(f"f.`{name}`").alias(name) for name in LOG_FIELDS[1:]],
+        campaign_id_from_text(F.col("campaign_id")).alias("campaign_id"),
+        *[F.col(f"`{name}`") for name in LOG_FIELDS[1:]],
     )
 
 
