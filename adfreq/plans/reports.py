@@ -398,3 +398,72 @@ FROM (SELECT CAST(t AS DATE) AS view_day, ad_id, site_id, guid, count(*) AS freq
       GROUP BY view_day, ad_id, site_id, guid) u
 WHERE frequency > 5 GROUP BY view_day, ad_id, site_id, frequency
 """
+
+
+VISIT_GAP_SECONDS = 30 * 60
+
+
+def session_report(log: DataFrame, threshold: int = DEFAULT_THRESHOLD, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Users who saw an ad more than ``threshold`` times within one visit: a
+    visit is a user's run of views on one site with less than
+    ``gap_seconds`` between consecutive views.  One row per (ad, site,
+    frequency in the visit) with the number of such (user, visit) pairs.
+    Only views with a strict view time count.
+
+    Views are first reduced to one row per user, site and minute (first and
+    last view time), so the visit window per (user, site) runs over minutes
+    of activity rather than views: a client with millions of views still
+    yields at most 1,440 rows a day.  No visit splits inside a minute (a gap
+    there is under 60 seconds), and a gap between minutes is the next
+    minute's first view minus the previous minute's last view, so visits are
+    exact.
+    """
+    timed = (
+        log.select("ad_id", "site_id", "guid", strict_view_time(F.col("timestamp")).alias("t"))
+        .where(is_valid_guid("guid") & F.col("t").isNotNull())
+        .withColumn("minute", F.date_trunc("minute", F.col("t")))
+    )
+    minutes = timed.groupBy("guid", "site_id", "minute").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t")
+    )
+    order = Window.partitionBy("guid", "site_id").orderBy("minute")
+    gap = F.timestamp_diff("SECOND", F.lag("last_t").over(order), F.col("first_t"))
+    visits = (
+        minutes.withColumn("starts_visit", F.coalesce(gap >= gap_seconds, F.lit(True)).cast("int"))
+        .withColumn("visit", F.sum("starts_visit").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .select("guid", "site_id", "minute", "visit")
+    )
+    per_minute_ad = timed.groupBy("guid", "site_id", "minute", "ad_id").agg(F.count(F.lit(1)).alias("n"))
+    per_visit = (
+        per_minute_ad.join(visits, [per_minute_ad[k].eqNullSafe(visits[k]) for k in ("guid", "site_id", "minute")])
+        .select(per_minute_ad["guid"], per_minute_ad["site_id"], "ad_id", "visit", "n")
+        .groupBy("guid", "site_id", "visit", "ad_id").agg(F.sum("n").alias("frequency"))
+    )
+    return (
+        per_visit.transform(filter_high_frequency, threshold)
+        .transform(frequency_histogram, ["ad_id", "site_id"], "total_visits")
+    )
+
+
+def session_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    return session_report(ad_views(spark, folder))
+
+
+SESSION_REPORT_SQL = f"""
+WITH t AS (
+  SELECT ad_id, site_id, guid, try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') AS t
+  FROM ({_VALID}) v
+  WHERE regexp_full_match("timestamp", '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')),
+g AS (
+  SELECT *, CASE WHEN lag(t) OVER w IS NULL OR date_diff('second', lag(t) OVER w, t) >= 1800
+                 THEN 1 ELSE 0 END AS starts
+  FROM t WHERE t IS NOT NULL
+  WINDOW w AS (PARTITION BY guid, site_id ORDER BY t)),
+s AS (
+  SELECT *, sum(starts) OVER (PARTITION BY guid, site_id ORDER BY t, starts DESC
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+  FROM g),
+u AS (SELECT ad_id, site_id, guid, visit, count(*) AS frequency FROM s GROUP BY ALL)
+SELECT ad_id, site_id, frequency, count(*) AS total_visits FROM u WHERE frequency > 5
+GROUP BY ad_id, site_id, frequency
+"""

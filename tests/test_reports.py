@@ -118,3 +118,29 @@ def test_file_splits_do_not_change_the_report(spark, scratch, sf001):
         views.select(line.alias("value")).repartition(files).write.text(out)
         reports.append([tuple(r) for r in ad_frequency_report(read_ad_log(spark, out)).collect()])
     assert reports[0] == reports[1] and len(reports[0]) > 0
+
+
+def test_visits_split_at_thirty_minute_gaps(spark):
+    from adfreq.plans.reports import session_report
+
+    def at(minute, second=0, ad="A"):
+        h, m = divmod(minute, 60)
+        return {"guid": guid(1), "ad_id": ad, "site_id": "S", "timestamp": f"2026-02-01 {h:02d}:{m:02d}:{second:02d}"}
+
+    # Visit 1: six views within a few minutes; a 30-minute gap starts visit 2
+    # with three views; a 29:59 gap keeps visit 3 one visit of seven views.
+    rows = [at(0), at(0, 30), at(1), at(2), at(3, 59), at(4)]
+    rows += [at(34), at(35), at(36)]
+    rows += [at(100), at(100, 1), at(101), at(130, 0), at(131), at(132), at(132, 1)]
+    got = [(r.frequency, r.total_visits) for r in session_report(log_rows(spark, rows), threshold=5).collect()]
+    assert sorted(got) == [(6, 1), (7, 1)]
+
+
+def test_visits_match_raw_row_sessions(spark, sf001):
+    from adfreq.plans.reports import SESSION_REPORT_SQL, session_report
+    from tests.helpers import bag, duck_over
+
+    log = spark.read.parquet(f"{sf001}/ad_views.parquet")
+    got = session_report(log, threshold=1).collect()
+    want = duck_over(sf001).execute(SESSION_REPORT_SQL.replace("frequency > 5", "frequency > 1")).fetchall()
+    assert bag(got) == bag(want) and len(got) > 0
