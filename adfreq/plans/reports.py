@@ -76,14 +76,25 @@ ORDER BY a.frequency DESC, a.ad_id ASC NULLS FIRST, a.site_id ASC NULLS FIRST
 """
 
 
-def ad_frequency_report_sql(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def ad_frequency_report_sql(
+    log: DataFrame, threshold: int = DEFAULT_THRESHOLD, view: str | None = None
+) -> DataFrame:
     """The SQL job's report: the same plan written as one SQL statement over
-    the valid impressions, counting only views with a URL."""
+    the valid impressions, counting only views with a URL.
+
+    With ``view`` (the original job used "ad_usage_data") the impressions are
+    also registered as a temporary view of that name, for SQL of one's own
+    over the same rows; the plan is the same either way.
+    """
     spark = log.sparkSession
+    impressions = valid_impressions(log)
+    if view is not None:
+        impressions.createOrReplaceTempView(view)
+        impressions = spark.table(view)
     return spark.sql(
         URL_COUNTING_REPORT_SPARK_SQL,
         args={"threshold": threshold},
-        impressions=valid_impressions(log),
+        impressions=impressions,
     )
 
 

@@ -31,6 +31,8 @@ def test_published_example_both_reports(spark):
     assert [tuple(r) for r in ad_frequency_report(log).collect()] == EXAMPLE
     assert [tuple(r) for r in ad_frequency_report_sql(log).collect()] == EXAMPLE
     assert ad_frequency_report(log, total_name="total_views").columns[-1] == "total_views"
+    assert [tuple(r) for r in ad_frequency_report_sql(log, view="ad_usage_data").collect()] == EXAMPLE
+    assert spark.table("ad_usage_data").columns == ["ad_id", "site_id", "site_url", "guid"]
 
 
 def one_user(n_lines, url="u", null_urls=0, ad="A", site="S", g=None):
