@@ -114,3 +114,17 @@ def test_log_ingest_takes_each_file_once(spark, scratch):
     valid = sorted(r.guid for r in read_ingested(spark, root, True).collect())
     assert valid == [guid(1)] * 3 + [guid(2)]
     assert [r.guid for r in read_ingested(spark, root, False).collect()] == ["-"]
+
+
+def test_daily_stream_resumes_after_stop(spark, scratch):
+    src, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    batches = [views(4, guid(1), day=1) + views(6, guid(2), day=2), views(3, guid(1), day=1, hour=2),
+               views(7, guid(3), day=3)]
+    land(spark, src, batches[0])
+    land(spark, src, batches[1])
+    stream_daily_frequency(spark, src, root)
+    land(spark, src, batches[2])
+    got = stream_daily_frequency(spark, src, root)
+    everything = log_rows(spark, [r for b in batches for r in b])
+    assert bag(got.collect()) == bag(daily_report(everything).collect())
+    assert sorted((r.view_day.day, r.frequency) for r in got.collect()) == [(1, 7), (2, 6), (3, 7)]
