@@ -92,7 +92,9 @@ def late_lines(lines: DataFrame, max_lag_seconds: int = 3600, chunk_lines: int =
     never lands in a single task: lines are cut into chunks of
     ``chunk_lines`` by line number, each chunk's running maximum is a window
     over that chunk, and the maximum of all earlier chunks comes from a
-    window over the small table of chunk maxima.
+    window over the small table of chunk maxima.  The timed lines (a few
+    narrow columns) are checkpointed so the raw text is parsed once for both
+    levels.
     """
     line = strip_final_cr(F.col("line"))
     timed = (
@@ -103,6 +105,7 @@ def late_lines(lines: DataFrame, max_lag_seconds: int = 3600, chunk_lines: int =
         )
         .where(F.col("view_time").isNotNull())
         .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+        .checkpoint(eager=True)
     )
     chunk_max = timed.groupBy("file_name", "chunk").agg(F.max("view_time").alias("chunk_max"))
     earlier_chunks = (
