@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfreq.functions.guid import guid_reason, is_valid_guid, lower_hex
+from adfreq.functions.guid import guid_matches, guid_reason, lower_hex
 from adfreq.functions.text import line_kind, strict_view_time, strip_final_cr
 from adfreq.operators.impressions import invalid_guid_rows
 from adfreq.plans.common import GUID_TEST_SQL, ad_views
@@ -54,7 +54,7 @@ def guid_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 def case_collisions(log: DataFrame) -> DataFrame:
     """GUIDs written in more than one letter-case spelling among valid rows."""
     per_spelling = (
-        log.select("guid").where(is_valid_guid("guid"))
+        log.select("guid").where(guid_matches("guid"))
         .groupBy("guid").agg(F.count(F.lit(1)).alias("n"))
     )
     return (

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfreq.functions.guid import is_valid_guid
+from adfreq.functions.guid import guid_matches
 from adfreq.operators.frequency import filter_high_frequency, frequency_histogram, user_frequency
 from adfreq.plans.common import ad_views, valid_impressions
 
@@ -33,7 +33,7 @@ def guid_key_edges(log: DataFrame) -> DataFrame:
     """Distinct (guid, key_id) links, key_id a compact id per (ip, agent)."""
     linked = (
         log.select("guid", "ip_address", "user_agent")
-        .where(is_valid_guid("guid") & F.col("ip_address").isNotNull() & F.col("user_agent").isNotNull())
+        .where(guid_matches("guid") & F.col("ip_address").isNotNull() & F.col("user_agent").isNotNull())
     )
     keys = (
         linked.select("ip_address", "user_agent").distinct()
@@ -51,7 +51,7 @@ def identity_clusters(log: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     """One row per distinct valid GUID string with its cluster_id."""
     edges = guid_key_edges(log)
     labels = (
-        log.select("guid").where(is_valid_guid("guid")).distinct()
+        log.select("guid").where(guid_matches("guid")).distinct()
         .select("guid", F.col("guid").alias("cluster_id"))
         .checkpoint(eager=True)
     )

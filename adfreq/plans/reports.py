@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfreq.functions.guid import is_valid_guid, lower_hex
+from adfreq.functions.guid import guid_matches, lower_hex
 from adfreq.functions.text import strict_view_time
 from adfreq.operators.frequency import (
     filter_high_frequency,
@@ -235,7 +235,7 @@ def cross_site_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
     """Users per logged campaign id and frequency above five, counting a
     user's views of any ad of the campaign on any site."""
-    rows = ad_views(spark, folder).select("campaign_id", "guid").where(is_valid_guid("guid"))
+    rows = ad_views(spark, folder).select("campaign_id", "guid").where(guid_matches("guid"))
     return _high_frequency_histogram(rows, ["campaign_id", "guid"], ["campaign_id"], "total_users")
 
 
@@ -259,7 +259,7 @@ def dedup_report(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFram
     the distinct shuffle carries fewer rows); the distinct is a hash
     aggregate on all fields with partial de-duplication before the exchange.
     """
-    distinct_rows = log.select(*LOG_FIELDS).where(is_valid_guid("guid")).dropDuplicates()
+    distinct_rows = log.select(*LOG_FIELDS).where(guid_matches("guid")).dropDuplicates()
     return _high_frequency_histogram(
         distinct_rows.select("ad_id", "site_id", "guid"),
         ["ad_id", "site_id", "guid"], ["ad_id", "site_id"], "total_users", threshold,
@@ -274,10 +274,11 @@ def daily_report(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFram
     """High-frequency report per calendar day of the view time.  Rows whose
     timestamp is not exactly 'YYYY-MM-DD HH:MM:SS' are left out; late rows
     count on their own day."""
+    # The filter proves the text is a real 'YYYY-MM-DD HH:MM:SS' time, so its
+    # first ten characters are the day; the time is not computed twice.
     rows = (
-        log.select("ad_id", "site_id", "guid", strict_view_time(F.col("timestamp")).alias("t"))
-        .where(is_valid_guid("guid") & F.col("t").isNotNull())
-        .select(F.to_date("t").alias("view_day"), "ad_id", "site_id", "guid")
+        log.where(guid_matches("guid") & strict_view_time(F.col("timestamp")).isNotNull())
+        .select(F.col("timestamp").substr(1, 10).try_cast("date").alias("view_day"), "ad_id", "site_id", "guid")
     )
     return _high_frequency_histogram(
         rows, ["view_day", "ad_id", "site_id", "guid"], ["view_day", "ad_id", "site_id"],
@@ -431,7 +432,7 @@ def session_report(log: DataFrame, threshold: int = DEFAULT_THRESHOLD, gap_secon
     """
     timed = (
         log.select("ad_id", "site_id", "guid", strict_view_time(F.col("timestamp")).alias("t"))
-        .where(is_valid_guid("guid") & F.col("t").isNotNull())
+        .where(guid_matches("guid") & F.col("t").isNotNull())
         .withColumn("minute", F.date_trunc("minute", F.col("t")))
     )
     minutes = timed.groupBy("guid", "site_id", "minute").agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfreq.functions.guid import is_valid_guid
+from adfreq.functions.guid import guid_matches
 from adfreq.functions.text import strict_view_time
 from adfreq.operators.frequency import (
     filter_high_frequency,
@@ -56,7 +56,7 @@ def merge_exposure_counts(state: DataFrame, log: DataFrame, keep_pins: bool = Fa
         pinned.alias(PINNED),
     )
     view_time = strict_view_time(F.col("timestamp"))
-    new = log.where(is_valid_guid("guid")).select(
+    new = log.where(guid_matches("guid")).select(
         *EXPOSURE_KEY,
         F.lit(1).cast("bigint").alias("n"),
         F.when(F.col("site_url").isNotNull(), 1).otherwise(0).cast("bigint").alias("n_url"),

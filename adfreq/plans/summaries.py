@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfreq.functions.guid import is_valid_guid
+from adfreq.functions.guid import guid_matches
 from adfreq.functions.text import strict_view_time
 from adfreq.operators.frequency import (
     filter_high_frequency,
@@ -225,7 +225,7 @@ def flight_overexposure(log: DataFrame, campaigns: DataFrame, threshold: int = D
     """
     per_day = (
         log.select("campaign_id", "guid", F.to_date(strict_view_time(F.col("timestamp"))).alias("day"))
-        .where(is_valid_guid("guid"))
+        .where(guid_matches("guid"))
         .groupBy("campaign_id", "guid", "day").agg(F.count(F.lit(1)).alias("n"))
     )
     flights = campaigns.select("campaign_id", "start_date", "end_date")

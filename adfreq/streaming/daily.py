@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfreq.functions.guid import is_valid_guid
+from adfreq.functions.guid import guid_matches
 from adfreq.functions.text import strict_view_time
 from adfreq.operators.frequency import filter_high_frequency, frequency_histogram
 from adfreq.sinks.versioned import VersionedTable
@@ -37,7 +37,7 @@ def timed_views(rows: DataFrame) -> DataFrame:
     """Valid rows with a strict view time: view_time, view_day and the key."""
     return (
         rows.select("ad_id", "site_id", "guid", strict_view_time(F.col("timestamp")).alias("view_time"))
-        .where(is_valid_guid("guid") & F.col("view_time").isNotNull())
+        .where(guid_matches("guid") & F.col("view_time").isNotNull())
         .withColumn("view_day", F.to_date("view_time"))
     )
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfreq.functions.guid import is_valid_guid
+from adfreq.functions.guid import guid_matches
 from adfreq.operators.frequency import filter_high_frequency, frequency_histogram
 from adfreq.plans.state import PINNED, STATE_COLUMNS, merge_exposure_counts
 from adfreq.schema import EXPOSURE_KEY, EXPOSURE_STATE_SCHEMA
@@ -78,7 +78,7 @@ class ExposureStream:
         """Keys whose count was at most the threshold before the batch and is
         above it after."""
         added = (
-            batch.where(is_valid_guid("guid"))
+            batch.where(guid_matches("guid"))
             .groupBy(*EXPOSURE_KEY).agg(F.count(F.lit(1)).alias("added"))
         )
         before = base.select(*[F.col(k).alias(f"_{k}") for k in EXPOSURE_KEY], "frequency")
