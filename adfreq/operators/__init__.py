@@ -7,6 +7,7 @@ from adfreq.operators.frequency import (
     frequency_histogram,
     name_report_columns,
     sort_by_frequency,
+    user_counts,
     user_frequency,
     views_per_key,
     with_position,
@@ -25,6 +26,7 @@ __all__ = [
     "name_report_columns",
     "project_impressions",
     "sort_by_frequency",
+    "user_counts",
     "user_frequency",
     "views_per_key",
     "with_position",

@@ -39,6 +39,15 @@ def user_frequency(df: DataFrame, count_column: str | None = None) -> DataFrame:
     return views_per_key(df, EXPOSURE_KEY, count_column)
 
 
+def user_counts(df: DataFrame) -> DataFrame:
+    """Views and URL-bearing views per ad, site and user in one aggregate:
+    ad_id, site_id, guid, frequency, url_frequency.  Both published reports,
+    and every per-user summary, can be derived from this one table."""
+    return df.groupBy(*EXPOSURE_KEY).agg(
+        F.count(F.lit(1)).alias("frequency"), F.count("site_url").alias("url_frequency")
+    )
+
+
 def filter_high_frequency(df: DataFrame, threshold: int = 5) -> DataFrame:
     """Keeps groups seen strictly more than ``threshold`` times (5 is out, 6 is in)."""
     return df.where(F.col("frequency") > F.lit(threshold))

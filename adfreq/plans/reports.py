@@ -59,6 +59,24 @@ def ad_frequency_report(
     return sort_by_frequency(report) if sort else report
 
 
+def report_of_counts(
+    counts: DataFrame,
+    threshold: int = DEFAULT_THRESHOLD,
+    frequency_column: str = "frequency",
+    total_name: str = "total_users",
+) -> DataFrame:
+    """The report from stored per-user counts: ``frequency_column`` is
+    "frequency" for the row-counting report or "url_frequency" for the
+    URL-counting one."""
+    per_user = counts.select("ad_id", "site_id", "guid", F.col(frequency_column).alias("frequency"))
+    return (
+        per_user.transform(filter_high_frequency, threshold)
+        .transform(frequency_histogram)
+        .transform(name_report_columns, total_name)
+        .transform(sort_by_frequency)
+    )
+
+
 # The SQL job's statement: a derived table counts URL-bearing views per user,
 # the outer query counts users per frequency.  ``{impressions}`` is bound to
 # a DataFrame and ``:threshold`` to a literal, so no temp view leaks into the

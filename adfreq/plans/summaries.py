@@ -28,10 +28,20 @@ def _excess(threshold: int):
     return F.greatest(F.col("frequency") - F.lit(threshold), F.lit(0))
 
 
+def per_user_counts(log: DataFrame) -> DataFrame:
+    """Views per (ad, site, guid) of the valid rows: the table every summary
+    here starts from.  Summaries of many kinds can share one such table."""
+    return user_frequency(valid_impressions(log))
+
+
 def reach_frequency(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Per ad and site: views, distinct users reached, average frequency,
     users above the threshold and views beyond the threshold per user."""
-    per_user = user_frequency(valid_impressions(log))
+    return reach_of_counts(per_user_counts(log), threshold)
+
+
+def reach_of_counts(per_user: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """reach_frequency from per-user counts (ad_id, site_id, guid, frequency)."""
     return (
         per_user.groupBy("ad_id", "site_id")
         .agg(
@@ -59,7 +69,12 @@ def top_overexposed(log: DataFrame, k: int = 5, threshold: int = DEFAULT_THRESHO
     The rank filter lets Spark insert a partial group limit before the
     shuffle on ad_id, so a hot ad sends at most ``k`` rows per map task.
     """
-    kept = filter_high_frequency(user_frequency(valid_impressions(log)), threshold)
+    return top_of_counts(per_user_counts(log), k, threshold)
+
+
+def top_of_counts(per_user: DataFrame, k: int = 5, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """top_overexposed from per-user counts."""
+    kept = filter_high_frequency(per_user, threshold)
     order = Window.partitionBy("ad_id").orderBy(
         F.col("frequency").desc(), F.col("guid").asc(), F.col("site_id").asc_nulls_first()
     )
@@ -88,7 +103,12 @@ def _dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
 
 def site_overexposure(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Sites ranked by how many (ad, user) pairs passed the threshold there."""
-    kept = filter_high_frequency(user_frequency(valid_impressions(log)), threshold)
+    return site_ranking_of_counts(per_user_counts(log), threshold)
+
+
+def site_ranking_of_counts(per_user: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """site_overexposure from per-user counts."""
+    kept = filter_high_frequency(per_user, threshold)
     per_user = kept.groupBy("site_id", "guid").agg(
         F.count(F.lit(1)).alias("groups"), F.sum(_excess(threshold)).alias("excess")
     )
@@ -118,7 +138,14 @@ def advertiser_overexposure(
     row per ad, so the join runs on reduced rows against a dimension-sized
     side that adaptive execution broadcasts when it is small.
     """
-    kept = filter_high_frequency(user_frequency(valid_impressions(log)), threshold)
+    return advertisers_of_counts(per_user_counts(log), ads, campaigns, threshold)
+
+
+def advertisers_of_counts(
+    per_user: DataFrame, ads: DataFrame, campaigns: DataFrame, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """advertiser_overexposure from per-user counts."""
+    kept = filter_high_frequency(per_user, threshold)
     per_ad_user = kept.groupBy("ad_id", "guid").agg(
         F.count(F.lit(1)).alias("groups"), F.sum(_excess(threshold)).alias("excess")
     )
@@ -190,7 +217,11 @@ def cap_impact(log: DataFrame, caps: tuple[int, ...] = DEFAULT_CAPS) -> DataFram
     users reached, users the cap would stop, views, views beyond the cap and
     their share of all views.  Each per-user row is repeated once per cap
     (a fixed, small list), then aggregated."""
-    per_user = user_frequency(valid_impressions(log))
+    return cap_impact_of_counts(per_user_counts(log), caps)
+
+
+def cap_impact_of_counts(per_user: DataFrame, caps: tuple[int, ...] = DEFAULT_CAPS) -> DataFrame:
+    """cap_impact from per-user counts."""
     cap = F.explode(F.array(*[F.lit(c) for c in caps])).alias("cap")
     return (
         per_user.select("ad_id", "site_id", "frequency", cap)
