@@ -1,16 +1,17 @@
-"""Per-user exposure state kept current from a stream of ad log rows.
-
-One processor serves three products, each a snapshot table under ``root``:
-
-* ``state``  - per (ad, site, guid) views, URL views, first and last seen;
-* ``report`` - the row-counting high-frequency report over that state;
-* ``alerts`` - the keys whose count crossed the threshold in each batch.
-
-A batch reads the latest state committed before it, merges its rows (union
-and one grouped aggregate), and commits snapshot ``batch_id + 1``.  Alerts
-come from comparing each touched key's count before and after the batch, so
-a key alerts once, in the batch where it first passes the threshold, and is
-never retracted.
+"""Stored per-user exposure counts kept current from a stream.
+
+The state table holds, per (ad, site, guid), views, views with a URL, and
+the first and last view time.  Each micro-batch reads the latest state
+committed before it, merges its rows (a union and one grouped aggregate, as
+in adfreq.plans.state), and commits snapshot ``batch_id + 1``; a replayed
+batch finds its snapshot committed and changes nothing.  Keys taken from the
+starting table are pinned, so their first_seen stays as stored; for keys
+first seen in the stream, first_seen is the earliest streamed view whatever
+the batch boundaries.
+
+For the high-frequency report and alerts, which need only the keys above
+the threshold, see adfreq.streaming.overexposure: it keeps per-key counts in
+Spark's state store instead of rewriting a table of every key per batch.
 """
 
 from __future__ import annotations
@@ -18,103 +19,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfreq.functions.guid import guid_matches
-from adfreq.operators.frequency import filter_high_frequency, frequency_histogram
 from adfreq.plans.state import PINNED, STATE_COLUMNS, merge_exposure_counts
-from adfreq.schema import EXPOSURE_KEY, EXPOSURE_STATE_SCHEMA
+from adfreq.schema import EXPOSURE_STATE_SCHEMA
 from adfreq.sinks.versioned import VersionedTable
 from adfreq.streaming.runner import read_view_stream, run_until_done, start_batches
 
-PRODUCTS = ("report", "alerts")
 
-
-class ExposureStream:
+class ExposureStateStream:
     """``foreachBatch`` processor folding ad log rows into exposure state."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        initial_state: DataFrame | None = None,
-        products: tuple[str, ...] = PRODUCTS,
-        threshold: int = 5,
-    ):
+    def __init__(self, spark: SparkSession, root: str, initial_state: DataFrame | None = None):
         self.spark = spark
-        self.threshold = threshold
-        self.products = products
         self.state = VersionedTable(spark, f"{root}/state")
-        self.report = VersionedTable(spark, f"{root}/report")
-        self.alerts = VersionedTable(spark, f"{root}/alerts")
         if not self.state.committed_versions():
-            # Stored counts are pinned: their first_seen stays as stored.
             start = initial_state if initial_state is not None else spark.createDataFrame([], EXPOSURE_STATE_SCHEMA)
             self.state.commit(start.select(*STATE_COLUMNS, F.lit(True).alias(PINNED)), 0)
 
-    def _base_version(self, version: int) -> int:
-        return max(v for v in self.state.committed_versions() if v < version)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        base = self.state.read(self._base_version(version))
-        # The batch feeds the merge and the alert check; keep it for both.
-        batch = batch.persist()
-        try:
-            self.state.commit(merge_exposure_counts(base, batch, keep_pins=True), version)
-            if "report" in self.products and not self.report.is_committed(version):
-                self.report.commit(self.report_of(self.state.read(version)), version)
-            if "alerts" in self.products and not self.alerts.is_committed(version):
-                self.alerts.commit(self.crossings(base, batch), version)
-        finally:
-            batch.unpersist()
-
-    def report_of(self, state: DataFrame) -> DataFrame:
-        return (
-            state.select(*EXPOSURE_KEY, "frequency")
-            .transform(filter_high_frequency, self.threshold)
-            .transform(frequency_histogram)
-        )
-
-    def crossings(self, base: DataFrame, batch: DataFrame) -> DataFrame:
-        """Keys whose count was at most the threshold before the batch and is
-        above it after."""
-        added = (
-            batch.where(guid_matches("guid"))
-            .groupBy(*EXPOSURE_KEY).agg(F.count(F.lit(1)).alias("added"))
-        )
-        before = base.select(*[F.col(k).alias(f"_{k}") for k in EXPOSURE_KEY], "frequency")
-        cond = [added[k].eqNullSafe(before[f"_{k}"]) for k in EXPOSURE_KEY]
-        old = F.coalesce(F.col("frequency"), F.lit(0))
-        return (
-            added.join(before, cond, "left")
-            .where((old <= self.threshold) & (old + F.col("added") > self.threshold))
-            .select(*EXPOSURE_KEY)
-        )
+        if self.state.is_committed(version):
+            return
+        base = self.state.read(max(v for v in self.state.committed_versions() if v < version))
+        self.state.commit(merge_exposure_counts(base, batch, keep_pins=True), version)
 
     def latest_state(self) -> DataFrame:
         return self.state.read().select(*STATE_COLUMNS)
 
-    def latest_report(self) -> DataFrame:
-        return self.report.read()
-
-    def all_alerts(self) -> DataFrame:
-        paths = self.alerts.committed_paths()
-        if not paths:
-            return self.spark.createDataFrame([], "ad_id string, site_id string, guid string")
-        return self.spark.read.parquet(*paths)
-
 
-def stream_exposure(
+def stream_exposure_state(
     spark: SparkSession,
     source_folder: str,
     root: str,
     initial_state: DataFrame | None = None,
-    products: tuple[str, ...] = PRODUCTS,
     files_per_batch: int | None = 1,
-) -> ExposureStream:
-    """Processes every file landed in ``source_folder`` and returns the
-    processor, whose tables hold the results.  Restarting with the same
-    ``root`` resumes from its checkpoint."""
-    processor = ExposureStream(spark, root, initial_state, products)
+) -> ExposureStateStream:
+    """Processes every file landed in ``source_folder`` into the state table
+    under ``root``; restarting with the same ``root`` resumes from its
+    checkpoint."""
+    processor = ExposureStateStream(spark, root, initial_state)
     query = start_batches(
         read_view_stream(spark, source_folder, files_per_batch), processor, f"{root}/checkpoint"
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from adfreq.plans.reports import ad_frequency_report, daily_report
 from adfreq.streaming.daily import stream_daily_frequency, stream_late_view_drop
-from adfreq.streaming.exposure import stream_exposure
+from adfreq.streaming.exposure import stream_exposure_state
+from adfreq.streaming.overexposure import stream_overexposure
 from tests.helpers import bag, guid, log_rows
 
 
@@ -25,25 +26,33 @@ def test_report_and_alerts_over_batches_and_restart(spark, scratch):
                views(2, guid(3)) + views(5, guid(1), ad=None)]
     land(spark, src, batches[0])
     land(spark, src, batches[1])
-    stream_exposure(spark, src, root)
+    stream_overexposure(spark, src, root)
     # Stop, land more, restart from the same checkpoint: nothing counts twice.
     land(spark, src, batches[2])
-    processor = stream_exposure(spark, src, root)
+    processor = stream_overexposure(spark, src, root)
     everything = log_rows(spark, [r for b in batches for r in b])
-    assert bag(processor.latest_report().collect()) == bag(ad_frequency_report(everything).collect())
+    assert bag(processor.report().collect()) == bag(ad_frequency_report(everything).collect())
     alerts = processor.all_alerts().collect()
     assert sorted((r.ad_id, r.guid) for r in alerts) == [("A", guid(1)), ("A", guid(2))]
 
 
 def test_replayed_batch_is_applied_once(spark, scratch):
-    from adfreq.streaming.exposure import ExposureStream
+    from adfreq.streaming.exposure import ExposureStateStream
+    from adfreq.streaming.overexposure import OverThresholdKeys
 
-    processor = ExposureStream(spark, os.path.join(scratch, "out"))
+    processor = ExposureStateStream(spark, os.path.join(scratch, "state"))
     batch = log_rows(spark, views(6, guid(1)))
     processor(batch, 0)
     processor(batch, 0)
     assert processor.latest_state().first().frequency == 6
-    assert processor.all_alerts().count() == 1
+    keys = OverThresholdKeys(spark, os.path.join(scratch, "keys"))
+    changed = spark.createDataFrame([("A", "S", guid(1), 6), ("A", "S", guid(2), 3)],
+                                    "ad_id string, site_id string, guid string, frequency bigint")
+    keys(changed, 0)
+    keys(changed, 0)
+    keys(changed.where("guid = '%s'" % guid(1)).selectExpr("ad_id", "site_id", "guid", "frequency + 1 AS frequency"), 1)
+    assert [(r.guid, r.frequency) for r in keys.over.read().collect()] == [(guid(1), 7)]
+    assert [r.guid for r in keys.all_alerts().collect()] == [guid(1)]
 
 
 def test_daily_stream_keeps_late_views_within_bound(spark, scratch):
@@ -82,7 +91,7 @@ def test_state_fold_does_not_depend_on_view_order(spark, scratch):
     early_second = views(1, guid(1), day=2) + views(1, guid(2), day=2)
     land(spark, src, late_first)
     land(spark, src, early_second)
-    folded = stream_exposure(spark, src, root, initial_state=stored, products=()).latest_state()
+    folded = stream_exposure_state(spark, src, root, initial_state=stored).latest_state()
     whole = merge_exposure_counts(stored, log_rows(spark, late_first + early_second))
     assert bag(folded.collect()) == bag(whole.collect())
     got = {r.guid: r.first_seen for r in folded.collect()}
