@@ -48,3 +48,22 @@ def strict_view_time(text: Column) -> Column:
         F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
     )
 
+
+
+def strict_view_instant(text: Column) -> Column:
+    """As strict_view_time, but a TIMESTAMP instant with the text read as UTC,
+    the type event-time watermarks require."""
+    def part(start: int, length: int) -> Column:
+        return text.substr(start, length).cast("int")
+
+    return F.when(
+        text.rlike(VIEW_TIME_PATTERN),
+        F.try_make_timestamp(
+            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2), F.lit("UTC")
+        ),
+    )
+
+
+def utc_date(instant: Column) -> Column:
+    """Calendar date of a TIMESTAMP in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))

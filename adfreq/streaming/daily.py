@@ -8,9 +8,12 @@ day, so its report rows move to an append-only table of closed days and its
 counts leave the state.  State therefore holds only the last few days,
 however long the stream runs.
 
-Spark's event-time watermark bounds state the same way, but an update-mode
-aggregate may still count rows behind the watermark; the explicit rule here
-makes the accepted set of views exact and independent of batch timing.
+Spark's event-time watermark bounds state the same way (see
+adfreq.streaming.overexposure.stream_daily_overexposure, which keeps the
+per-day report that way), but an update-mode aggregate may still count rows
+behind the watermark.  The explicit rule here is for when late views must be
+dropped: it makes the accepted set of views exact and independent of batch
+timing.
 """
 
 from __future__ import annotations

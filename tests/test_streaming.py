@@ -137,3 +137,21 @@ def test_daily_stream_resumes_after_stop(spark, scratch):
     everything = log_rows(spark, [r for b in batches for r in b])
     assert bag(got.collect()) == bag(daily_report(everything).collect())
     assert sorted((r.view_day.day, r.frequency) for r in got.collect()) == [(1, 7), (2, 6), (3, 7)]
+
+
+def test_watermarked_daily_stream_matches_batch_report_across_restart(spark, scratch):
+    from adfreq.streaming.overexposure import stream_daily_overexposure
+
+    src, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    batches = [views(4, guid(1), day=1) + views(6, guid(2), day=2),
+               views(3, guid(1), day=1, hour=5) + views(7, guid(3), day=3),
+               views(6, guid(4), day=9) + views(2, guid(3), day=3, hour=4)]
+    land(spark, src, batches[0])
+    land(spark, src, batches[1])
+    stream_daily_overexposure(spark, src, root)
+    land(spark, src, batches[2])
+    sink = stream_daily_overexposure(spark, src, root)
+    everything = log_rows(spark, [r for b in batches for r in b])
+    assert bag(sink.report().collect()) == bag(daily_report(everything).collect())
+    assert sorted((r.view_day.day, r.guid) for r in sink.all_alerts().collect()) == [
+        (1, guid(1)), (2, guid(2)), (3, guid(3)), (9, guid(4))]
