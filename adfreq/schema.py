@@ -33,6 +33,10 @@ IMPRESSION_COLUMNS: list[str] = ["ad_id", "site_id", "site_url", "guid"]
 # Key of a user's exposure to one ad on one site.
 EXPOSURE_KEY: list[str] = ["ad_id", "site_id", "guid"]
 
+# The same per calendar day, and the key of per-day report rows.
+DAY_EXPOSURE_KEY: list[str] = ["view_day", *EXPOSURE_KEY]
+DAY_REPORT_KEY: list[str] = ["view_day", "ad_id", "site_id"]
+
 # Stored per-user exposure counts.
 EXPOSURE_STATE_SCHEMA = T.StructType([
     T.StructField("ad_id", T.StringType(), True),

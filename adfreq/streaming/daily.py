@@ -26,11 +26,10 @@ from pyspark.sql import functions as F
 from adfreq.functions.guid import guid_matches
 from adfreq.functions.text import strict_view_time
 from adfreq.operators.frequency import filter_high_frequency, frequency_histogram
+from adfreq.schema import DAY_EXPOSURE_KEY, DAY_REPORT_KEY
 from adfreq.sinks.versioned import VersionedTable
 from adfreq.streaming.runner import read_view_stream, run_until_done, start_batches
 
-DAY_KEY = ["view_day", "ad_id", "site_id", "guid"]
-DAY_REPORT_KEY = ["view_day", "ad_id", "site_id"]
 COUNTS_DDL = "view_day date, ad_id string, site_id string, guid string, frequency bigint"
 REPORT_DDL = "view_day date, ad_id string, site_id string, frequency bigint, total_users bigint"
 CLOCK_DDL = "latest timestamp_ntz"
@@ -87,9 +86,9 @@ class DailyFrequencyStream:
             latest = max([t for t in (latest_before, batch_latest) if t is not None], default=None)
             merged = (
                 self.counts.read(base).unionByName(
-                    views.groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("frequency"))
+                    views.groupBy(*DAY_EXPOSURE_KEY).agg(F.count(F.lit(1)).alias("frequency"))
                 )
-                .groupBy(*DAY_KEY).agg(F.sum("frequency").alias("frequency"))
+                .groupBy(*DAY_EXPOSURE_KEY).agg(F.sum("frequency").alias("frequency"))
             )
             if latest is not None:
                 # A day is closed when its end lies more than the lateness
