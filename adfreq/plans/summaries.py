@@ -352,3 +352,44 @@ SELECT ad_id, frequency, users_stopped,
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS continue_share
 FROM h
 """
+
+
+def reach_curve(log: DataFrame) -> DataFrame:
+    """Per ad and day: users seen for the first time that day (on any site)
+    and distinct users reached by the end of the day.  Each user counts once,
+    on the day of their first timed view of the ad; the running sum is a
+    window per ad over one row per day.  Views without a strict view time are
+    left out."""
+    first_day = (
+        log.where(guid_matches("guid") & strict_view_time(F.col("timestamp")).isNotNull())
+        .select("ad_id", "guid", F.col("timestamp").substr(1, 10).try_cast("date").alias("view_day"))
+        .groupBy("ad_id", "guid").agg(F.min("view_day").alias("view_day"))
+    )
+    new_users = first_day.groupBy("ad_id", "view_day").agg(F.count(F.lit(1)).alias("new_users"))
+    by_day = (
+        Window.partitionBy("ad_id").orderBy("view_day")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return new_users.select(
+        "ad_id", "view_day", "new_users", F.sum("new_users").over(by_day).alias("users_reached")
+    )
+
+
+def daily_reach_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return reach_curve(ad_views(spark, folder))
+
+
+DAILY_REACH_CURVE_SQL = f"""
+WITH f AS (
+  SELECT ad_id, guid, min(CAST(try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') AS DATE)) AS view_day
+  FROM ad_views
+  WHERE {GUID_TEST_SQL}
+    AND regexp_full_match("timestamp", '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+    AND try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  GROUP BY ad_id, guid),
+n AS (SELECT ad_id, view_day, count(*) AS new_users FROM f GROUP BY ad_id, view_day)
+SELECT ad_id, view_day, new_users,
+       sum(new_users) OVER (PARTITION BY ad_id ORDER BY view_day
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS users_reached
+FROM n
+"""

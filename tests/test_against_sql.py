@@ -38,6 +38,7 @@ PAIRS = {
     "cap_impact": (summaries.frequency_cap_impact, summaries.FREQUENCY_CAP_IMPACT_SQL),
     "flights": (summaries.campaign_flight_overexposure, summaries.CAMPAIGN_FLIGHT_OVEREXPOSURE_SQL),
     "fatigue": (summaries.ad_fatigue_curve, summaries.AD_FATIGUE_CURVE_SQL),
+    "reach_curve": (summaries.daily_reach_curve, summaries.DAILY_REACH_CURVE_SQL),
     "clusters": (identity.user_identity_clusters, identity.USER_IDENTITY_CLUSTERS_SQL),
     "cluster_report": (identity.cluster_frequency_report, identity.CLUSTER_FREQUENCY_REPORT_SQL),
 }
