@@ -67,7 +67,7 @@ class DailyFrequencyStream:
             self.clock.commit(spark.createDataFrame([(None,)], CLOCK_DDL), 0)
 
     def _base(self, version: int) -> int:
-        return max(v for v in self.counts.committed_versions() if v < version)
+        return self.counts.latest_below(version)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1

@@ -39,7 +39,7 @@ class ExposureStateStream:
         version = batch_id + 1
         if self.state.is_committed(version):
             return
-        base = self.state.read(max(v for v in self.state.committed_versions() if v < version))
+        base = self.state.read(self.state.latest_below(version))
         self.state.commit(merge_exposure_counts(base, batch, keep_pins=True), version)
 
     def latest_state(self) -> DataFrame:
