@@ -30,31 +30,38 @@ MAX_ROUNDS = 10000
 
 
 def guid_key_edges(log: DataFrame) -> DataFrame:
-    """Distinct (guid, key_id) links, key_id a compact id per (ip, agent)."""
-    linked = (
+    """Distinct (guid, key_id) links, key_id a compact id per (ip, agent).
+
+    Triples are de-duplicated first (partially, on the map side), so the
+    join that swaps long (ip, agent) strings for ids sees each link once.
+    """
+    triples = (
         log.select("guid", "ip_address", "user_agent")
         .where(guid_matches("guid") & F.col("ip_address").isNotNull() & F.col("user_agent").isNotNull())
+        .distinct()
+        .checkpoint(eager=True)
     )
     keys = (
-        linked.select("ip_address", "user_agent").distinct()
+        triples.select("ip_address", "user_agent").distinct()
         .withColumn("key_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
-    keys = keys.checkpoint(eager=True)
     return (
-        linked.join(keys, ["ip_address", "user_agent"])
+        triples.join(keys, ["ip_address", "user_agent"])
         .select("guid", "key_id").distinct()
         .checkpoint(eager=True)
     )
 
 
 def identity_clusters(log: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One row per distinct valid GUID string with its cluster_id."""
+    """One row per distinct valid GUID string with its cluster_id.
+
+    Only GUIDs with at least one link take part in the rounds; the others
+    are their own clusters and are added at the end.
+    """
     edges = guid_key_edges(log)
-    labels = (
-        log.select("guid").where(guid_matches("guid")).distinct()
-        .select("guid", F.col("guid").alias("cluster_id"))
-        .checkpoint(eager=True)
-    )
+    linked = edges.select("guid").distinct()
+    labels = linked.select("guid", F.col("guid").alias("cluster_id")).checkpoint(eager=True)
     for _ in range(max_rounds):
         key_label = (
             edges.join(labels, "guid")
@@ -84,7 +91,12 @@ def identity_clusters(log: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
         )
         labels = step.select("guid", "cluster_id")
         if step.where("moved").isEmpty():
-            return labels
+            unlinked = (
+                log.select("guid").where(guid_matches("guid")).distinct()
+                .join(linked, "guid", "left_anti")
+                .select("guid", F.col("guid").alias("cluster_id"))
+            )
+            return labels.unionByName(unlinked)
     raise RuntimeError(f"cluster labels still moving after {max_rounds} rounds")
 
 
