@@ -3,7 +3,7 @@ it computes, at the 0.01 scale."""
 
 import pytest
 
-from adfreq.plans import audits, identity, reports, state, summaries
+from adfreq.plans import audits, identity, publishing, reports, state, summaries
 from tests.helpers import bag, duck_over
 
 PAIRS = {
@@ -39,6 +39,8 @@ PAIRS = {
     "flights": (summaries.campaign_flight_overexposure, summaries.CAMPAIGN_FLIGHT_OVEREXPOSURE_SQL),
     "fatigue": (summaries.ad_fatigue_curve, summaries.AD_FATIGUE_CURVE_SQL),
     "reach_curve": (summaries.daily_reach_curve, summaries.DAILY_REACH_CURVE_SQL),
+    "overwrite_twice": (publishing.overwrite_report_twice, publishing.OVERWRITE_TWICE_SQL),
+    "append_twice": (publishing.append_report_twice, publishing.APPEND_TWICE_SQL),
     "clusters": (identity.user_identity_clusters, identity.USER_IDENTITY_CLUSTERS_SQL),
     "cluster_report": (identity.cluster_frequency_report, identity.CLUSTER_FREQUENCY_REPORT_SQL),
 }
