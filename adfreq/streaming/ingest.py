@@ -2,7 +2,7 @@
 
 The text file source remembers every file it has taken by path, so each
 file is read once even if it lands again under the same name.  Parsed rows
-go to a Parquet file sink partitioned by the GUID test; the sink's commit
+go to a Parquet file sink partitioned by the GUID test and the view day; the sink's commit
 log makes each micro-batch's files visible exactly once, and readers of the
 output folder see only committed files.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfreq.functions.text import strip_final_cr
-from adfreq.jobs.ingest import FLAG, flag_valid_rows
+from adfreq.jobs.ingest import PARTITIONS, flag_valid_rows
 from adfreq.sources.ad_log import parse_log_lines
 
 
@@ -35,7 +35,7 @@ def start_log_ingest(
     writer = (
         flag_valid_rows(parse_log_lines(lines))
         .writeStream.format("parquet")
-        .partitionBy(FLAG)
+        .partitionBy(*PARTITIONS)
         .option("checkpointLocation", f"{root.rstrip('/')}_checkpoint")
     )
     if available_now:

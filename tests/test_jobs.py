@@ -63,3 +63,13 @@ def test_ingest_splits_valid_and_quarantined_rows(spark, scratch):
     assert valid.columns == LOG_FIELDS and bad.columns == LOG_FIELDS
     assert (valid.count(), bad.count()) == (15, 9)
     assert {r.guid for r in bad.collect()} == {"unsupported"}
+    import datetime as dt
+
+    # The two short lines carry "t" as their timestamp: no day, so a day
+    # range leaves them out, and the range reads only that day's folder.
+    feb1 = read_ingested(spark, root, True, dt.date(2026, 2, 1), dt.date(2026, 2, 1))
+    assert feb1.count() == 13
+    import re
+
+    plan = feb1._sc._jvm.PythonSQLUtils.explainString(feb1._jdf.queryExecution(), "formatted")
+    assert re.search(r"PartitionFilters: \[.*\(view_day#\d+ >= 2026-02-01\)", plan)
