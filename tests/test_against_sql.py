@@ -62,11 +62,10 @@ def test_report_order_matches_sql(spark, sf001, name):
     assert bag([got]) == bag([want])
 
 
-def test_odd_tables(spark, data_root):
-    """The small copy with nulls, repeats and repeated keys gives the same
-    answers as the statements."""
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_odd_tables(spark, data_root, name):
+    """The small copy with nulls, repeated rows and repeated keys gives the
+    same answers as the statements."""
     odd = f"{data_root}/odd"
-    for name in ["df_frequency_report", "sql_frequency_report", "duplicates", "upsert", "guid_quality",
-                 "integrity", "site_ranking", "top_users"]:
-        query, sql = PAIRS[name]
-        assert bag(query(spark, odd).collect()) == bag(duck_over(odd).execute(sql).fetchall()), name
+    query, sql = PAIRS[name]
+    assert bag(query(spark, odd).collect()) == bag(duck_over(odd).execute(sql).fetchall())
