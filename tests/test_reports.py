@@ -50,6 +50,8 @@ COUNTING_CASES = {
     "two_sites": (one_user(3, site="S1") + one_user(3, site="S2"), [], []),
     "two_spellings": (one_user(3, g=guid(9)) + one_user(3, g=guid(9, upper=True)), [], []),
     "null_keys": (one_user(6, ad=None, site=None), [(6, 1)], [(6, 1)]),
+    "empty_and_null_ad": (one_user(6, ad="") + one_user(6, ad=None), [(6, 1), (6, 1)], [(6, 1), (6, 1)]),
+    "padded_site": (one_user(3, site=" S") + one_user(3, site="S"), [], []),
     "invalid_user": (one_user(9, g="unsupported"), [], []),
     "exact_buckets": (one_user(7, g=guid(1)) + one_user(6, g=guid(2)) + one_user(6, g=guid(3)),
                       [(7, 1), (6, 2)], [(7, 1), (6, 2)]),
