@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adfreq.functions.guid import guid_matches, guid_reason, is_valid_guid
 from adfreq.schema import IMPRESSION_COLUMNS
