@@ -22,6 +22,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from adfreq.functions.guid import guid_matches
 from adfreq.functions.text import strict_view_time
@@ -115,14 +116,27 @@ class DailyFrequencyStream:
         return self.spark.read.schema(REPORT_DDL).parquet(*closed).unionByName(open_rows)
 
 
-def stream_daily_frequency(
+def start_daily_frequency(
     spark: SparkSession, source_folder: str, root: str,
-    lateness: dt.timedelta = dt.timedelta(days=4), files_per_batch: int | None = 1,
-) -> DataFrame:
+    lateness: dt.timedelta = dt.timedelta(days=4), files_per_batch: int | None = None,
+    processing_time: str | None = "1 minute",
+) -> tuple[StreamingQuery, DailyFrequencyStream]:
+    """Starts the per-day report with the explicit lateness rule; returns the
+    running query and its processor (read results with ``report()``)."""
     processor = DailyFrequencyStream(spark, root, lateness)
     query = start_batches(
-        read_view_stream(spark, source_folder, files_per_batch), processor, f"{root}/checkpoint"
+        read_view_stream(spark, source_folder, files_per_batch), processor, f"{root}/checkpoint",
+        available_now=processing_time is None, processing_time=processing_time,
     )
+    return query, processor
+
+
+def stream_daily_frequency(
+    spark: SparkSession, source_folder: str, root: str,
+    lateness: dt.timedelta = dt.timedelta(days=4), files_per_batch: int | None = 1,
+) -> DataFrame:
+    """Per-day report over every file landed in ``source_folder``, then stops."""
+    query, processor = start_daily_frequency(spark, source_folder, root, lateness, files_per_batch, None)
     run_until_done(query)
     return processor.report()
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from adfreq.plans.state import PINNED, STATE_COLUMNS, merge_exposure_counts
 from adfreq.schema import EXPOSURE_STATE_SCHEMA
@@ -46,6 +47,25 @@ class ExposureStateStream:
         return self.state.read().select(*STATE_COLUMNS)
 
 
+def start_exposure_state(
+    spark: SparkSession,
+    source_folder: str,
+    root: str,
+    initial_state: DataFrame | None = None,
+    files_per_batch: int | None = None,
+    processing_time: str | None = "1 minute",
+) -> tuple[StreamingQuery, ExposureStateStream]:
+    """Starts folding files landed in ``source_folder`` into the state table
+    under ``root``; returns the running query and its processor.  With
+    ``processing_time=None`` it processes what has landed and stops."""
+    processor = ExposureStateStream(spark, root, initial_state)
+    query = start_batches(
+        read_view_stream(spark, source_folder, files_per_batch), processor, f"{root}/checkpoint",
+        available_now=processing_time is None, processing_time=processing_time,
+    )
+    return query, processor
+
+
 def stream_exposure_state(
     spark: SparkSession,
     source_folder: str,
@@ -54,11 +74,8 @@ def stream_exposure_state(
     files_per_batch: int | None = 1,
 ) -> ExposureStateStream:
     """Processes every file landed in ``source_folder`` into the state table
-    under ``root``; restarting with the same ``root`` resumes from its
-    checkpoint."""
-    processor = ExposureStateStream(spark, root, initial_state)
-    query = start_batches(
-        read_view_stream(spark, source_folder, files_per_batch), processor, f"{root}/checkpoint"
-    )
+    under ``root`` and stops; restarting with the same ``root`` resumes from
+    its checkpoint."""
+    query, processor = start_exposure_state(spark, source_folder, root, initial_state, files_per_batch, None)
     run_until_done(query)
     return processor

@@ -155,3 +155,20 @@ def test_watermarked_daily_stream_matches_batch_report_across_restart(spark, scr
     assert bag(sink.report().collect()) == bag(daily_report(everything).collect())
     assert sorted((r.view_day.day, r.guid) for r in sink.all_alerts().collect()) == [
         (1, guid(1)), (2, guid(2)), (3, guid(3)), (9, guid(4))]
+
+
+def test_running_query_picks_up_files_as_they_land(spark, scratch):
+    from adfreq.streaming.overexposure import start_overexposure
+
+    src, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    land(spark, src, views(4, guid(1)))
+    query, sink = start_overexposure(spark, src, root, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert sink.report().count() == 0
+        land(spark, src, views(3, guid(1)))
+        query.processAllAvailable()
+        assert [(r.frequency, r.total_users) for r in sink.report().collect()] == [(7, 1)]
+    finally:
+        query.stop()
+    assert [r.guid for r in sink.all_alerts().collect()] == [guid(1)]
