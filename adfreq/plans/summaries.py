@@ -393,3 +393,31 @@ SELECT ad_id, view_day, new_users,
                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS users_reached
 FROM n
 """
+
+
+def creative_overexposure(log: DataFrame, ads: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Users per creative format (the ad's type and size, from the ads
+    table) and frequency above the threshold, counting (ad, site, user)
+    groups as the report does; ads missing from the table fall under a null
+    format.  Groups are counted per (ad, frequency) first, so the join with
+    the ads dimension runs on one row per ad and frequency."""
+    kept = filter_high_frequency(per_user_counts(log), threshold)
+    per_ad = kept.groupBy("ad_id", "frequency").agg(F.count(F.lit(1)).alias("users"))
+    formats = ads.select("ad_id", "ad_type", "size")
+    return (
+        per_ad.join(formats, "ad_id", "left")
+        .groupBy("ad_type", "size", "frequency")
+        .agg(F.sum("users").cast("bigint").alias("total_users"))
+    )
+
+
+def creative_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    return creative_overexposure(ad_views(spark, folder), read_table(spark, folder, "ads"))
+
+
+CREATIVE_FREQUENCY_REPORT_SQL = f"""
+SELECT a.ad_type, a.size, u.frequency, count(*) AS total_users
+FROM {_USERS} u LEFT JOIN ads a ON a.ad_id = u.ad_id
+WHERE u.frequency > 5
+GROUP BY a.ad_type, a.size, u.frequency
+"""
