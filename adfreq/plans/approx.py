@@ -48,6 +48,7 @@ def approx_reach(log: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
 
 
 def approx_reach_per_ad_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per ad and site (HLL sketch)."""
     return approx_reach(ad_views(spark, folder))
 
 
@@ -67,6 +68,7 @@ def frequency_percentiles(log: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -
 
 
 def approx_frequency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Users and approximate 50th, 90th and 99th percentile of views per user, per ad and site."""
     return frequency_percentiles(ad_views(spark, folder))
 
 
@@ -103,6 +105,7 @@ def heavy_users(
 
 
 def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, the users holding at least 1% of its valid views, with estimated views."""
     return heavy_users(ad_views(spark, folder))
 
 
@@ -132,4 +135,5 @@ def sampled_report(log: DataFrame, fraction: float = 0.1, threshold: int = 5, se
 
 
 def sampled_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The row-counting report estimated from a 10% sample of users."""
     return sampled_report(ad_views(spark, folder))

@@ -48,6 +48,7 @@ def guid_quality(log: DataFrame) -> DataFrame:
 
 
 def guid_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct GUIDs and share of all rows per GUID quality class."""
     return guid_quality(ad_views(spark, folder))
 
 
@@ -65,6 +66,7 @@ def case_collisions(log: DataFrame) -> DataFrame:
 
 
 def guid_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """GUIDs seen in more than one letter-case spelling, with spellings and rows."""
     return case_collisions(ad_views(spark, folder))
 
 
@@ -81,6 +83,7 @@ def duplicate_rows(log: DataFrame) -> DataFrame:
 
 
 def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad and site with re-sent lines: rows, distinct rows and repeated rows."""
     return duplicate_rows(ad_views(spark, folder))
 
 
@@ -134,6 +137,7 @@ def late_lines(lines: DataFrame, max_lag_seconds: int = 3600, chunk_lines: int =
 
 
 def late_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored raw lines stamped more than an hour before an earlier line of their file."""
     return late_lines(read_table(spark, folder, "ad_log_lines"))
 
 
@@ -186,6 +190,7 @@ def integrity_audit(log: DataFrame, ads: DataFrame, sites: DataFrame, campaigns:
 
 
 def reference_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with an unknown ad, site or campaign, or a campaign differing from the ad's."""
     return integrity_audit(
         ad_views(spark, folder),
         read_table(spark, folder, "ads"),

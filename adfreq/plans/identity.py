@@ -101,6 +101,7 @@ def identity_clusters(log: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
 
 
 def user_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid GUID with the cluster of GUIDs linked to it by shared IP and user agent."""
     return identity_clusters(ad_views(spark, folder))
 
 
@@ -123,6 +124,7 @@ def cluster_report(log: DataFrame, clusters: DataFrame, threshold: int = 5) -> D
 
 
 def cluster_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The row-counting report with identity clusters in place of GUIDs."""
     log = ad_views(spark, folder)
     return cluster_report(log, identity_clusters(log))
 

@@ -204,6 +204,7 @@ def report_variant_diff(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> D
 
 
 def frequency_report_variant_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Where counting all views and counting URL views give different user counts."""
     return report_variant_diff(ad_views(spark, folder))
 
 
@@ -229,6 +230,7 @@ def cumulative_report(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Dat
 
 
 def cumulative_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad, site and high frequency, the users who saw the ad at least that often."""
     return cumulative_report(ad_views(spark, folder))
 
 
@@ -267,6 +269,7 @@ def case_insensitive_report(log: DataFrame, threshold: int = DEFAULT_THRESHOLD)
 
 
 def case_insensitive_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The row-counting report with GUID letter case folded."""
     return case_insensitive_report(ad_views(spark, folder))
 
 
@@ -285,6 +288,7 @@ def dedup_report(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFram
 
 
 def dedup_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The row-counting report with identical rows counted once."""
     return dedup_report(ad_views(spark, folder))
 
 
@@ -305,6 +309,7 @@ def daily_report(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFram
 
 
 def daily_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The row-counting report per calendar day of the view."""
     return daily_report(ad_views(spark, folder))
 
 
@@ -476,6 +481,7 @@ def session_report(log: DataFrame, threshold: int = DEFAULT_THRESHOLD, gap_secon
 
 
 def session_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who saw an ad more than five times within one visit, per ad, site and frequency."""
     return session_report(ad_views(spark, folder))
 
 

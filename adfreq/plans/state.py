@@ -126,6 +126,7 @@ def incremental_report(state: DataFrame, threshold: int = 5) -> DataFrame:
 
 
 def incremental_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report over stored January counts merged with February's views."""
     return incremental_report(
         merge_exposure_counts(read_table(spark, folder, "exposure_counts"), ad_views(spark, folder))
     )

@@ -59,6 +59,7 @@ def reach_of_counts(per_user: DataFrame, threshold: int = DEFAULT_THRESHOLD) ->
 
 
 def reach_frequency_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad and site: views, reach, average frequency, over-exposed users and excess views."""
     return reach_frequency(ad_views(spark, folder))
 
 
@@ -86,6 +87,7 @@ def top_of_counts(per_user: DataFrame, k: int = 5, threshold: int = DEFAULT_THRE
 
 
 def top_overexposed_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad, the five (site, user) pairs with the most views above five."""
     return top_overexposed(ad_views(spark, folder))
 
 
@@ -125,6 +127,7 @@ def site_ranking_of_counts(per_user: DataFrame, threshold: int = DEFAULT_THRESHO
 
 
 def site_overexposure_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites ranked by (ad, user) pairs above five views, with users and excess views."""
     return site_overexposure(ad_views(spark, folder))
 
 
@@ -165,6 +168,7 @@ def advertisers_of_counts(
 
 
 def advertiser_overexposure_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per advertiser: over-exposed groups, users and excess views."""
     return advertiser_overexposure(
         ad_views(spark, folder), read_table(spark, folder, "ads"), read_table(spark, folder, "campaigns")
     )
@@ -241,6 +245,7 @@ def cap_impact_of_counts(per_user: DataFrame, caps: tuple[int, ...] = DEFAULT_CA
 
 
 def frequency_cap_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad, site and cap: users and views a frequency cap would stop or remove."""
     return cap_impact(ad_views(spark, folder))
 
 
@@ -284,6 +289,7 @@ def flight_overexposure(log: DataFrame, campaigns: DataFrame, threshold: int = D
 
 
 def campaign_flight_overexposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign: views inside and outside its flight, and over-exposure in flight."""
     return flight_overexposure(ad_views(spark, folder), read_table(spark, folder, "campaigns"))
 
 
@@ -338,6 +344,7 @@ def fatigue_curve(log: DataFrame) -> DataFrame:
 
 
 def ad_fatigue_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad: where users stop viewing and the share who view again."""
     return fatigue_curve(ad_views(spark, folder))
 
 
@@ -376,6 +383,7 @@ def reach_curve(log: DataFrame) -> DataFrame:
 
 
 def daily_reach_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad and day: new users and distinct users reached so far."""
     return reach_curve(ad_views(spark, folder))
 
 
@@ -412,6 +420,7 @@ def creative_overexposure(log: DataFrame, ads: DataFrame, threshold: int = DEFAU
 
 
 def creative_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per creative format (ad type, size) and frequency above five."""
     return creative_overexposure(ad_views(spark, folder), read_table(spark, folder, "ads"))
 
 
