@@ -34,6 +34,9 @@ SCALE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Let Spark delete checkpoint files of DataFrames that are no longer
+    # referenced, so a long-running driver does not pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
