@@ -70,3 +70,14 @@ def test_odd_tables(spark, data_root, name):
     odd = f"{data_root}/odd"
     query, sql = PAIRS[name]
     assert bag(query(spark, odd).collect()) == bag(duck_over(odd).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("name", ["daily", "late_lines", "upsert", "reach_curve", "flights"])
+def test_time_queries_ignore_the_session_time_zone(spark, sf001, name):
+    prior = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        query, sql = PAIRS[name]
+        assert bag(query(spark, sf001).collect()) == bag(duck_over(sf001).execute(sql).fetchall())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", prior)
