@@ -77,20 +77,21 @@ def report_of_counts(
     )
 
 
-# The SQL job's statement: a derived table counts URL-bearing views per user,
-# the outer query counts users per frequency.  ``{impressions}`` is bound to
-# a DataFrame and ``:threshold`` to a literal, so no temp view leaks into the
+# The SQL job's statement: per-user counts of URL-bearing views, then users
+# per frequency above the threshold.  ``{impressions}`` is bound to a
+# DataFrame and ``:threshold`` to a literal, so no temp view leaks into the
 # session catalog.
 URL_COUNTING_REPORT_SPARK_SQL = """
-SELECT a.ad_id, a.site_id, a.frequency, count(a.guid) AS total_users
-FROM (
-    SELECT ad_id, site_id, guid, count(site_url) AS frequency
+WITH per_user AS (
+    SELECT ad_id, site_id, guid, COUNT(site_url) AS frequency
     FROM {impressions}
     GROUP BY ad_id, site_id, guid
-) a
-WHERE a.frequency > :threshold
-GROUP BY a.ad_id, a.site_id, a.frequency
-ORDER BY a.frequency DESC, a.ad_id ASC NULLS FIRST, a.site_id ASC NULLS FIRST
+)
+SELECT ad_id, site_id, frequency, COUNT(*) AS total_users
+FROM per_user
+WHERE frequency > :threshold
+GROUP BY ad_id, site_id, frequency
+ORDER BY frequency DESC, ad_id ASC NULLS FIRST, site_id ASC NULLS FIRST
 """
 
 
