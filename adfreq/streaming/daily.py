@@ -63,6 +63,7 @@ class DailyFrequencyStream:
         self.counts = VersionedTable(spark, f"{root}/open_counts")
         self.closed = VersionedTable(spark, f"{root}/closed_days")
         self.clock = VersionedTable(spark, f"{root}/clock")
+        self.dropped = VersionedTable(spark, f"{root}/dropped")
         if not self.counts.committed_versions():
             self.counts.commit(spark.createDataFrame([], COUNTS_DDL), 0)
             self.clock.commit(spark.createDataFrame([(None,)], CLOCK_DDL), 0)
@@ -78,9 +79,15 @@ class DailyFrequencyStream:
         latest_before = self.clock.read(base).first()["latest"]
         views = timed_views(batch)
         if latest_before is not None:
-            # Views further behind the latest time already seen may be ignored.
-            bound = (latest_before - self.lateness).isoformat(sep=" ")
-            views = views.where(F.col("view_time") >= F.lit(bound).cast("timestamp_ntz"))
+            # Views further behind the latest time already seen are ignored;
+            # how many, per view day, is kept for the operators.
+            bound = F.lit((latest_before - self.lateness).isoformat(sep=" ")).cast("timestamp_ntz")
+            self.dropped.commit(
+                views.where(F.col("view_time") < bound)
+                .groupBy("view_day").agg(F.count(F.lit(1)).alias("dropped_views")),
+                version,
+            )
+            views = views.where(F.col("view_time") >= bound)
         views = views.persist()
         try:
             batch_latest = views.agg(F.max("view_time")).first()[0]
@@ -106,6 +113,16 @@ class DailyFrequencyStream:
         finally:
             views.unpersist()
 
+    def dropped_views(self) -> DataFrame:
+        """Views ignored as too late, per view day, summed over all batches."""
+        paths = self.dropped.committed_paths()
+        if not paths:
+            return self.spark.createDataFrame([], "view_day date, dropped_views bigint")
+        return (
+            self.spark.read.schema("view_day date, dropped_views bigint").parquet(*paths)
+            .groupBy("view_day").agg(F.sum("dropped_views").alias("dropped_views"))
+        )
+
     def report(self) -> DataFrame:
         """Closed days' rows plus the open days' current rows."""
         latest = self.counts.latest_version()

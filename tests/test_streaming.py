@@ -71,13 +71,20 @@ def test_daily_stream_keeps_late_views_within_bound(spark, scratch):
     assert bag(got.collect()) == bag(daily_report(log_rows(spark, within)).collect())
 
 
-def test_watermark_drops_views_too_far_behind(spark, scratch):
+def test_views_too_far_behind_are_dropped_and_counted(spark, scratch):
+    from adfreq.streaming.daily import start_daily_frequency
+    from adfreq.streaming.runner import run_until_done
+
     src, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     land(spark, src, views(6, guid(1), day=3))
     land(spark, src, views(6, guid(2), day=1))
     got = stream_late_view_drop(spark, src, root, lateness=dt.timedelta(hours=1))
     assert [(r.view_day, r.frequency) for r in got.collect()] == [(dt.date(2026, 2, 3), 6)]
     assert got.where(F.col("view_day") == dt.date(2026, 2, 1)).count() == 0
+    query, processor = start_daily_frequency(spark, src, root, dt.timedelta(hours=1), processing_time=None)
+    run_until_done(query)
+    assert [(r.view_day, r.dropped_views) for r in processor.dropped_views().collect()] == [
+        (dt.date(2026, 2, 1), 6)]
 
 
 def test_state_fold_does_not_depend_on_view_order(spark, scratch):
