@@ -1,6 +1,9 @@
 """Many reports from one pass over the log.
 
-    python -m adfreq.jobs.report_suite <input_folder> <output_folder> <master>
+    python -m adfreq.jobs.report_suite <input_folder> <output_folder> <master> [--ingested]
+
+``--ingested`` reads the input as the impressions table written by
+adfreq.jobs.ingest (Parquet, columns pruned on read) instead of log files.
 
 Every per-user report starts with the same aggregate: views per ad, site and
 GUID.  Over a large log that aggregate is the expensive part (one full scan
@@ -22,6 +25,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adfreq.jobs.ingest import read_ingested
 from adfreq.operators.frequency import frequency_histogram, user_counts
 from adfreq.plans.common import valid_impressions
 from adfreq.plans.reports import report_of_counts
@@ -36,7 +40,7 @@ from adfreq.session import build_session
 from adfreq.sinks.report_file import write_report
 from adfreq.sources.ad_log import read_ad_log
 
-USAGE = "usage: report_suite <input_path> <output_path> <master>"
+USAGE = "usage: report_suite <input_path> <output_path> <master> [--ingested]"
 REPORT_FILES = ("df_report", "sql_report")
 
 
@@ -75,9 +79,14 @@ def main(argv: list[str] | None = None) -> int:
         print(USAGE, file=sys.stderr)
         return 1
     input_path, output_path, master = args[:3]
+    ingested = args[3:] == ["--ingested"]
+    if args[3:] and not ingested:
+        print(USAGE, file=sys.stderr)
+        return 1
     try:
         spark = build_session("ad-frequency-suite", master)
-        run_report_suite(spark, read_ad_log(spark, input_path), output_path)
+        log = read_ingested(spark, input_path) if ingested else read_ad_log(spark, input_path)
+        run_report_suite(spark, log, output_path)
     except Exception as exc:  # any failure becomes a non-zero exit status
         print(f"report suite failed: {exc}", file=sys.stderr)
         return 1

@@ -29,3 +29,19 @@ def test_suite_matches_the_single_reports(spark, sf001, scratch):
 
     assert bag(report_of_counts(counts, 5, "url_frequency").collect()) == bag(
         reports.sql_frequency_report(spark, sf001).collect())
+
+
+def test_suite_reads_logs_or_the_ingested_table(spark, scratch):
+    from adfreq.jobs.ingest import ingest_ad_log
+    from adfreq.jobs.report_suite import main
+    from tests.test_jobs import sample_logs
+
+    logs, tables = os.path.join(scratch, "logs"), os.path.join(scratch, "tables")
+    sample_logs(logs)
+    ingest_ad_log(spark, logs, tables)
+    assert main([logs, os.path.join(scratch, "from_logs"), "local[2]"]) == 0
+    assert main([tables, os.path.join(scratch, "from_table"), "local[2]", "--ingested"]) == 0
+    assert main([tables, os.path.join(scratch, "x"), "local[2]", "--other"]) == 1
+    a = spark.read.parquet(os.path.join(scratch, "from_logs", "user_counts")).collect()
+    b = spark.read.parquet(os.path.join(scratch, "from_table", "user_counts")).collect()
+    assert bag(a) == bag(b) and len(a) == 2
