@@ -430,3 +430,30 @@ FROM {_USERS} u LEFT JOIN ads a ON a.ad_id = u.ad_id
 WHERE u.frequency > 5
 GROUP BY a.ad_type, a.size, u.frequency
 """
+
+
+def market_overexposure(log: DataFrame, sites: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Users per site country (from the sites table; null when the site is
+    unknown) and frequency above the threshold, counting (ad, site, user)
+    groups.  Groups are counted per (site, frequency) first, so the join with
+    the sites dimension runs on one row per site and frequency."""
+    kept = filter_high_frequency(per_user_counts(log), threshold)
+    per_site = kept.groupBy("site_id", "frequency").agg(F.count(F.lit(1)).alias("users"))
+    return (
+        per_site.join(sites.select("site_id", "country"), "site_id", "left")
+        .groupBy("country", "frequency")
+        .agg(F.sum("users").cast("bigint").alias("total_users"))
+    )
+
+
+def market_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per site country and frequency above five."""
+    return market_overexposure(ad_views(spark, folder), read_table(spark, folder, "sites"))
+
+
+MARKET_FREQUENCY_REPORT_SQL = f"""
+SELECT s.country, u.frequency, count(*) AS total_users
+FROM {_USERS} u LEFT JOIN sites s ON s.site_id = u.site_id
+WHERE u.frequency > 5
+GROUP BY s.country, u.frequency
+"""
