@@ -62,7 +62,14 @@ def run_report_suite(spark: SparkSession, log: DataFrame, output_path: str, thre
     """Writes the per-user counts once and every report from them under
     ``output_path``; returns the report names written."""
     root = output_path.rstrip("/")
-    user_counts(valid_impressions(log)).write.mode("errorifexists").parquet(f"{root}/user_counts")
+    # Sorting each file by ad and site (a local sort, no shuffle) gives the
+    # Parquet row groups tight min/max statistics, so readers filtering on an
+    # ad or site skip most of the table.
+    (
+        user_counts(valid_impressions(log))
+        .sortWithinPartitions("ad_id", "site_id")
+        .write.mode("errorifexists").parquet(f"{root}/user_counts")
+    )
     counts = spark.read.parquet(f"{root}/user_counts")
     reports = suite_of_counts(counts, threshold)
     for name, report in reports.items():
