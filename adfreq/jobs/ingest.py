@@ -42,7 +42,14 @@ def ingest_ad_log(
     and quarantine tables under ``root``.  By default an existing ``root`` is
     an error; pass ``mode="overwrite"`` to replace it."""
     parsed = parse_log_lines(read_log_lines(spark, input_path, line_sep))
-    flag_valid_rows(parsed).write.mode(mode).partitionBy(*PARTITIONS).parquet(root)
+    # The writer sorts by the partition columns anyway; adding ad and site to
+    # that local sort clusters each day's files by ad, so row-group statistics
+    # let readers filtering on an ad skip most of a day.
+    (
+        flag_valid_rows(parsed)
+        .sortWithinPartitions(*PARTITIONS, "ad_id", "site_id")
+        .write.mode(mode).partitionBy(*PARTITIONS).parquet(root)
+    )
 
 
 def read_ingested(
