@@ -457,3 +457,47 @@ FROM {_USERS} u LEFT JOIN sites s ON s.site_id = u.site_id
 WHERE u.frequency > 5
 GROUP BY s.country, u.frequency
 """
+
+
+def viewer_country_overexposure(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Users per viewer country and frequency above the threshold.  Each
+    (ad, site, guid) group counts all its views and is placed in the country
+    its views name most often (the logged ``country`` text, exactly; ties go
+    to the smallest country text; null when no view names one).
+
+    Views are counted per group and country first; the placement is a
+    min_by over (-views, country) within the per-group aggregate, so no
+    window or second pass is needed.
+    """
+    per_country = (
+        log.select("ad_id", "site_id", "guid", "country").where(guid_matches("guid"))
+        .groupBy("ad_id", "site_id", "guid", "country").agg(F.count(F.lit(1)).alias("n"))
+    )
+    vote = F.when(F.col("country").isNotNull(), F.struct((-F.col("n")).alias("m"), F.col("country").alias("c")))
+    per_user = per_country.groupBy("ad_id", "site_id", "guid").agg(
+        F.sum("n").alias("frequency"),
+        F.min_by(F.col("country"), vote).alias("viewer_country"),
+    )
+    return frequency_histogram(
+        filter_high_frequency(per_user, threshold), ["viewer_country"], "total_users"
+    )
+
+
+def geo_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per viewer country and frequency above five."""
+    return viewer_country_overexposure(ad_views(spark, folder))
+
+
+GEO_FREQUENCY_REPORT_SQL = f"""
+WITH c AS (SELECT ad_id, site_id, guid, country, count(*) AS n FROM ad_views
+           WHERE {GUID_TEST_SQL} GROUP BY ad_id, site_id, guid, country),
+r AS (SELECT *, row_number() OVER (PARTITION BY ad_id, site_id, guid
+                                  ORDER BY n DESC, country ASC) AS k
+      FROM c WHERE country IS NOT NULL),
+u AS (SELECT g.ad_id, g.site_id, g.guid, g.frequency, r.country AS viewer_country
+      FROM (SELECT ad_id, site_id, guid, sum(n) AS frequency FROM c GROUP BY ad_id, site_id, guid) g
+      LEFT JOIN r ON r.k = 1 AND r.ad_id IS NOT DISTINCT FROM g.ad_id
+                 AND r.site_id IS NOT DISTINCT FROM g.site_id AND r.guid = g.guid)
+SELECT viewer_country, frequency, count(*) AS total_users FROM u WHERE frequency > 5
+GROUP BY viewer_country, frequency
+"""

@@ -41,6 +41,7 @@ PAIRS = {
     "reach_curve": (summaries.daily_reach_curve, summaries.DAILY_REACH_CURVE_SQL),
     "creative": (summaries.creative_frequency_report, summaries.CREATIVE_FREQUENCY_REPORT_SQL),
     "market": (summaries.market_frequency_report, summaries.MARKET_FREQUENCY_REPORT_SQL),
+    "geo": (summaries.geo_frequency_report, summaries.GEO_FREQUENCY_REPORT_SQL),
     "overwrite_twice": (publishing.overwrite_report_twice, publishing.OVERWRITE_TWICE_SQL),
     "append_twice": (publishing.append_report_twice, publishing.APPEND_TWICE_SQL),
     "clusters": (identity.user_identity_clusters, identity.USER_IDENTITY_CLUSTERS_SQL),

@@ -148,3 +148,16 @@ def test_visits_match_raw_row_sessions(spark, sf001):
     got = session_report(log, threshold=1).collect()
     want = duck_over(sf001).execute(SESSION_REPORT_SQL.replace("frequency > 5", "frequency > 1")).fetchall()
     assert bag(got) == bag(want) and len(got) > 0
+
+
+def test_viewer_country_placement(spark):
+    from adfreq.plans.summaries import viewer_country_overexposure
+
+    def rows_for(g, counts):
+        return [{"guid": g, "ad_id": "A", "site_id": "S", "country": c} for c, n in counts for _ in range(n)]
+
+    # Made-up countries: a tie goes to the smaller text; nulls never win.
+    rows = rows_for(guid(1), [("US", 3), ("CA", 3)]) + rows_for(guid(2), [(None, 5), ("MX", 2)])
+    rows += rows_for(guid(3), [(None, 7)]) + rows_for(guid(4), [("US", 4)])
+    got = {(r.viewer_country, r.frequency): r.total_users for r in viewer_country_overexposure(log_rows(spark, rows)).collect()}
+    assert got == {("CA", 6): 1, ("MX", 7): 1, (None, 7): 1}
