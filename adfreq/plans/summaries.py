@@ -501,3 +501,54 @@ u AS (SELECT g.ad_id, g.site_id, g.guid, g.frequency, r.country AS viewer_countr
 SELECT viewer_country, frequency, count(*) AS total_users FROM u WHERE frequency > 5
 GROUP BY viewer_country, frequency
 """
+
+
+def hour_profile(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """When over-exposure happens: per class of (ad, site, guid) group
+    ('over' above the threshold, 'other' at or below it) and hour of day,
+    the views and their share of the class's timed views.  Groups are
+    classed by all their valid views; only views with a strict view time
+    have an hour.
+
+    Views are counted per group and hour first; the group total is a window
+    per group over at most 25 rows (24 hours and the untimed), so no join
+    back to the log is needed.
+    """
+    per_hour = (
+        log.select("ad_id", "site_id", "guid", F.hour(strict_view_time(F.col("timestamp"))).alias("hour"))
+        .where(guid_matches("guid"))
+        .groupBy("ad_id", "site_id", "guid", "hour").agg(F.count(F.lit(1)).alias("n"))
+    )
+    group_total = F.sum("n").over(Window.partitionBy("ad_id", "site_id", "guid"))
+    classed = per_hour.select(
+        F.when(group_total > threshold, F.lit("over")).otherwise(F.lit("other")).alias("exposure"),
+        "hour", "n",
+    ).where(F.col("hour").isNotNull())
+    per_class_hour = classed.groupBy("exposure", "hour").agg(F.sum("n").alias("views"))
+    class_total = F.sum("views").over(Window.partitionBy("exposure"))  # at most 24 rows per class
+    return per_class_hour.select(
+        "exposure", F.col("hour").cast("int").alias("hour"), F.col("views").cast("bigint").alias("views"),
+        (F.col("views") / class_total).cast("double").alias("share"),
+    )
+
+
+def overexposure_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Views and share per hour of day, for groups above five views and the rest."""
+    return hour_profile(ad_views(spark, folder))
+
+
+OVEREXPOSURE_HOUR_PROFILE_SQL = f"""
+WITH v AS (
+  SELECT ad_id, site_id, guid,
+         CASE WHEN regexp_full_match("timestamp", '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN hour(try_strptime("timestamp", '%Y-%m-%d %H:%M:%S')) END AS hour
+  FROM ad_views WHERE {GUID_TEST_SQL}),
+g AS (SELECT ad_id, site_id, guid, count(*) AS total FROM v GROUP BY ALL),
+c AS (SELECT CASE WHEN g.total > 5 THEN 'over' ELSE 'other' END AS exposure, v.hour
+      FROM v JOIN g ON g.ad_id IS NOT DISTINCT FROM v.ad_id AND g.site_id IS NOT DISTINCT FROM v.site_id
+                   AND g.guid = v.guid
+      WHERE v.hour IS NOT NULL)
+SELECT exposure, CAST(hour AS INTEGER) AS hour, count(*) AS views,
+       count(*) / sum(count(*)) OVER (PARTITION BY exposure) AS share
+FROM c GROUP BY exposure, hour
+"""
