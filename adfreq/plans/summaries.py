@@ -459,28 +459,39 @@ GROUP BY s.country, u.frequency
 """
 
 
-def viewer_country_overexposure(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Users per viewer country and frequency above the threshold.  Each
-    (ad, site, guid) group counts all its views and is placed in the country
-    its views name most often (the logged ``country`` text, exactly; ties go
-    to the smallest country text; null when no view names one).
-
-    Views are counted per group and country first; the placement is a
-    min_by over (-views, country) within the per-group aggregate, so no
-    window or second pass is needed.
+def overexposure_by_attribute(
+    log: DataFrame, column: str, name: str, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Users per value of a per-view log field and frequency above the
+    threshold.  Each (ad, site, guid) group counts all its views and is
+    placed at the value its views name most often (the logged text, exactly;
+    ties go to the smallest text; null when no view names one).
+
+    Views are counted per group and value first; the placement is a min_by
+    over (-views, value) within the per-group aggregate, so no window or
+    second pass is needed.
     """
-    per_country = (
-        log.select("ad_id", "site_id", "guid", "country").where(guid_matches("guid"))
-        .groupBy("ad_id", "site_id", "guid", "country").agg(F.count(F.lit(1)).alias("n"))
+    per_value = (
+        log.select("ad_id", "site_id", "guid", F.col(column).alias("value")).where(guid_matches("guid"))
+        .groupBy("ad_id", "site_id", "guid", "value").agg(F.count(F.lit(1)).alias("n"))
     )
-    vote = F.when(F.col("country").isNotNull(), F.struct((-F.col("n")).alias("m"), F.col("country").alias("c")))
-    per_user = per_country.groupBy("ad_id", "site_id", "guid").agg(
+    vote = F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("m"), F.col("value").alias("v")))
+    per_user = per_value.groupBy("ad_id", "site_id", "guid").agg(
         F.sum("n").alias("frequency"),
-        F.min_by(F.col("country"), vote).alias("viewer_country"),
-    )
-    return frequency_histogram(
-        filter_high_frequency(per_user, threshold), ["viewer_country"], "total_users"
+        F.min_by(F.col("value"), vote).alias(name),
     )
+    return frequency_histogram(filter_high_frequency(per_user, threshold), [name], "total_users")
+
+
+def viewer_country_overexposure(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Users per viewer country (the log's country field, placed by majority
+    as in overexposure_by_attribute) and frequency above the threshold."""
+    return overexposure_by_attribute(log, "country", "viewer_country", threshold)
+
+
+def tactic_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per targeting tactic (placed by majority of the group's views) and frequency above five."""
+    return overexposure_by_attribute(ad_views(spark, folder), "tactic", "tactic")
 
 
 def geo_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,21 +499,27 @@ def geo_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
     return viewer_country_overexposure(ad_views(spark, folder))
 
 
-GEO_FREQUENCY_REPORT_SQL = f"""
-WITH c AS (SELECT ad_id, site_id, guid, country, count(*) AS n FROM ad_views
-           WHERE {GUID_TEST_SQL} GROUP BY ad_id, site_id, guid, country),
-r AS (SELECT *, row_number() OVER (PARTITION BY ad_id, site_id, guid
-                                  ORDER BY n DESC, country ASC) AS k
-      FROM c WHERE country IS NOT NULL),
-u AS (SELECT g.ad_id, g.site_id, g.guid, g.frequency, r.country AS viewer_country
+def _majority_report_sql(column: str, name: str) -> str:
+    """DuckDB statement of overexposure_by_attribute for one log field."""
+    return f"""
+WITH c AS (SELECT ad_id, site_id, guid, "{column}" AS value, count(*) AS n FROM ad_views
+           WHERE {GUID_TEST_SQL} GROUP BY ad_id, site_id, guid, value),
+r AS (SELECT *, row_number() OVER (PARTITION BY ad_id, site_id, guid ORDER BY n DESC, value ASC) AS k
+      FROM c WHERE value IS NOT NULL),
+u AS (SELECT g.frequency, r.value AS {name}
       FROM (SELECT ad_id, site_id, guid, sum(n) AS frequency FROM c GROUP BY ad_id, site_id, guid) g
       LEFT JOIN r ON r.k = 1 AND r.ad_id IS NOT DISTINCT FROM g.ad_id
                  AND r.site_id IS NOT DISTINCT FROM g.site_id AND r.guid = g.guid)
-SELECT viewer_country, frequency, count(*) AS total_users FROM u WHERE frequency > 5
-GROUP BY viewer_country, frequency
+SELECT {name}, frequency, count(*) AS total_users FROM u WHERE frequency > 5
+GROUP BY {name}, frequency
 """
 
 
+TACTIC_FREQUENCY_REPORT_SQL = _majority_report_sql("tactic", "tactic")
+
+GEO_FREQUENCY_REPORT_SQL = _majority_report_sql("country", "viewer_country")
+
+
 def hour_profile(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """When over-exposure happens: per class of (ad, site, guid) group
     ('over' above the threshold, 'other' at or below it) and hour of day,

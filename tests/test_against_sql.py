@@ -42,6 +42,7 @@ PAIRS = {
     "creative": (summaries.creative_frequency_report, summaries.CREATIVE_FREQUENCY_REPORT_SQL),
     "market": (summaries.market_frequency_report, summaries.MARKET_FREQUENCY_REPORT_SQL),
     "geo": (summaries.geo_frequency_report, summaries.GEO_FREQUENCY_REPORT_SQL),
+    "tactic": (summaries.tactic_frequency_report, summaries.TACTIC_FREQUENCY_REPORT_SQL),
     "hour_profile": (summaries.overexposure_hour_profile, summaries.OVEREXPOSURE_HOUR_PROFILE_SQL),
     "overwrite_twice": (publishing.overwrite_report_twice, publishing.OVERWRITE_TWICE_SQL),
     "append_twice": (publishing.append_report_twice, publishing.APPEND_TWICE_SQL),
