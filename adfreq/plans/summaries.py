@@ -569,3 +569,59 @@ SELECT exposure, CAST(hour AS INTEGER) AS hour, count(*) AS views,
        count(*) / sum(count(*)) OVER (PARTITION BY exposure) AS share
 FROM c GROUP BY exposure, hour
 """
+
+
+def weekly_trend(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per week (starting Monday), ad and site with over-exposed users that
+    week: users above the threshold within the week, the same count for the
+    week before (0 when there were none) and the change.  Only views with a
+    strict view time count.  The previous week is found by joining on the
+    week start minus seven days, so a gap week counts as zero rather than
+    being skipped."""
+    per_user = (
+        log.where(guid_matches("guid"))
+        .select("ad_id", "site_id", "guid",
+                F.to_date(F.date_trunc("week", strict_view_time(F.col("timestamp")))).alias("week_start"))
+        .where(F.col("week_start").isNotNull())
+        .groupBy("week_start", "ad_id", "site_id", "guid").agg(F.count(F.lit(1)).alias("frequency"))
+    )
+    weekly = (
+        filter_high_frequency(per_user, threshold)
+        .groupBy("week_start", "ad_id", "site_id").agg(F.count(F.lit(1)).alias("over_users"))
+    )
+    previous = weekly.select(
+        F.date_add("week_start", 7).alias("p_week"), F.col("ad_id").alias("p_ad"),
+        F.col("site_id").alias("p_site"), F.col("over_users").alias("previous_over_users"),
+    )
+    cond = [
+        weekly["week_start"] == previous["p_week"],
+        weekly["ad_id"].eqNullSafe(previous["p_ad"]),
+        weekly["site_id"].eqNullSafe(previous["p_site"]),
+    ]
+    before = F.coalesce(F.col("previous_over_users"), F.lit(0)).cast("bigint")
+    return weekly.join(previous, cond, "left").select(
+        "week_start", "ad_id", "site_id", "over_users",
+        before.alias("previous_over_users"), (F.col("over_users") - before).alias("change"),
+    )
+
+
+def weekly_frequency_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, ad and site: over-exposed users and the change from the week before."""
+    return weekly_trend(ad_views(spark, folder))
+
+
+WEEKLY_FREQUENCY_TREND_SQL = f"""
+WITH v AS (
+  SELECT ad_id, site_id, guid,
+         CAST(date_trunc('week', try_strptime("timestamp", '%Y-%m-%d %H:%M:%S')) AS DATE) AS week_start
+  FROM ad_views
+  WHERE {GUID_TEST_SQL}
+    AND regexp_full_match("timestamp", '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')),
+u AS (SELECT week_start, ad_id, site_id, guid, count(*) AS frequency FROM v
+      WHERE week_start IS NOT NULL GROUP BY ALL),
+w AS (SELECT week_start, ad_id, site_id, count(*) AS over_users FROM u WHERE frequency > 5 GROUP BY ALL)
+SELECT w.week_start, w.ad_id, w.site_id, w.over_users,
+       coalesce(p.over_users, 0) AS previous_over_users, w.over_users - coalesce(p.over_users, 0) AS change
+FROM w LEFT JOIN w p ON p.week_start = w.week_start - INTERVAL 7 DAY
+  AND p.ad_id IS NOT DISTINCT FROM w.ad_id AND p.site_id IS NOT DISTINCT FROM w.site_id
+"""

@@ -44,6 +44,7 @@ PAIRS = {
     "geo": (summaries.geo_frequency_report, summaries.GEO_FREQUENCY_REPORT_SQL),
     "tactic": (summaries.tactic_frequency_report, summaries.TACTIC_FREQUENCY_REPORT_SQL),
     "hour_profile": (summaries.overexposure_hour_profile, summaries.OVEREXPOSURE_HOUR_PROFILE_SQL),
+    "weekly": (summaries.weekly_frequency_trend, summaries.WEEKLY_FREQUENCY_TREND_SQL),
     "overwrite_twice": (publishing.overwrite_report_twice, publishing.OVERWRITE_TWICE_SQL),
     "append_twice": (publishing.append_report_twice, publishing.APPEND_TWICE_SQL),
     "clusters": (identity.user_identity_clusters, identity.USER_IDENTITY_CLUSTERS_SQL),
