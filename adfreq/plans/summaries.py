@@ -1,8 +1,11 @@
-"""Per-ad, per-site and per-advertiser views of over-exposure.
-
-All of them start from the per-user counts (one row per ad, site and GUID),
-which are far fewer than log rows; later joins and rankings run on those
-counts or on smaller aggregates of them.
+"""Views of over-exposure by ad, site, advertiser, creative format, market,
+viewer country, tactic, campaign flight, hour and week, plus reach, cap and
+fatigue curves.
+
+Almost all of them start from per-user counts (one row per ad, site and
+GUID, or per day or week and GUID), which are far fewer than log rows; later
+joins with dimension tables, rankings and windows run on those counts or on
+smaller aggregates of them, never on raw log rows.
 """
 
 from __future__ import annotations
