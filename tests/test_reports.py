@@ -161,3 +161,16 @@ def test_viewer_country_placement(spark):
     rows += rows_for(guid(3), [(None, 7)]) + rows_for(guid(4), [("US", 4)])
     got = {(r.viewer_country, r.frequency): r.total_users for r in viewer_country_overexposure(log_rows(spark, rows)).collect()}
     assert got == {("CA", 6): 1, ("MX", 7): 1, (None, 7): 1}
+
+
+def test_cap_impact_arithmetic(spark):
+    from adfreq.plans.summaries import cap_impact
+
+    rows = one_user(9, g=guid(1)) + one_user(4, g=guid(2)) + one_user(2, g=guid(3))
+    got = {r.cap: (r.users, r.capped_users, r.views, r.removed_views, round(r.removed_share, 4))
+           for r in cap_impact(log_rows(spark, rows), caps=(1, 3, 10)).collect()}
+    assert got == {
+        1: (3, 3, 15, 8 + 3 + 1, round(12 / 15, 4)),
+        3: (3, 2, 15, 6 + 1, round(7 / 15, 4)),
+        10: (3, 0, 15, 0, 0.0),
+    }
