@@ -174,3 +174,14 @@ def test_cap_impact_arithmetic(spark):
         3: (3, 2, 15, 6 + 1, round(7 / 15, 4)),
         10: (3, 0, 15, 0, 0.0),
     }
+
+
+def test_top_users_tie_break_and_limit(spark):
+    from adfreq.plans.summaries import top_overexposed
+
+    rows = (one_user(8, g=guid(2), site="B") + one_user(8, g=guid(1), site="B")
+            + one_user(8, g=guid(1), site=None) + one_user(9, g=guid(9), site="A")
+            + one_user(7, g=guid(3)) + one_user(7, g=guid(4)) + one_user(5, g=guid(5)))
+    got = [(r.rank, r.guid, r.site_id, r.frequency) for r in top_overexposed(log_rows(spark, rows)).orderBy("rank").collect()]
+    assert got == [(1, guid(9), "A", 9), (2, guid(1), None, 8), (3, guid(1), "B", 8),
+                   (4, guid(2), "B", 8), (5, guid(3), "S", 7)]
