@@ -119,9 +119,8 @@ def train(
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = 1000) -> LanguageModel:
-    """Trains on up to ``per_language`` rows (doc_id, text, lang) of each language."""
-    usable = labelled.where(F.col("text").rlike(r"\p{L}"))
-    sample = sample_per_label(usable, "doc_id", "lang", per_language).toArrow()
+    """Trains on about ``per_language`` rows (doc_id, text, lang) of each language."""
+    sample = sample_per_label(labelled, labelled, "lang", per_language)
     if not sample.num_rows:
         return train(pa.array([], pa.string()), [])
     return train(sample["text"].combine_chunks(), sample["label"].to_pylist())

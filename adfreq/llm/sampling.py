@@ -1,27 +1,32 @@
-"""Bounded, repeatable samples of labelled rows for fitting classifiers."""
+"""Bounded, repeatable samples of labelled documents for fitting classifiers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BUCKETS = 1 << 30
 
-def sample_per_label(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
-    """Up to ``per_label`` rows of each label, chosen by a hash of the key, as
-    (label, text, label_rows); ``label_rows`` counts the rows drawn from.
 
-    Only keys and labels are ranked; the texts of the chosen rows follow.
-    Rows without a key or label are left out.
+def sample_per_label(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> pa.Table:
+    """About ``per_label`` documents of each label (all, where there are
+    fewer), as a local table of label, text and label_rows, the number of rows
+    with that label.
+
+    ``labels`` has doc_id and the label column.  A row is drawn when a hash of
+    its doc_id falls under its label's rate, so no ranking or shuffle of texts
+    is needed, and the drawn keys are few enough to broadcast.  Rows without a
+    doc_id or label are left out.
     """
-    keyed = rows.where(F.col(key).isNotNull() & F.col(label).isNotNull())
-    ranked = keyed.select(key, label).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(F.lit("sample"), key), key))
+    labels = labels.select("doc_id", F.col(label).alias("label")).dropna()
+    totals = labels.groupBy("label").count().collect()
+    if not totals:
+        return docs.select(F.lit(None).alias("label"), "text", F.lit(0).alias("label_rows")).limit(0).toArrow()
+    rows = F.create_map(*[F.lit(x) for r in totals for x in (r["label"], r["count"])])[F.col("label")]
+    drawn = labels.withColumn("label_rows", rows).where(
+        F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(BUCKETS)) * F.col("label_rows") < F.lit(per_label * BUCKETS)
     )
-    chosen = ranked.where(F.col("_rank") <= per_label).select(key, label)
-    totals = keyed.groupBy(label).agg(F.count("*").alias("label_rows"))
     return (
-        keyed.select(key, label, "text")
-        .join(chosen.distinct(), [key, label], "left_semi")
-        .join(totals, label)
-        .select(F.col(label).alias("label"), "text", "label_rows")
+        docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("label", "text", "label_rows").toArrow()
     )
