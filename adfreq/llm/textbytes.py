@@ -95,3 +95,7 @@ class Hashes:
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+
+    def every(self, size: int) -> np.ndarray:
+        """The hash of each range of ``size`` items, in order."""
+        return mix((self.sums[size:] - self.sums[:-size]) * self.inverse[:len(self.sums) - size])

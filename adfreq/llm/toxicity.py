@@ -70,7 +70,7 @@ def train(
             docs.append((features[:, ends[a]:ends[b]].astype(np.int32), first[a:b] - ends[a]))
     w = np.zeros(1 << BUCKET_BITS)
     seen = np.full(len(w), 1e-6)
-    bias, bias_seen = -7.0, 1.0
+    bias, bias_seen = -4.0, 1.0
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in rng.permutation(len(docs)):
