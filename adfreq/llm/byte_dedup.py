@@ -1,6 +1,6 @@
 """Removal of byte strings that occur earlier in the corpus.
 
-Prefix-free parsing: a rolling hash over 32 bytes picks triggers, and triggers
+Prefix-free parsing: a rolling hash over 24 bytes picks triggers, and triggers
 cut each text into phrases.  A highly repetitive corpus has few different
 phrases, so the dictionary of phrases, with the first place of each, and the
 parse, the order in which documents use them, stand for the whole text.  Only
@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfreq.llm.repeats import Kept, Window, count_within, mark_first_windows, repeated_items
+from adfreq.llm.repeats import MARKS, Kept, Window, count_within, mark_first_windows, repeated_items
 from adfreq.llm.textbytes import blocks
 from adfreq.sources.tables import read_table
 
-STRING = Window(size=100, gram=32)
+STRING = Window(size=100, gram=24)
 
 
 def _byte_items(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,10 +39,10 @@ def drop_repeated_strings(docs: DataFrame, window: Window = STRING) -> DataFrame
     names = ["n_bytes", "n_removed", "n_spans", "kept"]
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def cut(texts: pa.Array, unique: pa.Array, single: pa.Array, firsts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, unique: pa.Array, single: pa.Array, parts: pa.Array, firsts: pa.Array) -> pa.Array:
         kept, counts = Kept(), [np.empty((3, 0), np.int64)]
         for rows, data, bounds in blocks(texts):
-            again = repeated_items(rows, data, bounds, window, unique, single, firsts)
+            again = repeated_items(rows, data, bounds, window, (unique, single, parts, firsts))
             opens = again.copy()
             opens[1:] &= ~again[:-1]
             edge = bounds[bounds < len(data)]
@@ -52,8 +52,8 @@ def drop_repeated_strings(docs: DataFrame, window: Window = STRING) -> DataFrame
         return pa.StructArray.from_arrays([*map(pa.array, np.concatenate(counts, axis=1)), kept.column()], names)
 
     marked = mark_first_windows(docs, _byte_items, window)
-    found = marked.withColumn("_cut", cut("text", "unique", "single", "firsts"))
-    return found.withColumns({c: F.col("_cut")[c] for c in names}).drop("_cut", "unique", "single", "firsts")
+    found = marked.withColumn("_cut", cut("text", *MARKS))
+    return found.withColumns({c: F.col("_cut")[c] for c in names}).drop("_cut", *MARKS)
 
 
 def string_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

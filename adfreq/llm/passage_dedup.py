@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfreq.llm.repeats import Kept, Window, count_within, mark_first_windows, repeated_items
+from adfreq.llm.repeats import MARKS, Kept, Window, count_within, mark_first_windows, repeated_items
 from adfreq.llm.textbytes import Hashes, blocks, words
 from adfreq.sources.tables import read_table
 
@@ -37,12 +37,12 @@ def drop_repeated_passages(docs: DataFrame, window: Window = WINDOW) -> DataFram
     """
 
     @F.arrow_udf("n_words long, n_removed long, kept binary")
-    def cut(texts: pa.Array, unique: pa.Array, single: pa.Array, firsts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, unique: pa.Array, single: pa.Array, parts: pa.Array, firsts: pa.Array) -> pa.Array:
         kept, totals, removed = Kept(), [], []
         for rows, data, offsets in blocks(texts):
             starts, ends, bounds = words(data, offsets)
             items = Hashes(data, 3).of(starts, ends)
-            again = repeated_items(rows, items, bounds, window, unique, single, firsts)
+            again = repeated_items(rows, items, bounds, window, (unique, single, parts, firsts))
             totals.append(np.diff(bounds))
             removed.append(count_within(again, bounds))
             # The byte after a word becomes the blank before the next kept one.
@@ -60,9 +60,9 @@ def drop_repeated_passages(docs: DataFrame, window: Window = WINDOW) -> DataFram
         return pa.StructArray.from_arrays([*flat, kept.column()], ["n_words", "n_removed", "kept"])
 
     marked = mark_first_windows(docs, _word_items, window)
-    found = marked.withColumn("_cut", cut("text", "unique", "single", "firsts"))
+    found = marked.withColumn("_cut", cut("text", *MARKS))
     return found.withColumns({c: F.col("_cut")[c] for c in ("n_words", "n_removed", "kept")}).drop(
-        "_cut", "unique", "single", "firsts"
+        "_cut", *MARKS
     )
 
 

@@ -4,14 +4,16 @@ A text is a sequence of items (words or bytes); a window is ``size``
 consecutive items of one text.  Every window is represented by an anchor, the
 short gram with the smallest hash inside it, and neighbouring windows mostly
 share theirs, so a run of them moves as one.  Equal windows have equal anchors
-at the same place, which allows three exact steps on ever fewer rows:
+at the same place, which allows four exact steps on ever fewer rows:
 
 1. Runs whose anchor occurs once in the corpus hold no repeated window.
 2. Of the others, runs that read alike are one class: all windows of every
    member but the first start earlier.  If an anchor has one class only, that
    first member holds first occurrences only.
-3. Where an anchor has several classes, the single windows of the first member
-   of each are compared.
+3. Where an anchor has several classes, the first member of each is split into
+   parts by how far the window reaches left of the anchor.  All windows of a
+   part have a long core in common; if it occurs once, so do they.
+4. Only where parts share a core are single windows compared.
 
 What travels back to the documents is what they keep: first occurrences.
 These are spread over the corpus, while a passage that half of all documents
@@ -31,6 +33,9 @@ from pyspark.sql import functions as F
 from adfreq.llm.textbytes import Hashes, blocks
 
 NO_ID = -(2**63)  # stands for a null doc_id
+PARTS = 8
+
+MARKS = ("unique", "single", "parts", "firsts")
 
 # Bytes and offsets of a block of texts -> items (bytes or word hashes), and
 # the index of each text's first item.
@@ -112,9 +117,15 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+def _check(items: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """32 bits of a second hash; with the first they leave no room for chance
+    equality even among trillions of windows."""
+    return (Hashes(items, 2).of(start, end) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 _ANCHORS = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("place", pa.int32())])
-_CLASSES = pa.schema([(c, pa.int64()) for c in ("anchor", "a", "b", "id")] + [("place", pa.int32())])
-_WINDOWS = pa.schema([(c, pa.int64()) for c in ("a", "b", "id")] + [("place", pa.int32())])
+_WINDOWS = pa.schema([("a", pa.int64()), ("b", pa.int32()), ("id", pa.int64()), ("place", pa.int32())])
+_CLASSES = pa.schema([("anchor", pa.int64()), *_WINDOWS])
 
 
 def _parsed(batch: pa.RecordBatch, items: Items, window: Window) -> Iterator[tuple]:
@@ -142,22 +153,49 @@ def _classes(items: Items, window: Window):
                 first, last, anchor = runs.first[rest], runs.last[rest] + window.size, runs.anchor[rest]
                 yield _emit(
                     _CLASSES, _signed(hashes.of(anchor, anchor + window.gram)), _signed(hashes.of(first, last)),
-                    _signed(Hashes(own, 2).of(first, last)), ids[rest], first - bounds[runs.text[rest]],
+                    _check(own, first, last), ids[rest], first - bounds[runs.text[rest]],
                 )
     return emit
 
 
+def find_parts(runs: Runs, window: Window, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The chosen runs cut into up to PARTS parts each: index of the run, first
+    and last window start, and start and end of the core, the items that every
+    possible window of such a part covers."""
+    reach = window.size - window.gram
+    step = reach // PARTS + 1
+    index = np.repeat(np.flatnonzero(chosen), PARTS)
+    least = np.tile(np.arange(PARTS) * step, len(index) // PARTS)
+    most = np.minimum(least + step - 1, reach)
+    anchor = runs.anchor[index]
+    first, last = np.maximum(runs.first[index], anchor - most), np.minimum(runs.last[index], anchor - least)
+    full = first <= last
+    core = (anchor - least)[full], (anchor + window.size - most)[full]
+    return index[full], first[full], last[full], *core
+
+
+def _cores(items: Items, window: Window):
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, rows, _, bounds, runs, hashes in _parsed(batch, items, window):
+                asked = np.isin(runs.first, _listed(batch["compare"], rows, bounds))
+                run, first, _, start, end = find_parts(runs, window, asked)
+                yield _emit(_ANCHORS, _signed(hashes.of(start, end)), ids[run], first - bounds[runs.text[run]])
+    return emit
+
+
 def _windows(items: Items, window: Window):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, rows, own, bounds, runs, hashes in _parsed(batch, items, window):
                 asked = np.isin(runs.first, _listed(batch["compare"], rows, bounds))
-                first, last = runs.first[asked], runs.last[asked]
-                at = _spread(first, last)
-                size = last - first + 1
+                run, first, last, _, _ = find_parts(runs, window, asked)
+                rest = ~np.isin(first, _listed(batch["parts"], rows, bounds))
+                run = np.repeat(run[rest], (last - first + 1)[rest])
+                at = _spread(first[rest], last[rest])
                 yield _emit(
-                    _WINDOWS, _signed(hashes.of(at, at + window.size)), _signed(Hashes(own, 2).of(at, at + window.size)),
-                    np.repeat(ids[asked], size), at - np.repeat(bounds[runs.text[asked]], size),
+                    _WINDOWS, _signed(hashes.of(at, at + window.size)), _check(own, at, at + window.size),
+                    ids[run], at - bounds[runs.text[run]],
                 )
     return emit
 
@@ -167,10 +205,12 @@ def _places(firsts: DataFrame, name: str) -> DataFrame:
     return firsts.groupBy("id").agg(F.collect_list("place").alias(name))
 
 
-def _once(rows: DataFrame, key: str) -> DataFrame:
-    """Id and place of the keys that one row has."""
-    counted = rows.groupBy(key).agg(F.count("*").alias("n"), F.min("id").alias("id"), F.min("place").alias("place"))
-    return counted.where("n = 1")
+def _by_anchor(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Id and place of the anchors that one row has, and the other anchors."""
+    counted = rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("id").alias("id"), F.min("place").alias("place"))
+    # Nothing here is null; naming all columns makes both results read one shuffle.
+    counted = counted.where("anchor IS NOT NULL AND id IS NOT NULL AND place IS NOT NULL")
+    return counted.where("n = 1"), counted.where("n > 1").select("anchor")
 
 
 def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
@@ -180,9 +220,9 @@ def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def mark_first_windows(docs: DataFrame, items: Items, window: Window) -> DataFrame:
-    """``docs`` with three columns for ``repeated_items``: ``unique``,
-    ``single`` (starts of runs that hold first occurrences only) and
-    ``firsts`` (starts of single windows that are first occurrences).
+    """``docs`` with the columns MARKS for ``repeated_items``: starts of runs
+    (``unique``, ``single``), of parts of runs (``parts``) and of single windows
+    (``firsts``) that are first occurrences.
 
     Earlier means a smaller doc_id, or an earlier start in the same document.
     A null doc_id comes before all others.  Rows that share a doc_id are told
@@ -193,35 +233,39 @@ def mark_first_windows(docs: DataFrame, items: Items, window: Window) -> DataFra
     anchors = docs.select(key.alias("id"), "text").mapInArrow(
         _anchors(items, window), "anchor long, id long, place int"
     )
-    unique = _places(_once(anchors, "anchor"), "unique")
+    unique = _places(_by_anchor(anchors)[0], "unique")
     # The texts are dealt out by id once: with doc_id and text as the only
     # columns, all joins below read the same shuffle.
     dealt = docs.repartition(key).withColumn("id", key)
     texts = dealt.select("id", "text")
     runs = texts.join(unique, "id", "left").mapInArrow(
-        _classes(items, window), "anchor long, a long, b long, id long, place int"
+        _classes(items, window), "anchor long, a long, b int, id long, place int"
     )
-    classes = _earliest(runs, "anchor", "a", "b")
-    single = _places(_once(classes, "anchor"), "single")
-    several = classes.groupBy("anchor").count().where("count > 1").select("anchor")
-    compare = _places(classes.join(several, "anchor"), "compare")
-    windows = texts.join(compare, "id").mapInArrow(_windows(items, window), "a long, b long, id long, place int")
+    classes = _earliest(runs.where("anchor IS NOT NULL"), "anchor", "a", "b")
+    alone, several = _by_anchor(classes)
+    single = _places(alone, "single")
+    compare = texts.join(_places(classes.join(several, "anchor"), "compare"), "id")
+    parts = _places(_by_anchor(compare.mapInArrow(_cores(items, window), "anchor long, id long, place int"))[0], "parts")
+    windows = compare.join(parts, "id", "left").mapInArrow(_windows(items, window), "a long, b int, id long, place int")
     firsts = _places(_earliest(windows, "a", "b"), "firsts")
-    for places in (unique, single, firsts):
+    for places in (unique, single, parts, firsts):
         dealt = dealt.join(places, "id", "left")
     return dealt.drop("id")
 
 
 def repeated_items(
-    rows: slice, items: np.ndarray, bounds: np.ndarray, window: Window, unique: pa.Array, single: pa.Array,
-    firsts: pa.Array,
+    rows: slice, items: np.ndarray, bounds: np.ndarray, window: Window, marks: tuple[pa.Array, ...]
 ) -> np.ndarray:
     """For each item of a block, whether a window that starts earlier too covers it."""
     runs, _ = find_runs(items, bounds, window)
-    kept = np.isin(runs.first, np.concatenate([_listed(unique, rows, bounds), _listed(single, rows, bounds)]))
+    unique, single, parts, firsts = (_listed(x, rows, bounds) for x in marks)
+    rest = ~np.isin(runs.first, np.concatenate([unique, single]))
+    _, first, last, _, _ = find_parts(runs, window, rest)
     again = np.zeros(len(items) + window.size, np.int32)
-    again[_spread(runs.first[~kept], runs.last[~kept]) + window.size] = 1
-    again[_listed(firsts, rows, bounds) + window.size] = 0
+    again[_spread(first, last) + window.size] = 1
+    kept = np.isin(first, parts)
+    again[_spread(first[kept], last[kept]) + window.size] = 0
+    again[firsts + window.size] = 0
     total = np.cumsum(again)
     return total[window.size:] > total[:-window.size]
 
