@@ -15,6 +15,7 @@ from adfreq.llm.storage import stored
 from adfreq.sources.tables import read_table
 
 SHINGLE = 5
+NO_ID = -(2**63)  # stands for a null doc_id
 FRACTION = 1 / 8
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -99,7 +100,7 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, sf_dir, "documents").select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"), "doc_id", text.alias("text")
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), text.alias("text")
     )
     order = _successors(docs)
     # Both joins below read the same shuffle of texts and fingerprints.
@@ -113,7 +114,8 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("start", F.lit(1), third))
     both = own.join(following, "id").withColumn("edited", edited).withColumn("other", fingerprint(F.col("edited")))
     return both.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        F.nullif("id", F.lit(NO_ID)).alias("doc_id"), F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("own")).alias("fingerprint"), as_text(F.col("other")).alias("edited_fingerprint"),
         resemblance(F.col("own"), F.col("other")).alias("near_edited"),
         resemblance(F.col("own"), F.col("next")).alias("near_next"),
