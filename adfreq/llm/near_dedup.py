@@ -9,10 +9,10 @@ come near the limit are verified on the full sets.
 * A list's key is three neighbouring values of a sketch.  Similar documents
   share many such triples, while documents with one passage in common rarely
   share any.
-* In a list, every member is paired with a few hubs, not with all others.
-  Where that leaves a long list in several components, each member outside the
-  largest is then paired with all members of the others, so that no link that
-  could join two groups is left out.
+* In a list, every member is paired with a few hubs, not with all others, which
+  is all pairs of a short list and connects a long one in linear time.  Lists
+  that stay in several components get other hubs, round by round, until a round
+  finds no new link.
 """
 
 from __future__ import annotations
@@ -113,6 +113,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -
     ).select("x", "y")
 
 
+def _hubs(members: DataFrame, turn: int) -> DataFrame:
+    """A few members of each list with at least two, others at every turn."""
+    order = Window.partitionBy("key").orderBy(F.xxhash64("rep", F.lit(turn)), "rep")
+    first = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= HUBS)
+    several = first.withColumn("size", F.count("*").over(Window.partitionBy("key"))).where("size > 1")
+    return several.select("key", F.col("rep").alias("hub"), F.col("label").alias("hub_label"))
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, ``n_shingles``,
     ``component_id`` (the smallest doc_id it is linked with, directly or through
@@ -139,33 +147,25 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = 0.
         .select("rep", "sketch", F.explode(F.sequence(F.lit(0), F.size("sketch") - TRIPLE)).alias("i"))
         .select(F.xxhash64(*values).alias("key"), "rep")
     )
-    order = Window.partitionBy("key").orderBy(F.xxhash64("rep"), "rep")
-    ranked = keys.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= HUBS + 2)
-    sizes = Window.partitionBy("key")
-    hubs = ranked.withColumn("size", F.count("*").over(sizes)).where("size > 1")
-    # Stored, so that the joins below start from plain shuffles, whose hot
-    # lists can be split.
-    hubs = stored(hubs, "hubs")
-    pairs = keys.join(hubs.where(F.col("rank") <= HUBS).select("key", F.col("rep").alias("hub")), "key")
-    pairs = pairs.where("rep <> hub").select(F.least("rep", "hub").alias("x"), F.greatest("rep", "hub").alias("y"))
-    links = stored(_verified(stored(_likely(pairs, classes, similarity), "pairs"), docs, size, similarity), "links")
-    labels = stored(connected_components(links), "labels")
-
-    # Lists with more members than hubs have pairs left.
-    long = hubs.where(F.col("size") == HUBS + 2).select("key").distinct()
-    members = keys.join(long, "key").join(labels.withColumnRenamed("node", "rep"), "rep", "left")
-    members = stored(members.select("key", "rep", F.coalesce("label", "rep").alias("label")), "members")
-    parts = members.groupBy("key", "label").count().groupBy("key").agg(
-        F.count("*").alias("parts"), F.max(F.struct("count", "label"))["label"].alias("largest")
-    )
-    outside = members.join(parts.where("parts > 1"), "key").where("label <> largest")
-    outside = outside.select("key", F.col("rep").alias("other"), F.col("label").alias("apart"))
-    rest = members.join(outside, "key").where("label <> apart")
-    rest = rest.select(F.least("rep", "other").alias("x"), F.greatest("rep", "other").alias("y"))
-    rest = stored(_likely(rest, classes, similarity).join(links, ["x", "y"], "left_anti"), "more-pairs")
-    if not rest.isEmpty():
-        more = _verified(rest, docs, size, similarity)
-        labels = stored(connected_components(links.union(more)), "labels")
+    links = stored(docs.select(F.col("doc_id").alias("x"), F.col("doc_id").alias("y")).limit(0), "links")
+    labels, turn = links.toDF("node", "label"), 0
+    members = keys.withColumn("label", F.col("rep"))
+    while True:
+        # Stored, so that the join starts from plain shuffles, whose hot lists
+        # can be split.
+        hubs = stored(_hubs(members, turn), "hubs")
+        pairs = members.join(hubs, "key").where("label <> hub_label")
+        pairs = pairs.select(F.least("rep", "hub").alias("x"), F.greatest("rep", "hub").alias("y"))
+        pairs = stored(_likely(pairs, classes, similarity), "pairs")
+        new = stored(_verified(pairs, docs, size, similarity), "links")
+        if new.isEmpty():
+            break
+        links, turn = links.union(new), turn + 1
+        labels = stored(connected_components(links), "labels")
+        own = keys.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
+        own = own.select("key", "rep", F.coalesce("label", "rep").alias("label"))
+        spread = own.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("a"), F.max("label").alias("b"))
+        members = stored(own.join(spread.where((F.col("n") > HUBS + 1) & (F.col("a") < F.col("b"))), "key", "left_semi"), "open")
 
     groups = classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
         "n", "a", "b", F.coalesce("label", "rep").alias("group")
