@@ -22,20 +22,14 @@ from adfreq.sources.ad_log import read_ad_log
 USAGE = "usage: frequency_job {sql|df} <input_path> <output_path> <master>"
 
 
-def _write_once(report: DataFrame, output_path: str, mode: str) -> DataFrame:
-    # Materialize the small sorted report once in the checkpoint folder, so
-    # the write and the returned DataFrame do not both rescan the logs.
-    report = report.checkpoint(eager=True)
-    write_report(report, output_path, mode)
-    return report
-
-
 def run_sql_job(spark: SparkSession, input_path: str, output_path: str, line_sep: str = "\n") -> DataFrame:
     """Counts URL-bearing views per user, keeps users above five, counts users
     per ad, site and frequency, and appends the report as one file.  Returns
-    the report as computed (before the writer trims values)."""
+    the report as computed (before the writer trims values); using it reads the
+    logs again."""
     report = ad_frequency_report_sql(read_ad_log(spark, input_path, line_sep))
-    return _write_once(report, output_path, "append")
+    write_report(report, output_path, "append")
+    return report
 
 
 def run_df_job(spark: SparkSession, input_path: str, output_path: str, line_sep: str = "\n") -> DataFrame:
@@ -43,7 +37,8 @@ def run_df_job(spark: SparkSession, input_path: str, output_path: str, line_sep:
     ad, site and frequency (published as total_views), and replaces the
     output folder with one report file."""
     report = ad_frequency_report(read_ad_log(spark, input_path, line_sep), total_name="total_views")
-    return _write_once(report, output_path, "overwrite")
+    write_report(report, output_path, "overwrite")
+    return report
 
 
 JOBS = {"sql": run_sql_job, "df": run_df_job}

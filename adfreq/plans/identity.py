@@ -5,12 +5,9 @@ non-null user agent.  Clusters are the connected components of the links,
 named by their smallest GUID string.
 
 The links are never expanded into GUID pairs: an (ip, user agent) key shared
-by a million GUIDs would give a trillion pairs.  Instead GUIDs and keys form
-a bipartite graph, and labels propagate GUID -> key -> GUID by two grouped
-minimums per round until no label changes.  Minimums aggregate partially
-before each shuffle, so a hot key costs one partial row per map task.  Each
-round's labels are checkpointed to the shared checkpoint folder to cut the
-lineage and survive executor loss.
+by a million GUIDs would give a trillion pairs.  Each key links its GUIDs to the
+smallest of them, a minimum that is aggregated partially before the shuffle, and
+``connected_components`` joins the stars in about log n rounds.
 """
 
 from __future__ import annotations
@@ -19,16 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfreq.functions.guid import guid_matches
+from adfreq.operators.components import connected_components
 from adfreq.operators.frequency import filter_high_frequency, frequency_histogram, user_frequency
 from adfreq.plans.common import ad_views, valid_impressions
 
-# Each round moves labels one GUID-key-GUID hop and then jumps each label to
-# its label's label, so long chains shrink geometrically.  The limit only
-# stops a runaway job, which then fails rather than return unfinished
-# clusters.
-MAX_ROUNDS = 10000
-
-
 def guid_key_edges(log: DataFrame) -> DataFrame:
     """Distinct (guid, key_id) links, key_id a compact id per (ip, agent).
 
@@ -53,51 +44,22 @@ def guid_key_edges(log: DataFrame) -> DataFrame:
     )
 
 
-def identity_clusters(log: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_clusters(log: DataFrame) -> DataFrame:
     """One row per distinct valid GUID string with its cluster_id.
 
-    Only GUIDs with at least one link take part in the rounds; the others
-    are their own clusters and are added at the end.
+    Within a key every GUID is linked to the smallest one only.  GUIDs that
+    share no key are their own clusters and are added at the end.
     """
     edges = guid_key_edges(log)
-    linked = edges.select("guid").distinct()
-    labels = linked.select("guid", F.col("guid").alias("cluster_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = (
-            edges.join(labels, "guid")
-            .groupBy("key_id").agg(F.min("cluster_id").alias("key_label"))
-        )
-        offered = (
-            edges.join(key_label, "key_id")
-            .groupBy("guid").agg(F.min("key_label").alias("offered"))
-        )
-        hop = labels.join(offered, "guid", "left").select(
-            "guid", "cluster_id",
-            F.least("cluster_id", F.coalesce("offered", "cluster_id")).alias("hop_label"),
-        )
-        # Pointer jumping: a GUID also takes the label its label has reached,
-        # which stays inside the component and halves long chains each round.
-        parents = hop.select(F.col("guid").alias("parent"), F.col("hop_label").alias("parent_label"))
-        step = (
-            hop.join(parents, hop["hop_label"] == parents["parent"], "left")
-            .select(
-                "guid",
-                F.least("hop_label", F.coalesce("parent_label", "hop_label")).alias("next_label"),
-                "cluster_id",
-            )
-            .select("guid", F.col("next_label").alias("cluster_id"),
-                    (F.col("next_label") < F.col("cluster_id")).alias("moved"))
-            .checkpoint(eager=True)
-        )
-        labels = step.select("guid", "cluster_id")
-        if step.where("moved").isEmpty():
-            unlinked = (
-                log.select("guid").where(guid_matches("guid")).distinct()
-                .join(linked, "guid", "left_anti")
-                .select("guid", F.col("guid").alias("cluster_id"))
-            )
-            return labels.unionByName(unlinked)
-    raise RuntimeError(f"cluster labels still moving after {max_rounds} rounds")
+    smallest = edges.groupBy("key_id").agg(F.min("guid").alias("smallest"))
+    links = edges.join(smallest, "key_id").select("guid", "smallest")
+    linked = connected_components(links).select(F.col("node").alias("guid"), F.col("label").alias("cluster_id"))
+    unlinked = (
+        log.select("guid").where(guid_matches("guid")).distinct()
+        .join(linked, "guid", "left_anti")
+        .select("guid", F.col("guid").alias("cluster_id"))
+    )
+    return linked.unionByName(unlinked)
 
 
 def user_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,9 @@ def merge_exposure_counts(state: DataFrame, log: DataFrame, keep_pins: bool = Fa
     of the whole stream would, whatever the batch boundaries or the order of
     views.  ``keep_pins`` returns the column for the next merge.
     """
-    pinned = F.col(PINNED) if PINNED in state.columns else F.lit(True)
+    # A row stored without a view time has nothing to keep: the first view with
+    # a time fills it, in whichever batch that comes.
+    pinned = (F.col(PINNED) if PINNED in state.columns else F.lit(True)) & F.col("first_seen").isNotNull()
     old = state.select(
         *EXPOSURE_KEY,
         F.col("frequency").cast("bigint").alias("n"),

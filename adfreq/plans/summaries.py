@@ -97,9 +97,8 @@ def top_overexposed_users(spark: SparkSession, folder: str) -> DataFrame:
 def _dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
     """Dense rank of ``value``, highest first, without a single-task window
     over all rows: only the distinct values are ranked (for counts that sum
-    to N there are at most sqrt(2N) of them), then joined back.  ``df`` is
-    checkpointed first so both uses read it once."""
-    df = df.checkpoint(eager=True)
+    to N there are at most sqrt(2N) of them), then joined back.  Both uses
+    read the same shuffle of ``df``."""
     ranks = df.select(value).distinct().select(
         value, F.dense_rank().over(Window.orderBy(F.col(value).desc())).alias(name)
     )

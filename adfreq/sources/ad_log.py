@@ -22,24 +22,24 @@ from pyspark.sql import functions as F
 from adfreq.functions.text import campaign_id_from_text, line_kind, strip_final_cr
 from adfreq.schema import LOG_FIELDS, LOG_TEXT_DDL
 
-# Reader options of the log format: tab separator, double-quote quoting.
-LOG_CSV_OPTIONS = {"sep": "\t", "quote": '"', "mode": "PERMISSIVE"}
+# Reader options of the log format: tab separator, double-quote quoting.  A
+# backslash is an ordinary character, also before a closing quote.
+LOG_CSV_OPTIONS = {"sep": "\t", "quote": '"', "escape": "", "mode": "PERMISSIVE"}
 
 
 def read_log_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """Raw lines of every log file under ``path`` as a single ``line`` column.
 
     Files whose names start with '_' or '.' are skipped, as Spark's file
-    listing does for all sources.  Only ``line_sep`` ends a line; one final
-    carriage return is removed, so CRLF files read like LF files.
+    listing does for all sources.  Only ``line_sep`` ends a line; the final
+    carriage return of CRLF files is left for the parser to remove.
     """
-    raw = spark.read.option("lineSep", line_sep).text(path)
-    return raw.select(strip_final_cr(F.col("value")).alias("line"))
+    return spark.read.option("lineSep", line_sep).text(path).select(F.col("value").alias("line"))
 
 
 def parse_log_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
-    """Parses log lines into the typed 41-field log; comment and blank lines
-    give no row.  Any extra columns of ``lines`` are dropped."""
+    """Parses log lines into the typed 41-field log, without one final carriage
+    return; comment and blank lines give no row.  Any extra columns of ``lines`` are dropped."""
     line = strip_final_cr(F.col(line_column))
     fields = F.from_csv(line, LOG_TEXT_DDL, LOG_CSV_OPTIONS)
     # The parse is a generator (inline of a one-element array) so it runs

@@ -34,7 +34,7 @@ class ExposureStateStream:
         self.state = VersionedTable(spark, f"{root}/state")
         if not self.state.committed_versions():
             start = initial_state if initial_state is not None else spark.createDataFrame([], EXPOSURE_STATE_SCHEMA)
-            self.state.commit(start.select(*STATE_COLUMNS, F.lit(True).alias(PINNED)), 0)
+            self.state.commit(start.select(*STATE_COLUMNS, F.col("first_seen").isNotNull().alias(PINNED)), 0)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1

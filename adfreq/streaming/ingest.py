@@ -13,9 +13,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adfreq.functions.text import strip_final_cr
 from adfreq.jobs.ingest import PARTITIONS, flag_valid_rows
 from adfreq.sources.ad_log import parse_log_lines
+from adfreq.streaming.runner import EVERY_FILE
 
 
 def start_log_ingest(
@@ -28,10 +28,10 @@ def start_log_ingest(
 ) -> StreamingQuery:
     """Watches ``log_folder`` and appends parsed rows under ``root`` (read
     them with adfreq.jobs.ingest.read_ingested)."""
-    reader = spark.readStream.option("lineSep", line_sep)
+    reader = spark.readStream.options(**EVERY_FILE).option("lineSep", line_sep)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.text(log_folder).select(strip_final_cr(F.col("value")).alias("line"))
+    lines = reader.text(log_folder).select(F.col("value").alias("line"))
     writer = (
         flag_valid_rows(parse_log_lines(lines))
         .writeStream.format("parquet")

@@ -1,5 +1,9 @@
 import glob
 import os
+import subprocess
+import sys
+
+import pytest
 
 from adfreq.jobs.frequency_job import main, run_df_job, run_sql_job
 from adfreq.jobs.ingest import ingest_ad_log, read_ingested
@@ -30,7 +34,7 @@ def part_files(path):
     return sorted(glob.glob(os.path.join(path, "part-*")))
 
 
-def test_usage_and_failures_exit_nonzero(scratch, capsys):
+def test_usage_and_failures_exit_nonzero(spark, scratch, capsys):
     assert main([]) == 1
     assert "usage" in capsys.readouterr().err
     assert main(["df", "in", "out"]) == 1
@@ -38,6 +42,25 @@ def test_usage_and_failures_exit_nonzero(scratch, capsys):
     assert main(["df", os.path.join(scratch, "missing"), os.path.join(scratch, "out"), "local[1]"]) == 1
 
 
+@pytest.mark.parametrize("command, report", [
+    (["frequency_job", "df"], ""), (["frequency_job", "sql"], ""), (["report_suite"], "df_report"),
+])
+def test_commands_run_in_a_new_process(scratch, command, report):
+    logs, out, conf = (os.path.join(scratch, x) for x in ("logs", "out", "conf"))
+    sample_logs(logs)
+    os.makedirs(conf)
+    with open(os.path.join(conf, "spark-defaults.conf"), "w") as f:
+        f.write("spark.ui.enabled false\n")
+    done = subprocess.run(
+        [sys.executable, "-m", f"adfreq.jobs.{command[0]}", *command[1:], logs, out, "local[2]"],
+        env=os.environ | {"SPARK_CONF_DIR": conf}, cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+        capture_output=True, text=True, timeout=300,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    with open(part_files(os.path.join(out, report))[0]) as f:
+        assert "AD1\ts1\t7\t1" in f.read().splitlines()
+
+
 def test_df_job_replaces_and_sql_job_appends(spark, scratch):
     logs, out_df, out_sql = (os.path.join(scratch, x) for x in ("logs", "df", "sql"))
     sample_logs(logs)

@@ -48,3 +48,17 @@ def test_upsert_is_idempotent_and_stop_keeps_old_state(spark, scratch):
         f.write("partial")
     assert store.latest_version() == 1
     assert store.read().first().frequency == 6
+
+
+def test_missing_first_seen_is_filled_by_a_later_merge(spark):
+    import datetime as dt
+
+    from adfreq.schema import EXPOSURE_STATE_SCHEMA, LOG_FIELDS
+    from tests.helpers import guid
+
+    stored = spark.createDataFrame([("AD1", "s1", guid(1), 1, 1, None, None)], EXPOSURE_STATE_SCHEMA.simpleString()[7:-1].replace(":", " "))
+    row = {c: None for c in LOG_FIELDS} | {
+        "guid": guid(1), "ad_id": "AD1", "site_id": "s1", "timestamp": "2026-02-03 04:05:06",
+    }
+    log = spark.createDataFrame([tuple(row[c] for c in LOG_FIELDS)], ", ".join(f"`{c}` string" for c in LOG_FIELDS))
+    assert merge_exposure_counts(stored, log).first().first_seen == dt.datetime(2026, 2, 3, 4, 5, 6)

@@ -179,3 +179,26 @@ def test_running_query_picks_up_files_as_they_land(spark, scratch):
     finally:
         query.stop()
     assert [r.guid for r in sink.all_alerts().collect()] == [guid(1)]
+
+
+def test_ingest_reads_old_files_and_takes_each_name_once(spark, scratch):
+    import os
+    import time
+
+    from adfreq.jobs.ingest import read_ingested
+    from adfreq.schema import LOG_FIELDS
+    from adfreq.streaming.ingest import start_log_ingest
+    from tests.helpers import guid
+
+    logs, root, day = os.path.join(scratch, "logs"), os.path.join(scratch, "table"), 86400
+    os.makedirs(logs)
+
+    def land(name, age):
+        path = os.path.join(logs, name)
+        with open(path, "w") as f:
+            f.write("\t".join(["7", guid(1), "2026-02-01 00:00:00", "AD1", "s1"] + [""] * (len(LOG_FIELDS) - 5)) + "\n")
+        os.utime(path, (time.time() - age * day,) * 2)
+        start_log_ingest(spark, logs, root).awaitTermination()
+        return read_ingested(spark, root, True).count()
+
+    assert [land("a.log", 20), land("b.log", 5), land("c.log", 30), land("a.log", 1)] == [1, 2, 3, 3]
