@@ -83,31 +83,31 @@ def mix_sources(
     most = worded.agg(F.max("tokens").alias("most"))
     repeats = F.coalesce(F.pow(F.col("tokens") / F.col("most"), F.lit(exponent - 1)), F.lit(1.0))
     plan = totals.join(F.broadcast(most), F.col("tokens") > 0, "left").select(
-        F.col("source").alias("of"), F.floor(repeats + 1e-9).cast("int").alias("full"),
+        F.col("source").alias("_of"), F.floor(repeats + 1e-9).cast("int").alias("_full"),
         F.floor((repeats + 1e-9 - F.floor(repeats + 1e-9)) * F.col("tokens")).alias("budget"),
     )
 
     # Where the last block ends: first the slice of the permutation in which the
     # budget runs out, then the document inside it.
-    place = F.xxhash64(F.lit(seed), F.col("full") + 1, F.col("doc_id"))
-    last = counts.join(plan.where("budget > 0"), F.col("source").eqNullSafe(F.col("of"))).withColumn("place", place)
+    place = F.xxhash64(F.lit(seed), F.col("_full") + 1, F.col("doc_id"))
+    last = counts.join(plan.where("budget > 0"), F.col("source").eqNullSafe(F.col("_of"))).withColumn("place", place)
     last = last.withColumn("slice", F.shiftright("place", 64 - SLICE_BITS))
-    slices = last.groupBy("of", "slice", "budget").agg(F.sum("tokens").alias("size"))
-    upto = Window.partitionBy("of").orderBy("slice")
+    slices = last.groupBy("_of", "slice", "budget").agg(F.sum("tokens").alias("size"))
+    upto = Window.partitionBy("_of").orderBy("slice")
     slices = slices.withColumn("before", F.sum("size").over(upto) - F.col("size"))
-    end = slices.where("before <= budget AND before + size > budget").select(F.col("of").alias("at"), "slice", "before")
-    inside = last.join(end, F.col("of").eqNullSafe(F.col("at")) & (last["slice"] == end["slice"]))
-    running = F.sum("tokens").over(Window.partitionBy("of").orderBy("place")) + F.col("before")
-    ends = inside.withColumn("used", running).groupBy("of").agg(
+    end = slices.where("before <= budget AND before + size > budget").select(F.col("_of").alias("at"), "slice", "before")
+    inside = last.join(end, F.col("_of").eqNullSafe(F.col("at")) & (last["slice"] == end["slice"]))
+    running = F.sum("tokens").over(Window.partitionBy("_of").orderBy("place")) + F.col("before")
+    ends = inside.withColumn("used", running).groupBy("_of").agg(
         F.max(F.when(F.col("used") <= F.col("budget"), F.col("place"))).alias("inner"), F.min("place").alias("edge")
     )
-    ends = ends.select(F.col("of").alias("at"), F.coalesce("inner", F.col("edge") - 1).alias("final"))
-    plan = stored(plan.join(ends, F.col("of").eqNullSafe(F.col("at")), "left").drop("at", "budget"), "mixing-plan")
+    ends = ends.select(F.col("_of").alias("at"), F.coalesce("inner", F.col("edge") - 1).alias("_final"))
+    plan = stored(plan.join(ends, F.col("_of").eqNullSafe(F.col("at")), "left").drop("at", "budget"), "mixing-plan")
 
-    used = docs.join(plan, F.col("source").eqNullSafe(F.col("of")))
-    copies = F.col("full") + F.coalesce((place <= F.col("final")).cast("int"), F.lit(0))
+    used = docs.join(plan, F.col("source").eqNullSafe(F.col("_of")))
+    copies = F.col("_full") + F.coalesce((place <= F.col("_final")).cast("int"), F.lit(0))
     used = used.withColumn("block", F.explode(F.sequence(F.lit(1), copies)))
-    return used.withColumn("place", F.xxhash64(F.lit(seed), "block", "doc_id")).drop("of", "full", "final")
+    return used.withColumn("place", F.xxhash64(F.lit(seed), "block", "doc_id")).drop("_of", "_full", "_final")
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from adfreq.llm.textbytes import Hashes, blocks
 NO_ID = -(2**63)  # stands for a null doc_id
 PARTS = 8
 
-MARKS = ("unique", "single", "parts", "firsts")
+MARKS = ("_unique", "_single", "_parts", "_firsts")
 
 # Bytes and offsets of a block of texts -> items (bytes or word hashes), and
 # the index of each text's first item.
@@ -221,8 +221,8 @@ def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
 
 def mark_first_windows(docs: DataFrame, items: Items, window: Window) -> DataFrame:
     """``docs`` with the columns MARKS for ``repeated_items``: starts of runs
-    (``unique``, ``single``), of parts of runs (``parts``) and of single windows
-    (``firsts``) that are first occurrences.
+    (``_unique``, ``_single``), of parts of runs (``_parts``) and of single windows
+    (``_firsts``) that are first occurrences.
 
     Earlier means a smaller doc_id, or an earlier start in the same document.
     A null doc_id comes before all others.  Rows that share a doc_id are told
@@ -236,8 +236,8 @@ def mark_first_windows(docs: DataFrame, items: Items, window: Window) -> DataFra
     unique = _places(_by_anchor(anchors)[0], "unique")
     # The texts are dealt out by id once: with doc_id and text as the only
     # columns, all joins below read the same shuffle.
-    dealt = docs.repartition(key).withColumn("id", key)
-    texts = dealt.select("id", "text")
+    dealt = docs.repartition(key).withColumn("_id", key)
+    texts = dealt.select(F.col("_id").alias("id"), "text")
     runs = texts.join(unique, "id", "left").mapInArrow(
         _classes(items, window), "anchor long, a long, b int, id long, place int"
     )
@@ -248,9 +248,9 @@ def mark_first_windows(docs: DataFrame, items: Items, window: Window) -> DataFra
     parts = _places(_by_anchor(compare.mapInArrow(_cores(items, window), "anchor long, id long, place int"))[0], "parts")
     windows = compare.join(parts, "id", "left").mapInArrow(_windows(items, window), "a long, b int, id long, place int")
     firsts = _places(_earliest(windows, "a", "b"), "firsts")
-    for places in (unique, single, parts, firsts):
-        dealt = dealt.join(places, "id", "left")
-    return dealt.drop("id")
+    for name, places in zip(MARKS, (unique, single, parts, firsts)):
+        dealt = dealt.join(places.toDF("_id", name), "_id", "left")
+    return dealt.drop("_id")
 
 
 def repeated_items(

@@ -30,7 +30,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def docs(spark, rows):
-    return spark.createDataFrame([(*r, "x", 0) for r in rows], "doc_id long, text string, source string, n_words int")
+    return spark.createDataFrame([(*r, "x", 0, 0, 0) for r in rows], "doc_id long, text string, source string, n_words int, id int, full int")
 
 
 def test_repeated_passages_and_strings_match_plain_versions(docs, rows):
@@ -40,6 +40,11 @@ def test_repeated_passages_and_strings_match_plain_versions(docs, rows):
     assert {r[0]: tuple(r)[1:] for r in cut.collect()} == string_digests(rows)
 
 
+def test_other_columns_stay(docs):
+    assert {"id", "full", "source"} <= set(byte_dedup.drop_repeated_strings(docs).columns)
+    assert {r.full for r in mixing.mix_sources(docs).collect()} == {0}
+
+
 def test_near_duplicates(docs):
     groups = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(docs, 3, 0.85).collect()}
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9, 10: 10, 11: 11, 12: 11}
