@@ -1,102 +1,145 @@
 """Removal of lines that repeat earlier ones, exactly or with one edit.
 
-Two lines are one edit apart when deleting one character from either, or from
-one of them, makes them equal.  So each line's variants with one character
-deleted are hashed as keys, and lines that meet in a key are compared by edit
-distance.  Of each match the earliest line stays.
+A line goes if an earlier line equals it or becomes equal by replacing, adding
+or deleting one character.  Variants with one character deleted are hashed as
+keys, lines that meet in a key are compared by edit distance, and the earliest
+stays.
 
 Writing out all variants of all lines would multiply the corpus.  One edit
-leaves the first or the second half of a line as it was, so only lines that
-share a half with a different line are expanded, and only their other half.
+leaves the beginning or the end of a line as it was, so only lines that share
+their beginning or end with a different line are expanded, and only their rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfreq.llm.storage import stored
 from adfreq.sources.tables import read_table
 
 SHORTEST = 20  # characters; shorter lines repeat by chance and always stay
+CELL = 1024  # a longer rest is expanded cell by cell, each beside hashes of what surrounds it
 
+REPLACED, LONGER, SHORTER = 0, 1, 2
 
-def _halves(line: Column, length: Column) -> Column:
-    """For both lengths that the shorter line of a pair can have: the unchanged
-    half as a key, and the other half."""
-    def cut(shorter: Column, side: str) -> Column:
-        head = F.floor(shorter / 2).cast("int")
-        tail = (shorter - head).cast("int")
-        if side == "first":
-            same, other = F.substring(line, F.lit(1), head), F.substring(line, head + 1, length)
-        else:
-            same, other = F.substring(line, length - tail + 1, tail), F.substring(line, F.lit(1), length - tail)
-        return F.struct(F.xxhash64(F.lit(side), shorter, same).alias("half"), other.alias("other"))
-
-    return F.array(*[cut(s, side) for s in (length, length - 1) for side in ("first", "second")])
-
-
-def _variants(other: Column) -> Column:
-    """Hashes of a text and of all its versions with one character deleted.
-    The place of the deletion is not part of the key, so that insertions and
-    replacements meet alike."""
-    shorter = F.transform(
-        F.sequence(F.lit(1), F.length(other)),
-        lambda i: F.xxhash64(F.concat(F.substring(other, F.lit(1), i - 1), F.substring(other, i + 1, F.length(other)))),
+
+def _part_length(length: Column) -> Column:
+    """Just under half, in steps, so that neighbouring lengths mostly agree."""
+    step = F.greatest(F.lit(1), F.floor(F.pow(F.lit(2), F.floor(F.log2(length.cast("double")))) / 16))
+    return (F.floor(length / 2 / step) * step).cast("int")
+
+
+def _parts(line: Column) -> Column:
+    """Beginnings and ends by which a line can meet one with a single edit:
+    structs of ``part`` (hash), ``size`` and ``at_end``."""
+    length = F.length(line)
+    sizes = F.array_distinct(F.array(_part_length(length), _part_length(length - 1)))
+
+    def both(size: Column) -> Column:
+        ends = (F.lit(False), F.substring(line, F.lit(1), size)), (F.lit(True), F.substring(line, length - size + 1, size))
+        return F.array(*[
+            F.struct(F.xxhash64(at_end, text).alias("part"), size.alias("size"), at_end.alias("at_end")) for at_end, text in ends
+        ])
+
+    return F.flatten(F.transform(sizes, both))
+
+
+def _variants(close: DataFrame) -> DataFrame:
+    """(variant, role, part, at) for every way in which the ``rest`` of a line
+    can meet that of another with one edit.
+
+    With a character replaced, both lines equal each other without the
+    character at that place.  With one added, the longer line without it equals
+    the shorter.
+    """
+    rest = F.col("rest")
+    cells = close.select("part", "at", "rest", F.explode(F.sequence(F.lit(0), F.floor(F.length(rest) / CELL).cast("int"))).alias("cell"))
+    start = F.col("cell") * CELL
+    cells = cells.select(
+        "part", "at", "cell", F.xxhash64(F.substring(rest, F.lit(1), start)).alias("before"),
+        F.substring(rest, start + 1, F.lit(CELL)).alias("middle"), F.xxhash64(F.substring(rest, start + CELL + 1, F.length(rest))).alias("after"),
+        F.xxhash64(F.substring(rest, start + CELL, F.length(rest))).alias("after_shorter"),
     )
-    return F.array_distinct(F.concat(F.array(F.xxhash64(other)), F.when(F.length(other) > 0, shorter).otherwise(F.array())))
+    middle, around = F.col("middle"), ("part", "cell", "before")
+
+    def without(i: Column) -> Column:
+        return F.concat(F.substring(middle, F.lit(1), i - 1), F.substring(middle, i + 1, F.length(middle)))
+
+    def key(role: int, *values) -> Column:
+        return F.struct(F.xxhash64(*around, *values).alias("variant"), F.lit(role).alias("role"))
+
+    places = F.when(F.length(middle) > 0, F.sequence(F.lit(1), F.length(middle))).otherwise(F.array().cast("array<int>"))
+    deleted = F.transform(places, lambda i: F.struct(i.alias("i"), F.xxhash64(without(i)).alias("left")))
+    keys = F.concat(
+        F.transform("deleted", lambda d: key(REPLACED, "after", d.left, d.i)),
+        F.array_distinct(F.transform("deleted", lambda d: key(LONGER, "after", d.left))),
+        F.array(key(SHORTER, "after_shorter", F.xxhash64(F.substring(middle, 1, CELL - 1)))),
+    )
+    return cells.withColumn("deleted", deleted).select("part", "at", F.inline(keys))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(id, place) of each line that repeats an earlier one; ``docs`` has id
     and text.  Earlier means a smaller id, or higher up in the same text."""
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.where(F.length("line") >= SHORTEST)
-    named = lines.select("id", "place", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), "line")
-    first = named.groupBy("a", "b").agg(F.min(F.struct("id", "place")).alias("first"))
-    first = stored(first.select("a", "b", "first.id", "first.place"), "first-lines")
-
-    # Which different lines share a half?
-    texts = named.join(first.select("id", "place"), ["id", "place"], "left_semi")
-    halves = texts.select("a", "id", "place", F.inline(_halves(F.col("line"), F.length("line"))))
-    counted = halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high")
-    close = stored(halves.join(counted.select("half"), "half", "left_semi"), "close-lines")
-    variants = close.select("half", "id", "place", F.explode(_variants(F.col("other"))).alias("variant"))
-    earliest = variants.groupBy("half", "variant").agg(
-        F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n")
-    ).where("n > 1")
-    met = variants.join(earliest, ["half", "variant"]).where(F.struct("id", "place") > F.col("first"))
-    met = met.select("id", "place", F.col("first.id").alias("id0"), F.col("first.place").alias("place0")).distinct()
-    both = met.join(texts.select("id", "place", "line"), ["id", "place"]).join(
-        texts.select(F.col("id").alias("id0"), F.col("place").alias("place0"), F.col("line").alias("line0")), ["id0", "place0"]
+    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.length("line") >= SHORTEST)
+    at, name = F.struct("id", "place").alias("at"), F.xxhash64("line").alias("a")
+    first = lines.select(name, F.xxhash64(F.lit(1), "line").alias("b"), at).groupBy("a", "b").agg(F.min("at").alias("at"))
+    first = stored(first, "first-lines")
+
+    # Which different lines share a beginning or end?  Texts stay behind.
+    parts = lines.select(name, at, F.inline(_parts(F.col("line"))))
+    shared = parts.groupBy("part").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high").select("part")
+    close = parts.join(shared, "part", "left_semi").join(first.select("at"), "at", "left_semi")
+    close = close.select("at.id", "at.place", "part", "size", "at_end")
+    rest = F.when(F.col("at_end"), F.substring("line", F.lit(1), F.length("line") - F.col("size"))).otherwise(
+        F.substring("line", F.col("size") + 1, F.length("line"))
     )
-    edited = both.where(F.levenshtein("line", "line0", 1) >= 0).select("id", "place").distinct()
-
-    # A line goes with all its copies if its first copy goes.
-    edited = named.select("a", "b", "id", "place").join(edited, ["id", "place"]).select("a", "b").distinct()
-    fate = first.join(edited.withColumn("gone", F.lit(True)), ["a", "b"], "left")
-    stays = fate.where("gone IS NULL").select("id", "place")
+    close = stored(lines.join(close, ["id", "place"]).select("part", at, rest.alias("rest")), "close-lines")
+
+    # Lines that meet in a variant differ in one character, so there are few.
+    met = Window.partitionBy("variant")
+    shorter = F.min(F.when(F.col("role") == SHORTER, F.col("at"))).over(met)
+    others = F.min(F.when(F.col("role") != SHORTER, F.col("at"))).over(met)
+    pairs = _variants(close).withColumn("earlier", F.when(F.col("role") == LONGER, shorter).otherwise(others))
+    pairs = pairs.where("earlier < at").select("part", "at", "earlier").distinct()
+    verified = pairs.join(close, ["part", "at"]).join(
+        close.select("part", F.col("at").alias("earlier"), F.col("rest").alias("earlier_rest")), ["part", "earlier"]
+    ).where(F.levenshtein("rest", "earlier_rest", 1) >= 0)
+
+    # Only the first copy of a line can stay, if no earlier line is that close.
+    stays = first.join(verified.select("at").distinct(), "at", "left_anti").select("at.id", "at.place")
     return lines.select("id", "place").join(stays, ["id", "place"], "left_anti")
 
 
+def _without_places(text: Column, places: Column) -> Column:
+    """The text without the lines at some places."""
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, ...) without the repeated lines in ``text``.
 
     Lines of fewer than 20 characters stay.  A text that loses all its lines
     becomes empty; texts without a repeated line, and null texts, are unchanged.
     An ``n_chars`` column is brought up to date.  A null doc_id comes before all
-    others; rows that share a doc_id lose the same places.
+    others.  Of rows that share a doc_id, the text's hash decides which is
+    earlier; rows that share the text too lose the same lines.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    docs = docs.withColumn("_id", key)
-    gone = repeated_lines(docs.select(F.col("_id").alias("id"), "text"))
+    key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), F.xxhash64("text").alias("version"))
+    keyed = docs.withColumn("_id", key)
+    gone = repeated_lines(keyed.select(F.col("_id").alias("id"), "text"))
     gone = gone.groupBy(F.col("id").alias("_id")).agg(F.collect_set("place").alias("_gone"))
-    lines = F.split("text", "\n")
-    left = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    out = docs.join(gone, "_id", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left))
+    changed = F.col("_gone").isNotNull()
+    out = keyed.join(gone, "_id", "left")
+    out = out.withColumn("text", F.when(changed, _without_places(F.col("text"), F.col("_gone"))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return out.drop("_id", "_gone")
+        out = out.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+    return out.select(docs.columns)
 
 
 def lines_left(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -36,3 +36,10 @@ def string_digests(rows, size=100):
             hashlib.sha256(bytes(x for x, f in zip(b, flags[i]) if not f)).hexdigest())
         for i, b in docs
     }
+
+
+def one_edit(a, b):
+    """Whether the texts are equal or one added, deleted or replaced character apart."""
+    a, b = sorted((a, b), key=len)
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a == b or a[same:] == b[same + 1:] or (len(a) == len(b) and a[same + 1:] == b[same + 1:])

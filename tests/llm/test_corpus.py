@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from brute import passage_digests, string_digests
+from brute import one_edit, passage_digests, string_digests
 from pyspark.sql import functions as F
 
 from adfreq.llm import byte_dedup, decontaminate, fingerprints, language, line_dedup, mixing, near_dedup, passage_dedup
@@ -57,6 +57,24 @@ def test_lines_with_one_edit_go(spark):
     assert {r.doc_id: r.text for r in left} == {1: line, 2: "", 3: "tiny", 4: "q" + line + "q", 5: None}
 
 
+def test_lines_go_exactly_if_an_earlier_one_is_within_one_edit(spark):
+    rng, made = random.Random(3), []
+    bases = ["".join(rng.choice("ab é") for _ in range(n)) for n in (20, 21, 31, 32, 33, 64, 1500, 2047, 2048, 2100)]
+    for i in range(150):
+        line = rng.choice(bases)
+        for _ in range(rng.randrange(3)):
+            k = rng.choice([0, len(line) - 1, rng.randrange(len(line))])
+            line = line[:k] + rng.choice(["", "x", line[k] + "y"]) + line[k + 1:]
+        made.append((i // 3, line))
+    texts = {i: "\n".join(line for j, line in made if j == i) for i in range(50)}
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {
+        i: "\n".join(line for k, (j, line) in enumerate(made) if j == i and (
+            len(line) < 20 or not any(len(e) >= 20 and one_edit(e, line) for _, e in made[:k])
+        )) for i in range(50)
+    }
+
+
 def test_benchmark_items_with_edits_are_found(spark, docs):
     item = text(77, 30)
     edited = item[:50].upper() + item[52:100] + "," + item[100:]
