@@ -9,11 +9,12 @@ and the order of replies, and the quotes can go.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfreq.llm.storage import stored
 
+SPAN = 512  # message ids
 MARKS = r"^(\s*>)+"
 
 
@@ -33,6 +34,29 @@ def _identity(text: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
+def _latest_originals(own: DataFrame) -> DataFrame:
+    """(message_id, reply_to): the latest earlier message that said what is quoted.
+
+    The ids are cut into spans.  A quote looks into its own span, then at the
+    last original of the spans before, so a passage that a third of all
+    messages say is still shared out over many tasks.
+    """
+    asked = own.where("quoted IS NOT NULL").select("list_id", F.col("quoted").alias("words"), "message_id", F.lit(False).alias("said"))
+    told = own.where("said IS NOT NULL").select("list_id", F.col("said").alias("words"), "message_id", F.lit(True).alias("said"))
+    group, span = ("list_id", "words"), F.floor(F.col("message_id") / SPAN).alias("span")
+    both = asked.union(told).dropna().select("*", span)
+    original = F.when(F.col("said"), F.col("message_id"))
+
+    before = Window.partitionBy(*group).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = both.groupBy(*group, "span").agg(F.max(original).alias("last"), F.bool_or(~F.col("said")).alias("asked"))
+    spans = spans.withColumn("older", F.max("last").over(before)).where("asked AND older IS NOT NULL")
+    within = Window.partitionBy(*group, "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    near = both.withColumn("near", F.max(original).over(within)).where("NOT said")
+    found = near.join(spans.select(*group, "span", "older"), [*group, "span"], "left")
+    found = found.groupBy("message_id").agg(F.max(F.coalesce("near", "older")).alias("reply_to"))
+    return found.where("reply_to IS NOT NULL")
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """``messages`` (message_id, list_id, role, text) as conversations:
     message_id, ``conversation_id`` (the message that opened it), ``depth``
@@ -49,14 +73,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ).dropDuplicates(["message_id", "list_id", "content", "quoted"])
     own = stored(own.withColumn("said", _identity(F.col("content"))), "messages")
 
-    # Questions and originals in one stream per passage: each question takes
-    # the last original before it.
-    originals = own.where("said IS NOT NULL").groupBy("list_id", "said").agg(
-        F.sort_array(F.collect_set("message_id")).alias("ids")
-    ).withColumnRenamed("said", "quoted")
-    earlier = F.array_max(F.filter("ids", lambda i: i < F.col("message_id")))
-    links = own.where("quoted IS NOT NULL").join(originals, ["list_id", "quoted"]).select("message_id", earlier.alias("reply_to"))
-    links = stored(links.where("reply_to IS NOT NULL").dropDuplicates(["message_id"]), "replies")
+    links = stored(_latest_originals(own), "replies")
 
     # Each round doubles the number of replies that a step goes back.
     paths = links.select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth"))
