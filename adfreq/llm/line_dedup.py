@@ -7,7 +7,8 @@ stays.
 
 Writing out all variants of all lines would multiply the corpus.  One edit
 leaves the beginning or the end of a line as it was, so only lines that share
-their beginning or end with a different line are expanded, and only their rest.
+their beginning or end with a different line are expanded, and only their rest.  The
+rests are narrowed down in the same way before that.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from adfreq.llm.storage import stored
 from adfreq.sources.tables import read_table
 
 SHORTEST = 20  # characters; shorter lines repeat by chance and always stay
+NARROWINGS = 3  # each about halves what is left to expand
 CELL = 1024  # a longer rest is expanded cell by cell, each beside hashes of what surrounds it
 
 REPLACED, LONGER, SHORTER = 0, 1, 2
@@ -26,6 +28,7 @@ REPLACED, LONGER, SHORTER = 0, 1, 2
 
 def _part_length(length: Column) -> Column:
     """Just under half, in steps, so that neighbouring lengths mostly agree."""
+    length = F.greatest(length, F.lit(0))
     step = F.greatest(F.lit(1), F.floor(F.pow(F.lit(2), F.floor(F.log2(length.cast("double")))) / 16))
     return (F.floor(length / 2 / step) * step).cast("int")
 
@@ -45,6 +48,20 @@ def _parts(line: Column) -> Column:
     return F.flatten(F.transform(sizes, both))
 
 
+def _rest(line: Column) -> Column:
+    """What a line has beside the part that ``size`` and ``at_end`` tell."""
+    size, length = F.col("size"), F.length(line)
+    return F.when(F.col("at_end"), F.substring(line, F.lit(1), length - size)).otherwise(F.substring(line, size + 1, length))
+
+
+def _narrowed(close: DataFrame) -> DataFrame:
+    """Those of the rests that share a beginning or end again, without it."""
+    parts = close.select(F.col("part").alias("outer"), "at", "rest", F.inline(_parts(F.col("rest"))))
+    parts = parts.select(F.xxhash64("outer", "size", "part").alias("part"), "at", _rest(F.col("rest")).alias("rest"))
+    shared = parts.groupBy("part").agg(F.min("at").alias("low"), F.max("at").alias("high")).where("low < high")
+    return parts.join(shared.select("part"), "part", "left_semi")
+
+
 def _variants(close: DataFrame) -> DataFrame:
     """(variant, role, part, at) for every way in which the ``rest`` of a line
     can meet that of another with one edit.
@@ -92,10 +109,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = parts.groupBy("part").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high").select("part")
     close = parts.join(shared, "part", "left_semi").join(first.select("at"), "at", "left_semi")
     close = close.select("at.id", "at.place", "part", "size", "at_end")
-    rest = F.when(F.col("at_end"), F.substring("line", F.lit(1), F.length("line") - F.col("size"))).otherwise(
-        F.substring("line", F.col("size") + 1, F.length("line"))
-    )
-    close = stored(lines.join(close, ["id", "place"]).select("part", at, rest.alias("rest")), "close-lines")
+    close = stored(lines.join(close, ["id", "place"]).select("part", at, _rest(F.col("line")).alias("rest")), "close-lines")
+    for _ in range(NARROWINGS):
+        close = stored(_narrowed(close), "close-lines")
 
     # Lines that meet in a variant differ in one character, so there are few.
     met = Window.partitionBy("variant")

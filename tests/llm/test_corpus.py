@@ -57,7 +57,9 @@ def test_lines_with_one_edit_go(spark):
     assert {r.doc_id: r.text for r in left} == {1: line, 2: "", 3: "tiny", 4: "q" + line + "q", 5: None}
 
 
-def test_lines_go_exactly_if_an_earlier_one_is_within_one_edit(spark):
+@pytest.mark.parametrize("cell", [8, 1024])
+def test_lines_go_exactly_if_an_earlier_one_is_within_one_edit(spark, monkeypatch, cell):
+    monkeypatch.setattr(line_dedup, "CELL", cell)
     rng, made = random.Random(3), []
     bases = ["".join(rng.choice("ab é") for _ in range(n)) for n in (20, 21, 31, 32, 33, 64, 1500, 2047, 2048, 2100)]
     for i in range(150):
@@ -108,6 +110,16 @@ def test_replies_follow_quotes(spark):
     ]
 
 
+def test_replies_take_the_last_of_many_equal_originals(spark):
+    # Made-up chat messages: the same words again and again, over several spans of ids.
+    made = [(i, 1, "user", "> ok\nsure" if i % 700 == 5 else "ok") for i in range(3, 3000) if i < 900 or i > 2100 or i % 700 == 5]
+    found = link_replies(spark.createDataFrame(made, "message_id long, list_id long, role string, text string"))
+    said = [i for i, *_, text in made if text == "ok"]
+    assert {r.message_id: r.reply_to for r in found.where("reply_to IS NOT NULL").collect()} == {
+        i: max(j for j in said if j < i) for i, *_, text in made if text != "ok"
+    }
+
+
 def test_language_rejects_texts_without_letters(spark):
     made = [(i, text(i), "aa") for i in range(40)] + [(i, text(i)[::-1], "bb") for i in range(40, 80)] + [(99, "123", None), (100, None, "aa")]
     docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
