@@ -37,15 +37,14 @@ def _parts(line: Column) -> Column:
     """Beginnings and ends by which a line can meet one with a single edit:
     structs of ``part`` (hash), ``size`` and ``at_end``."""
     length = F.length(line)
-    sizes = F.array_distinct(F.array(_part_length(length), _part_length(length - 1)))
+    size, other = _part_length(length), _part_length(length - 1)
 
-    def both(size: Column) -> Column:
-        ends = (F.lit(False), F.substring(line, F.lit(1), size)), (F.lit(True), F.substring(line, length - size + 1, size))
-        return F.array(*[
-            F.struct(F.xxhash64(at_end, text).alias("part"), size.alias("size"), at_end.alias("at_end")) for at_end, text in ends
-        ])
+    def part(size: Column, at_end: bool) -> Column:
+        text = F.substring(line, length - size + 1, size) if at_end else F.substring(line, F.lit(1), size)
+        return F.struct(F.xxhash64(F.lit(at_end), text).alias("part"), size.alias("size"), F.lit(at_end).alias("at_end"))
 
-    return F.flatten(F.transform(sizes, both))
+    usual = [part(size, False), part(size, True)]
+    return F.when(size == other, F.array(*usual)).otherwise(F.array(*usual, part(other, False), part(other, True)))
 
 
 def _rest(line: Column) -> Column:
