@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for _ in range(MAX_ROUNDS):
         both = current.union(current.select("label", "node"))
         large = _to_smallest(both).where("near > node").select(F.col("near").alias("node"), F.col("smallest").alias("label"))
-        small = _to_smallest(large.distinct())
+        small = _to_smallest(large)
         small = small.select(F.col("near").alias("node"), F.col("smallest").alias("label")).union(small.select("node", "smallest"))
         current = small.where("node <> label").distinct().checkpoint()
         after = _checksum(current)
