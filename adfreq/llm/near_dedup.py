@@ -114,11 +114,16 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -
 
 
 def _hubs(members: DataFrame, turn: int) -> DataFrame:
-    """A few members of each list with at least two, others at every turn."""
+    """A few members of each list, others at every turn."""
     order = Window.partitionBy("key").orderBy(F.xxhash64("rep", F.lit(turn)), "rep")
     first = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= HUBS)
-    several = first.withColumn("size", F.count("*").over(Window.partitionBy("key"))).where("size > 1")
-    return several.select("key", F.col("rep").alias("hub"), F.col("label").alias("hub_label"))
+    return first.select("key", F.col("rep").alias("hub"), F.col("label").alias("hub_label"))
+
+
+def _in_several(lists: DataFrame, column: str) -> DataFrame:
+    """The lists' rows whose list has more than one value of the column."""
+    spread = lists.groupBy("key").agg(F.min(column).alias("low"), F.max(column).alias("high"), F.count("*").alias("length"))
+    return lists.join(spread.where("low < high").select("key", "length"), "key")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -147,25 +152,29 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = 0.
         .select("rep", "sketch", F.explode(F.sequence(F.lit(0), F.size("sketch") - TRIPLE)).alias("i"))
         .select(F.xxhash64(*values).alias("key"), "rep")
     )
-    links = stored(docs.select(F.col("doc_id").alias("x"), F.col("doc_id").alias("y")).limit(0), "links")
-    labels, turn = links.toDF("node", "label"), 0
-    members = keys.withColumn("label", F.col("rep"))
+    # Most lists have one member.  All later steps read only the others, and
+    # only the texts and sketches of their members.
+    keys = stored(_in_several(keys, "rep").drop("length"), "lists")
+    listed = stored(keys.select("rep").distinct(), "listed")
+    docs = stored(docs.join(listed.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi"), "listed-texts")
+    sketches = stored(classes.join(listed, "rep", "left_semi").select("rep", "n", "sketch"), "listed-sketches")
+
+    labels = listed.select(F.col("rep").alias("node"), F.col("rep").alias("label")).limit(0)
+    members, turn = keys.withColumn("label", F.col("rep")), 0
     while True:
         # Stored, so that the join starts from plain shuffles, whose hot lists
         # can be split.
         hubs = stored(_hubs(members, turn), "hubs")
         pairs = members.join(hubs, "key").where("label <> hub_label")
         pairs = pairs.select(F.least("rep", "hub").alias("x"), F.greatest("rep", "hub").alias("y"))
-        pairs = stored(_likely(pairs, classes, similarity), "pairs")
+        pairs = stored(_likely(pairs, sketches, similarity), "pairs")
         new = stored(_verified(pairs, docs, size, similarity), "links")
         if new.isEmpty():
             break
-        links, turn = links.union(new), turn + 1
-        labels = stored(connected_components(links), "labels")
+        labels = stored(connected_components(labels.union(new)), "labels")
         own = keys.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
         own = own.select("key", "rep", F.coalesce("label", "rep").alias("label"))
-        spread = own.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("a"), F.max("label").alias("b"))
-        members = stored(own.join(spread.where((F.col("n") > HUBS + 1) & (F.col("a") < F.col("b"))), "key", "left_semi"), "open")
+        members, turn = stored(_in_several(own, "label").where(F.col("length") > HUBS + 1).drop("length"), "open"), turn + 1
 
     groups = classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
         "n", "a", "b", F.coalesce("label", "rep").alias("group")
