@@ -85,13 +85,13 @@ def _set_of(text: Column, size: int) -> Column:
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (x, y) whose sizes and sketches allow the similarity."""
+    """The pairs (x, y) whose sizes and sketches allow the similarity."""
     left = classes.select(F.col("rep").alias("x"), F.col("n").alias("nx"), F.col("sketch").alias("sx"))
     right = classes.select(F.col("rep").alias("y"), F.col("n").alias("ny"), F.col("sketch").alias("sy"))
     union = F.slice(F.array_sort(F.array_union("sx", "sy")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("sx", "sy"), union))
     return (
-        pairs.distinct().join(left, "x").join(right, "y")
+        pairs.join(left, "x").join(right, "y")
         .where(F.least("nx", "ny") >= F.greatest("nx", "ny") * F.lit(similarity - 1e-9))
         .where(shared >= F.size(union) * F.lit(similarity - MARGIN))
         .select("x", "y")
@@ -126,6 +126,24 @@ def _in_several(lists: DataFrame, column: str) -> DataFrame:
     return lists.join(spread.where("low < high").select("key", "length"), "key")
 
 
+def _first_partners(pairs: DataFrame, turn: int) -> DataFrame:
+    """One of each document's pairs: that with the partner most others take too."""
+    ends = pairs.union(pairs.select("y", "x"))
+    chosen = ends.groupBy("x").agg(F.min_by("y", F.xxhash64("y", F.lit(turn))).alias("y"))
+    return chosen.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+
+
+def _unconnected(pairs: DataFrame, tried: DataFrame, links: DataFrame, turn: int) -> DataFrame:
+    """The pairs not tried yet, without those whose ends are linked with one
+    and the same document."""
+    ends = links.union(links.select("y", "x")).groupBy("x").agg(F.min_by("y", F.xxhash64("y", F.lit(turn))).alias("centre"))
+    rest = pairs.join(tried, ["x", "y"], "left_anti")
+    rest = rest.join(ends.withColumnRenamed("centre", "cx"), "x", "left")
+    rest = rest.join(ends.select(F.col("x").alias("y"), F.col("centre").alias("cy")), "y", "left")
+    joined = F.col("cx").eqNullSafe(F.col("cy")) & F.col("cx").isNotNull()
+    return rest.where(~joined).select("x", "y")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, ``n_shingles``,
     ``component_id`` (the smallest doc_id it is linked with, directly or through
@@ -167,8 +185,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = 0.
         hubs = stored(_hubs(members, turn), "hubs")
         pairs = members.join(hubs, "key").where("label <> hub_label")
         pairs = pairs.select(F.least("rep", "hub").alias("x"), F.greatest("rep", "hub").alias("y"))
-        pairs = stored(_likely(pairs, sketches, similarity), "pairs")
-        new = stored(_verified(pairs, docs, size, similarity), "links")
+        pairs = stored(pairs.distinct(), "pairs")
+
+        def confirmed(some: DataFrame) -> DataFrame:
+            likely = stored(_likely(some, sketches, similarity), "likely-pairs")
+            return stored(_verified(likely, docs, size, similarity), "links")
+
+        # In a large group one link for each member mostly connects them all,
+        # so the other pairs need not be compared.
+        tried = stored(_first_partners(pairs, turn), "first-pairs")
+        new = confirmed(tried)
+        new = new.union(confirmed(_unconnected(pairs, tried, new, turn)))
         if new.isEmpty():
             break
         labels = stored(connected_components(labels.union(new)), "labels")
