@@ -6,13 +6,16 @@ pairs, the sketch of a pair's union estimates their similarity, and pairs that
 come near the limit are verified on the full sets.
 
 * Documents with equal sets are one class, and only classes are compared.
-* A list's key is three neighbouring values of a sketch.  Similar documents
-  share many such triples, while documents with one passage in common rarely
-  share any.
+* A list's key is one value.  Similar sketches share at least a certain number
+  of values, so a document can leave out that many less one of its own and still
+  meet every similar one.  It leaves out the most frequent, so a passage that
+  many documents have in common makes no long list.
 * In a list, every member is paired with a few hubs, not with all others, which
-  is all pairs of a short list and connects a long one in linear time.  Lists
-  that stay in several components get other hubs, round by round, until a round
-  finds no new link.
+  connects most long lists in linear time.  Lists that stay in several
+  components get more hubs, round by round, until they are one component or
+  every member has been a hub.  Documents with the most shared values come
+  first: an original shares more than its edited copies, which may resemble only
+  the original and not each other.
 """
 
 from __future__ import annotations
@@ -28,8 +31,8 @@ from adfreq.operators.components import connected_components
 from adfreq.sources.tables import read_table
 
 SKETCH = 40
-TRIPLE = 3
-HUBS = 4
+HUBS = 4  # of each list in the first round
+MORE = 8  # times as many in each later one
 # A pair whose estimate is this far under the limit is not verified; with 40
 # values that wrongly excludes about one similar pair in a million.
 MARGIN = 0.3
@@ -113,11 +116,24 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -
     ).select("x", "y")
 
 
-def _hubs(members: DataFrame, turn: int) -> DataFrame:
-    """A few members of each list, others at every turn."""
-    order = Window.partitionBy("key").orderBy(F.xxhash64("rep", F.lit(turn)), "rep")
-    first = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= HUBS)
-    return first.select("key", F.col("rep").alias("hub"), F.col("label").alias("hub_label"))
+def _lists_of(classes: DataFrame, similarity: float) -> DataFrame:
+    """(key, rep, shared): the lists each document is in, and how many of its
+    values others have too."""
+    values = classes.select("rep", F.size("sketch").alias("size"), F.explode("sketch").alias("key"))
+    frequent = values.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
+    own = values.join(frequent, "key").groupBy("rep", "size").agg(F.array_sort(F.collect_list(F.struct("times", "key"))).alias("own"))
+    # What _likely asks of a pair at least, whatever the other document.
+    needed = F.greatest(F.lit(1), F.ceil(F.col("size") * F.lit(similarity - MARGIN) - 1e-9).cast("int"))
+    shared = F.size("own")
+    own = own.where(shared >= needed).select("rep", shared.alias("shared"), F.explode(F.slice("own", F.lit(1), shared - needed + 1)).alias("own"))
+    return own.select("own.key", "rep", "shared")
+
+
+def _hubs(members: DataFrame, done: int, upto: int) -> DataFrame:
+    """The members of each list from one place to another in its order."""
+    order = Window.partitionBy("key").orderBy(F.desc("shared"), "rep")
+    first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= upto).where(F.col("place") > done)
+    return first.select("key", F.col("rep").alias("hub"), F.col("shared").alias("hub_shared"), F.col("label").alias("hub_label"))
 
 
 def _in_several(lists: DataFrame, column: str) -> DataFrame:
@@ -164,12 +180,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = 0.
 
     # Sets that small are similar only if they are equal.
     least = int(similarity / (1 - similarity) + 1e-9) if similarity < 1 else 2**31 - 1
-    values = [F.get("sketch", F.col("i") + k) for k in range(TRIPLE)]
-    keys = (
-        classes.where(F.col("n") >= max(least, TRIPLE))
-        .select("rep", "sketch", F.explode(F.sequence(F.lit(0), F.size("sketch") - TRIPLE)).alias("i"))
-        .select(F.xxhash64(*values).alias("key"), "rep")
-    )
+    keys = _lists_of(classes.where(F.col("n") >= least), similarity)
     # Most lists have one member.  All later steps read only the others, and
     # only the texts and sketches of their members.
     keys = stored(_in_several(keys, "rep").drop("length"), "lists")
@@ -178,12 +189,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = 0.
     sketches = stored(classes.join(listed, "rep", "left_semi").select("rep", "n", "sketch"), "listed-sketches")
 
     labels = listed.select(F.col("rep").alias("node"), F.col("rep").alias("label")).limit(0)
-    members, turn = keys.withColumn("label", F.col("rep")), 0
-    while True:
+    members, turn, done, upto = keys.withColumn("label", F.col("rep")), 0, 0, HUBS
+    while not members.isEmpty():
         # Stored, so that the join starts from plain shuffles, whose hot lists
         # can be split.
-        hubs = stored(_hubs(members, turn), "hubs")
-        pairs = members.join(hubs, "key").where("label <> hub_label")
+        hubs = stored(_hubs(members, done, upto), "hubs")
+        # Hubs have met those before them in the order already.
+        pairs = members.join(hubs, "key").where("label <> hub_label AND (shared < hub_shared OR shared = hub_shared AND rep > hub)")
         pairs = pairs.select(F.least("rep", "hub").alias("x"), F.greatest("rep", "hub").alias("y"))
         pairs = stored(pairs.distinct(), "pairs")
 
@@ -196,12 +208,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = 0.
         tried = stored(_first_partners(pairs, turn), "first-pairs")
         new = confirmed(tried)
         new = new.union(confirmed(_unconnected(pairs, tried, new, turn)))
-        if new.isEmpty():
-            break
         labels = stored(connected_components(labels.union(new)), "labels")
         own = keys.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
-        own = own.select("key", "rep", F.coalesce("label", "rep").alias("label"))
-        members, turn = stored(_in_several(own, "label").where(F.col("length") > HUBS + 1).drop("length"), "open"), turn + 1
+        own = own.select("key", "rep", "shared", F.coalesce("label", "rep").alias("label"))
+        # The last member of a list has met all others when they have been hubs.
+        members = stored(_in_several(own, "label").where(F.col("length") > upto + 1).drop("length"), "open")
+        turn, done, upto = turn + 1, upto, upto * MORE
 
     groups = classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
         "n", "a", "b", F.coalesce("label", "rep").alias("group")

@@ -50,6 +50,19 @@ def test_near_duplicates(docs):
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9, 10: 10, 11: 11, 12: 11}
 
 
+def test_copies_that_resemble_only_the_original_are_one_group(spark):
+    random.seed(5)
+    original = [f"w{i}" for i in range(120)]
+    made = [(1000, " ".join(original))]
+    for i in range(30):  # made up for the test: three words changed in each
+        copy = list(original)
+        for place in random.sample(range(5, 115, 5), 3):
+            copy[place] = f"changed{i}"
+        made.append((i, " ".join(copy)))
+    groups = near_dedup.near_duplicate_groups(spark.createDataFrame(made, "doc_id long, text string"), 3, 0.85)
+    assert {r.component_id for r in groups.collect()} == {0}
+
+
 def test_lines_with_one_edit_go(spark):
     line = "a sentence that is long enough to count"
     made = [(1, line), (2, line[:9] + "X" + line[10:]), (3, "tiny\n" + line[:-3] + line[-2:]), (4, "q" + line + "q"), (5, None)]
