@@ -63,6 +63,15 @@ def test_copies_that_resemble_only_the_original_are_one_group(spark):
     assert {r.component_id for r in groups.collect()} == {0}
 
 
+def test_short_texts_with_a_word_added_are_linked(spark):
+    made = []
+    for i in range(40):
+        words = [f"w{i}x{k}" for k in range(9)]
+        made += [(2 * i, " ".join(words[:8])), (2 * i + 1, " ".join(words))]
+    groups = near_dedup.near_duplicate_groups(spark.createDataFrame(made, "doc_id long, text string"), 5, 0.8)
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in groups.collect())
+
+
 def test_lines_with_one_edit_go(spark):
     line = "a sentence that is long enough to count"
     made = [(1, line), (2, line[:9] + "X" + line[10:]), (3, "tiny\n" + line[:-3] + line[-2:]), (4, "q" + line + "q"), (5, None)]
