@@ -1,7 +1,7 @@
 """Removal of lines that repeat earlier ones, exactly or with one edit.
 
-A line goes if an earlier line equals it or becomes equal by replacing, adding
-or deleting one character.  Variants with one character deleted are hashed as
+A line goes if an earlier line equals it or, from 20 characters on, becomes equal
+by replacing, adding or deleting one character.  Variants with one character deleted are hashed as
 keys, lines that meet in a key are compared by edit distance, and the earliest
 stays.
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from adfreq.llm.storage import stored
 from adfreq.sources.tables import read_table
 
-SHORTEST = 20  # characters; shorter lines repeat by chance and always stay
+SHORTEST = 20  # characters; shorter lines are one edit apart by chance and go only if equal
 NARROWINGS = 3  # each about halves what is left to expand
 CELL = 1024  # a longer rest is expanded cell by cell, each beside hashes of what surrounds it
 
@@ -98,17 +98,18 @@ def _variants(close: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(id, place) of each line that repeats an earlier one; ``docs`` has id
     and text.  Earlier means a smaller id, or higher up in the same text."""
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.length("line") >= SHORTEST)
+    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where("line <> ''")
     at, name = F.struct("id", "place").alias("at"), F.xxhash64("line").alias("a")
     first = lines.select(name, F.xxhash64(F.lit(1), "line").alias("b"), at).groupBy("a", "b").agg(F.min("at").alias("at"))
     first = stored(first, "first-lines")
 
     # Which different lines share a beginning or end?  Texts stay behind.
-    parts = lines.select(name, at, F.inline(_parts(F.col("line"))))
+    long = lines.where(F.length("line") >= SHORTEST)
+    parts = long.select(name, at, F.inline(_parts(F.col("line"))))
     shared = parts.groupBy("part").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high").select("part")
     close = parts.join(shared, "part", "left_semi").join(first.select("at"), "at", "left_semi")
     close = close.select("at.id", "at.place", "part", "size", "at_end")
-    close = stored(lines.join(close, ["id", "place"]).select("part", at, _rest(F.col("line")).alias("rest")), "close-lines")
+    close = stored(long.join(close, ["id", "place"]).select("part", at, _rest(F.col("line")).alias("rest")), "close-lines")
     for _ in range(NARROWINGS):
         close = stored(_narrowed(close), "close-lines")
 
@@ -139,7 +140,8 @@ def _without_places(text: Column, places: Column) -> Column:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, ...) without the repeated lines in ``text``.
 
-    Lines of fewer than 20 characters stay.  A text that loses all its lines
+    Lines of fewer than 20 characters go only if they equal an earlier one, and
+    empty lines stay.  A text that loses all its lines
     becomes empty; texts without a repeated line, and null texts, are unchanged.
     An ``n_chars`` column is brought up to date.  A null doc_id comes before all
     others.  Of rows that share a doc_id, the text's hash decides which is

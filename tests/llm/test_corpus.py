@@ -79,6 +79,12 @@ def test_lines_with_one_edit_go(spark):
     assert {r.doc_id: r.text for r in left} == {1: line, 2: "", 3: "tiny", 4: "q" + line + "q", 5: None}
 
 
+def test_short_lines_go_only_if_equal(spark):
+    made = [(1, "Menu\n\nHome"), (2, "Menu\n\nHomes\nHome\nmenu"), (3, "Menu")]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in left} == {1: "Menu\n\nHome", 2: "\nHomes\nmenu", 3: ""}
+
+
 @pytest.mark.parametrize("cell", [8, 1024])
 def test_lines_go_exactly_if_an_earlier_one_is_within_one_edit(spark, monkeypatch, cell):
     monkeypatch.setattr(line_dedup, "CELL", cell)
@@ -94,7 +100,7 @@ def test_lines_go_exactly_if_an_earlier_one_is_within_one_edit(spark, monkeypatc
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in found} == {
         i: "\n".join(line for k, (j, line) in enumerate(made) if j == i and (
-            len(line) < 20 or not any(len(e) >= 20 and one_edit(e, line) for _, e in made[:k])
+            not any(e == line or min(len(e), len(line)) >= 20 and one_edit(e, line) for _, e in made[:k])
         )) for i in range(50)
     }
 
