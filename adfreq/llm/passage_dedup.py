@@ -1,9 +1,9 @@
 """Removal of repeated passages of words.
 
 A window is 20 consecutive words.  Consecutive windows that share a minimiser,
-the six-word gram with the smallest hash, travel together as one packed run to
-the bucket of that minimiser, where runs are counted, and where several
-different runs meet, their windows.  A word goes when any window over it also
+the six-word gram with the smallest hash, are one run.  Hashes of runs are
+counted by minimiser, and only where several different runs share one, hashes of
+their parts and single windows.  A word goes when any window over it also
 starts earlier in the corpus.
 """
 
