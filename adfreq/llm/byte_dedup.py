@@ -1,11 +1,10 @@
 """Removal of byte strings that occur earlier in the corpus.
 
-Prefix-free parsing: a rolling hash over 24 bytes picks triggers, and triggers
-cut each text into phrases.  A highly repetitive corpus has few different
-phrases, so the dictionary of phrases, with the first place of each, and the
-parse, the order in which documents use them, stand for the whole text.  Only
-where a trigger starts several phrases of the dictionary are their suffixes
-told apart, each cut to the length that counts, 100 bytes.
+A window is 100 consecutive bytes.  Consecutive windows that share a minimiser,
+the 24-byte gram with the smallest hash, are one run.  Hashes of runs are counted
+by minimiser, and only where several different runs share one, hashes of their
+parts and single windows.  A byte goes when any window over it also starts
+earlier in the corpus.
 """
 
 from __future__ import annotations
