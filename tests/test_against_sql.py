@@ -3,7 +3,8 @@ it computes, at the 0.01 scale."""
 
 import pytest
 
-from adfreq.plans import audits, identity, publishing, reports, state, summaries
+from adfreq.jobs import erasure
+from adfreq.plans import audits, capping, identity, publishing, reports, state, summaries
 from tests.helpers import bag, duck_over
 
 PAIRS = {
@@ -45,6 +46,9 @@ PAIRS = {
     "tactic": (summaries.tactic_frequency_report, summaries.TACTIC_FREQUENCY_REPORT_SQL),
     "hour_profile": (summaries.overexposure_hour_profile, summaries.OVEREXPOSURE_HOUR_PROFILE_SQL),
     "weekly": (summaries.weekly_frequency_trend, summaries.WEEKLY_FREQUENCY_TREND_SQL),
+    "erasure": (erasure.opt_out_erasure, erasure.OPT_OUT_ERASURE_SQL),
+    "block_list": (capping.frequency_cap_block_list, capping.FREQUENCY_CAP_BLOCK_LIST_SQL),
+    "sixth_view": (capping.time_to_sixth_view, capping.TIME_TO_SIXTH_VIEW_SQL),
     "overwrite_twice": (publishing.overwrite_report_twice, publishing.OVERWRITE_TWICE_SQL),
     "append_twice": (publishing.append_report_twice, publishing.APPEND_TWICE_SQL),
     "clusters": (identity.user_identity_clusters, identity.USER_IDENTITY_CLUSTERS_SQL),
