@@ -10,19 +10,20 @@ come near the limit are verified on the full sets.
   of values, so a document can leave out that many less one of its own and still
   meet every similar one.  It leaves out the most frequent, so a passage that
   many documents have in common makes no long list.
-* In a list, every member is paired with a few hubs, not with all others, which
-  connects most long lists in linear time.  Lists that stay in several
-  components get more hubs, round by round, until they are one component or
-  every member has been a hub.  Documents with the most shared values come
-  first: an original shares more than its edited copies, which may resemble only
-  the original and not each other.
+* In a list, every member is compared with one hub: the document with the most
+  shared values, since an original shares more than its edited copies.  That
+  connects most lists in linear time.
+* Lists that stay in several components may hold edited copies that resemble
+  each other but not the hub.  Those outside the hub's component are compared with
+  all members.  No pair is written out for that: blocks of whole sets meet in a
+  task as bitsets, and only links leave it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfreq.llm.storage import stored
@@ -31,11 +32,12 @@ from adfreq.operators.components import connected_components
 from adfreq.sources.tables import read_table
 
 SKETCH = 40
-HUBS = 4  # of each list in the first round
-MORE = 8  # times as many in each later one
 # A pair whose estimate is this far under the limit is not verified; with 40
-# values that wrongly excludes about one similar pair in a million.
+# values that wrongly excludes about one similar pair in a million at a limit of
+# 0.85, and five at 0.8.
 MARGIN = 0.3
+BLOCK = 1 << 21  # shingles in a block of whole sets, or a little more
+COMMON = 1 << 14  # shingles of a cell that have a bit; the others are rare
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -129,35 +131,96 @@ def _lists_of(classes: DataFrame, similarity: float) -> DataFrame:
     return own.select("own.key", "rep", "shared")
 
 
-def _hubs(members: DataFrame, done: int, upto: int) -> DataFrame:
-    """The members of each list from one place to another in its order."""
-    order = Window.partitionBy("key").orderBy(F.desc("shared"), "rep")
-    first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= upto).where(F.col("place") > done)
-    return first.select("key", F.col("rep").alias("hub"), F.col("shared").alias("hub_shared"), F.col("label").alias("hub_label"))
-
-
 def _in_several(lists: DataFrame, column: str) -> DataFrame:
     """The lists' rows whose list has more than one value of the column."""
-    spread = lists.groupBy("key").agg(F.min(column).alias("low"), F.max(column).alias("high"), F.count("*").alias("length"))
-    return lists.join(spread.where("low < high").select("key", "length"), "key")
-
+    spread = lists.groupBy("key").agg(F.min(column).alias("low"), F.max(column).alias("high"))
+    return lists.join(spread.where("low < high").select("key"), "key")
+
+
+def _with_hubs(lists: DataFrame) -> DataFrame:
+    """The lists' rows with the member of each that has most values in common."""
+    first = lists.groupBy("key").agg(F.min(F.struct((-F.col("shared")).alias("less"), "rep")).alias("first"))
+    return lists.join(first.select("key", F.col("first.rep").alias("hub")), "key")
+
+
+def _cell_links(sets: list[np.ndarray], label: np.ndarray, asks: np.ndarray, there: np.ndarray, similarity: float) -> list[tuple]:
+    """Places (x, y) of similar sets with different labels, x among those that ask
+    and y among those that are there; one link is enough for x and a label."""
+    sizes = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, kind, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # The most frequent shingles get a bit each.  Of the others, two sets share at
+    # most as many as each has, which decides most pairs.
+    order = np.argsort(-times, kind="stable")[:COMMON]
+    place = np.full(len(times), -1)
+    place[order[times[order] > 1]] = np.arange((times[order] > 1).sum())
+    place, repeated = place[kind], times[kind] > 1
+    bits = np.zeros((len(sets), -(-(place.max() + 1) // 64)), np.uint64)
+    common = place >= 0
+    np.bitwise_or.at(bits, (row[common], place[common] // 64), np.uint64(1) << (place[common] % 64).astype(np.uint64))
+    rare = np.bincount(row[repeated & ~common], minlength=len(sets))
+    limit, links = round(100 * similarity), []
+    there = np.flatnonzero(there)
+    for x in np.flatnonzero(asks):
+        others = there[label[there] != label[x]]
+        total = sizes[x] + sizes[others]
+        most = np.bitwise_count(bits[x] & bits[others]).sum(axis=1, dtype=np.int64) + np.minimum(rare[x], rare[others])
+        linked = set()
+        for y in others[100 * most >= limit * (total - most)]:
+            if label[y] not in linked:
+                shared = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                if 100 * shared >= limit * (sizes[x] + sizes[y] - shared):
+                    linked.add(label[y])
+                    links.append((x, y))
+    return links
+
+
+def _links_in_groups(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (x, y) between components within groups.  ``members`` has hub, rep,
+    n, label and hub_label; ``sets`` has doc_id and own.
+
+    Members outside the hub's component ask, all members answer.  Both are dealt
+    into blocks of bounded size, and each two blocks meet in a cell, so a group may
+    be of any size.
+    """
+    outside = F.col("label") != F.col("hub_label")
+    groups = members.groupBy("hub").agg(
+        F.ceil(F.sum(F.when(outside, F.col("n"))) / BLOCK).alias("askers"), F.ceil(F.sum("n") / BLOCK).alias("all")
+    )
 
-def _first_partners(pairs: DataFrame, turn: int) -> DataFrame:
-    """One of each document's pairs: that with the partner most others take too."""
-    ends = pairs.union(pairs.select("y", "x"))
-    chosen = ends.groupBy("x").agg(F.min_by("y", F.xxhash64("y", F.lit(turn))).alias("y"))
-    return chosen.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    def own(count: str, seed: int) -> Column:
+        return F.pmod(F.xxhash64("rep", F.lit(seed)), F.col(count))
 
+    def numbers(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
-def _unconnected(pairs: DataFrame, tried: DataFrame, links: DataFrame, turn: int) -> DataFrame:
-    """The pairs not tried yet, without those whose ends are linked with one
-    and the same document."""
-    ends = links.union(links.select("y", "x")).groupBy("x").agg(F.min_by("y", F.xxhash64("y", F.lit(turn))).alias("centre"))
-    rest = pairs.join(tried, ["x", "y"], "left_anti")
-    rest = rest.join(ends.withColumnRenamed("centre", "cx"), "x", "left")
-    rest = rest.join(ends.select(F.col("x").alias("y"), F.col("centre").alias("cy")), "y", "left")
-    joined = F.col("cx").eqNullSafe(F.col("cy")) & F.col("cx").isNotNull()
-    return rest.where(~joined).select("x", "y")
+    dealt = members.join(groups.where("askers > 0"), "hub").withColumns({"i": own("askers", 1), "j": own("all", 2)})
+    answers = F.transform(numbers("askers"), lambda i: F.struct(i.alias("x"), F.col("j").alias("y")))
+    asks = F.transform(numbers("all"), lambda j: F.struct(F.col("i").alias("x"), j.alias("y")))
+    cells = F.explode(F.when(outside, F.array_union(answers, asks)).otherwise(answers)).alias("at")
+    rows = dealt.select("*", cells).select(
+        "rep", "n", F.xxhash64("label").alias("label"), F.xxhash64("hub", "at.x", "at.y").alias("cell"),
+        (outside & (F.col("at.x") == F.col("i"))).alias("asks"), (F.col("at.y") == F.col("j")).alias("there"),
+    )
+    rows = stored(rows, "cells")
+    tasks = 1 + (rows.agg(F.sum("n")).first()[0] or 0) // BLOCK
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("cell").combine_chunks()
+        cell, label = rows["cell"].to_numpy(), rows["label"].to_numpy()
+        asks, there = (rows[c].to_numpy() for c in ("asks", "there"))
+        opens = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1))
+        found = [np.empty((0, 2), np.int64)]
+        for first, last in zip(opens, np.append(opens[1:], len(cell))):
+            sets = [s.values.to_numpy() for s in rows["own"][int(first):int(last)]]
+            links = _cell_links(sets, label[first:last], asks[first:last], there[first:last], similarity)
+            found.append(np.array(links, np.int64).reshape(-1, 2) + first)
+        x, y = np.concatenate(found).T
+        return pa.table({"x": rows["rep"].take(pa.array(x)), "y": rows["rep"].take(pa.array(y))})
+
+    kind = rows.schema["rep"].dataType.simpleString()
+    whole = rows.join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+    return whole.groupBy(F.pmod("cell", F.lit(tasks)).alias("task")).applyInArrow(compare, f"x {kind}, y {kind}")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -183,37 +246,26 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = 0.
     keys = _lists_of(classes.where(F.col("n") >= least), similarity)
     # Most lists have one member.  All later steps read only the others, and
     # only the texts and sketches of their members.
-    keys = stored(_in_several(keys, "rep").drop("length"), "lists")
+    keys = stored(_in_several(keys, "rep"), "lists")
+    keys = stored(_with_hubs(keys), "hubs")
     listed = stored(keys.select("rep").distinct(), "listed")
     docs = stored(docs.join(listed.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi"), "listed-texts")
-    sketches = stored(classes.join(listed, "rep", "left_semi").select("rep", "n", "sketch"), "listed-sketches")
-
-    labels = listed.select(F.col("rep").alias("node"), F.col("rep").alias("label")).limit(0)
-    members, turn, done, upto = keys.withColumn("label", F.col("rep")), 0, 0, HUBS
-    while not members.isEmpty():
-        # Stored, so that the join starts from plain shuffles, whose hot lists
-        # can be split.
-        hubs = stored(_hubs(members, done, upto), "hubs")
-        # Hubs have met those before them in the order already.
-        pairs = members.join(hubs, "key").where("label <> hub_label AND (shared < hub_shared OR shared = hub_shared AND rep > hub)")
-        pairs = pairs.select(F.least("rep", "hub").alias("x"), F.greatest("rep", "hub").alias("y"))
-        pairs = stored(pairs.distinct(), "pairs")
-
-        def confirmed(some: DataFrame) -> DataFrame:
-            likely = stored(_likely(some, sketches, similarity), "likely-pairs")
-            return stored(_verified(likely, docs, size, similarity), "links")
-
-        # In a large group one link for each member mostly connects them all,
-        # so the other pairs need not be compared.
-        tried = stored(_first_partners(pairs, turn), "first-pairs")
-        new = confirmed(tried)
-        new = new.union(confirmed(_unconnected(pairs, tried, new, turn)))
-        labels = stored(connected_components(labels.union(new)), "labels")
-        own = keys.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
-        own = own.select("key", "rep", "shared", F.coalesce("label", "rep").alias("label"))
-        # The last member of a list has met all others when they have been hubs.
-        members = stored(_in_several(own, "label").where(F.col("length") > upto + 1).drop("length"), "open")
-        turn, done, upto = turn + 1, upto, upto * MORE
+    sketches = classes.join(listed, "rep", "left_semi").select("rep", "n", "sketch")
+
+    met = keys.where("rep <> hub").select(F.least("rep", "hub").alias("x"), F.greatest("rep", "hub").alias("y")).distinct()
+    links = stored(_verified(stored(_likely(met, sketches, similarity), "likely-pairs"), docs, size, similarity), "links")
+    labels = stored(connected_components(links), "labels")
+
+    def labelled(rows: DataFrame, of: str, name: str) -> DataFrame:
+        return rows.join(labels.toDF(of, name), of, "left").withColumn(name, F.coalesce(name, of))
+
+    open_lists = _in_several(labelled(keys, "rep", "label"), "label")
+    members = labelled(open_lists.select("hub", "rep", "label").distinct(), "hub", "hub_label")
+    members = stored(members.join(sketches.select("rep", "n"), "rep"), "open-groups")
+    ends = members.select(F.col("rep").alias("doc_id")).distinct()
+    sets = docs.join(ends, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", _set_of(F.col("text"), size).alias("own"))
+    more = stored(_links_in_groups(members, sets, similarity), "more-links")
+    labels = stored(connected_components(labels.union(more)), "labels")
 
     groups = classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
         "n", "a", "b", F.coalesce("label", "rep").alias("group")
