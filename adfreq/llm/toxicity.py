@@ -5,6 +5,9 @@ Each sentence gets a probability from a linear model over its words and their
 beginnings; noisy-or combines them: the document is clean only if every
 sentence is.  Training sees document labels only, yet the sentence
 probabilities it leads to point at the sentences that gave offence.
+
+In a long clean text, many small doubts would add up to a certainty.  So in a
+score only sentences above a floor are combined, and equal ones count once.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ BUCKET_BITS = 18
 # A word counts as itself and as its first bytes, so that a stem met with one
 # ending is known with others.
 STEMS = (4, 5, 6)
+FLOOR = 0.2
 SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?\n"))
 # Everything in ASCII but letters and digits separates words.
 NOT_WORD = np.array([not chr(b).isalnum() for b in range(128)] + [False] * 128)
@@ -57,10 +61,14 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def train(
-    texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, epochs: int = 12, rate: float = 0.3,
-    decay: float = 1e-4, seed: int = 5,
+    texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, epochs: int = 6, rate: float = 0.3,
+    decay: float = 1e-2, least: int = 6, seed: int = 5,
 ) -> ToxicityModel:
-    """Stochastic gradient steps with per-weight rates, one document each."""
+    """Stochastic gradient steps with per-weight rates, one document each.
+
+    Features of fewer than ``least`` documents get no weight, since they would
+    only learn those documents by heart.
+    """
     docs = []
     lower = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
     for _, data, bounds in blocks(lower):
@@ -68,6 +76,10 @@ def train(
         ends = np.append(first, features.shape[1])
         for a, b in zip(first_sentence[:-1], first_sentence[1:]):
             docs.append((features[:, ends[a]:ends[b]].astype(np.int32), first[a:b] - ends[a]))
+    known = np.zeros(1 << BUCKET_BITS, np.int64)
+    for features, _ in docs:
+        known[np.unique(features)] += 1
+    known = known >= least
     w = np.zeros(1 << BUCKET_BITS)
     seen = np.full(len(w), 1e-6)
     bias, bias_seen = -4.0, 1.0
@@ -84,6 +96,7 @@ def train(
             own = np.repeat(push, np.diff(np.append(first, features.shape[1])))
             at, back = np.unique(features, return_inverse=True)
             slope = np.bincount(back.ravel(), np.tile(own, len(features)), len(at)) + decay * w[at]
+            slope *= known[at]
             seen[at] += slope * slope
             w[at] -= rate * slope / np.sqrt(seen[at])
             bias_seen += push.sum() ** 2
@@ -92,16 +105,15 @@ def train(
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel:
-    """Trains on about ``per_class`` labelled documents of each class, weighted
-    back to the classes' true shares.  With one class only, every text gets a
-    score near that class."""
+    """Trains on about ``per_class`` labelled documents of each class.  Both
+    classes weigh alike, or the few toxic documents would hardly count.  With one
+    class only, every text gets a score near that class."""
     sample = sample_per_label(docs, labels.where(F.col("toxic").isin(0, 1)), "toxic", per_class)
     toxic = np.array(sample["label"].to_pylist(), bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 5.0 if toxic.any() else -5.0)
-    drawn = np.where(toxic, toxic.sum(), (~toxic).sum())
-    weight = np.array(sample["label_rows"].to_pylist()) / drawn
-    return train(sample["text"].combine_chunks(), toxic, weight / weight.mean())
+    weight = len(toxic) / 2 / np.where(toxic, toxic.sum(), (~toxic).sum())
+    return train(sample["text"].combine_chunks(), toxic, weight)
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, ...]:
@@ -119,11 +131,17 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, ...]
         full = np.flatnonzero(np.diff(first_sentence))
         at = first_sentence[full]
         index = full + rows.start
-        score[index] = -np.expm1(np.add.reduceat(np.log1p(-p), at))
         count[index] = np.diff(first_sentence)[full]
         worst[index] = np.maximum.reduceat(p, at)
-        # The first sentence that reaches its text's maximum.
         owner = np.repeat(np.arange(len(full)), np.diff(np.append(at, len(p))))
+        strong = np.flatnonzero(p > FLOOR)
+        strong = strong[np.lexsort((p[strong], owner[strong]))]
+        new = np.ones(len(strong), bool)
+        new[1:] = (p[strong[1:]] != p[strong[:-1]]) | (owner[strong[1:]] != owner[strong[:-1]])
+        strong = strong[new]
+        combined = -np.expm1(np.bincount(owner[strong], np.log1p(-p[strong]), len(full)))
+        score[index] = np.maximum(combined, worst[index])
+        # The first sentence that reaches its text's maximum.
         top = np.flatnonzero(p == worst[index][owner])
         _, pick = np.unique(owner[top], return_index=True)
         top = top[pick]
