@@ -24,8 +24,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat earlier ones."""
-    return drop_repeated_lines(docs)
+    """Documents without lines that repeat earlier ones.  Copies have no other
+    lines; documents left without a word go."""
+    return drop_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
