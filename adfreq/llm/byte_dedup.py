@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfreq.llm.columns import own_columns
 from adfreq.llm.repeats import MARKS, Kept, Window, count_within, mark_first_windows, repeated_items
 from adfreq.llm.textbytes import blocks
 from adfreq.sources.tables import read_table
@@ -25,6 +26,7 @@ def _byte_items(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return data, offsets
 
 
+@own_columns
 def drop_repeated_strings(docs: DataFrame, window: Window = STRING) -> DataFrame:
     """``docs`` (doc_id, text, ...) with ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed runs) and ``kept``, the bytes that stay.

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adfreq.llm.columns import own_columns
 from adfreq.llm.storage import stored
 from adfreq.sources.tables import read_table
 
@@ -137,6 +138,7 @@ def _without_places(text: Column, places: Column) -> Column:
     return F.transform(F.array(F.split(text, "\n")), rest)[0]
 
 
+@own_columns
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, ...) without the repeated lines in ``text``.
 

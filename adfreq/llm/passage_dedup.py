@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfreq.llm.columns import own_columns
 from adfreq.llm.repeats import MARKS, Kept, Window, count_within, mark_first_windows, repeated_items
 from adfreq.llm.textbytes import Hashes, blocks, words
 from adfreq.sources.tables import read_table
@@ -26,6 +27,7 @@ def _word_items(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return Hashes(data, 3).of(starts, ends), bounds
 
 
+@own_columns
 def drop_repeated_passages(docs: DataFrame, window: Window = WINDOW) -> DataFrame:
     """``docs`` (doc_id, text, ...) with ``n_words``, ``n_removed`` and
     ``kept``, the UTF-8 text of the words that stay, joined by single blanks.

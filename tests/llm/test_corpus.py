@@ -45,6 +45,15 @@ def test_other_columns_stay(docs):
     assert {r.full for r in mixing.mix_sources(docs).collect()} == {0}
 
 
+@pytest.mark.parametrize(
+    "operator", [line_dedup.drop_repeated_lines, passage_dedup.drop_repeated_passages, byte_dedup.drop_repeated_strings]
+)
+def test_columns_named_like_helpers_keep_their_values(docs, rows, operator):
+    named = docs.withColumns({c: F.concat(F.lit(c), "doc_id") for c in ("_id", "_gone", "_cut", "_unique", " _id")})
+    found = operator(named).select("doc_id", "_id", "_gone", "_cut", "_unique", " _id").collect()
+    assert sorted(found) == sorted((i, f"_id{i}", f"_gone{i}", f"_cut{i}", f"_unique{i}", f" _id{i}") for i, _ in rows)
+
+
 def test_near_duplicates(docs):
     groups = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(docs, 3, 0.85).collect()}
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9, 10: 10, 11: 11, 12: 11}
