@@ -29,12 +29,24 @@ FILTER_BITS = 24
 BLANK = np.array([not chr(b).isalnum() for b in range(128)] + [False] * 128)
 
 
+def _blanks(data: np.ndarray) -> np.ndarray:
+    """Whether each byte belongs to white space, a sign or punctuation: in ASCII,
+    U+00A0 to U+00BF (but the letters among them) and U+2000 to U+206F, where
+    typographic quotes and dashes are."""
+    blank = BLANK[data]
+    signs = np.flatnonzero((data[:-1] == 0xC2) & ~np.isin(data[1:], [0xAA, 0xB5, 0xBA]))
+    second, third = data[1:-1], data[2:]
+    marks = np.flatnonzero((data[:-2] == 0xE2) & ((second == 0x80) | (second == 0x81) & (third < 0xB0)))
+    blank[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = True
+    return blank
+
+
 def _plain(column: pa.Array):
     """Blocks of normalised texts: rows, bytes, offsets, and each byte's place
     in the lower-cased block, whose own offsets come last."""
     lower = pc.utf8_lower(pc.fill_null(column.cast(pa.large_string()), ""))
     for rows, data, bounds in blocks(lower):
-        blank = BLANK[data]
+        blank = _blanks(data)
         keep = ~blank
         keep[1:] |= ~blank[:-1]
         keep[bounds[bounds < len(data)]] = ~blank[bounds[bounds < len(data)]]

@@ -123,6 +123,15 @@ def test_benchmark_items_with_edits_are_found(spark, docs):
     assert decontaminate.drop_contaminated(made, benchmark.limit(0)).count() == 3
 
 
+def test_benchmark_items_with_typographic_punctuation_are_found(spark):
+    words = text(78, 30).split()
+    plain = '"' + " ".join(words[:9]) + '" - ' + ", ".join(words[9:])
+    curly = "\u201c" + "\u00a0".join(words[:9]) + "\u201d\u2014" + "\u2026 \u00ab".join(words[9:])
+    made = spark.createDataFrame([(1, "é " + curly), (2, text(6)), (3, "\u201c")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(8, plain)], "item_id long, text string")
+    assert [r.doc_id for r in decontaminate.drop_contaminated(made, benchmark).orderBy("doc_id").collect()] == [2, 3]
+
+
 def test_fingerprints_merge(spark):
     made = spark.createDataFrame([(text(1, 900), text(2, 200))], "a string, b string")
     a, b, both = (fingerprints.fingerprint(c) for c in (F.col("a"), F.col("b"), F.concat_ws(" ", "a", "b")))
