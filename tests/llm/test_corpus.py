@@ -166,6 +166,51 @@ def test_replies_take_the_last_of_many_equal_originals(spark):
     }
 
 
+def linked(spark, made, **options):
+    messages = spark.createDataFrame([(i, 1, "user", t) for i, t in made], "message_id long, list_id long, role string, text string")
+    return {r.message_id: r.reply_to for r in link_replies(messages, **options).collect()}
+
+
+def test_replies_to_parts_and_to_older_messages(spark):
+    # Made-up chat messages.
+    opening = "We meet on Monday. Bring the old maps.\nLunch is at noon.\n\nWho can drive us there?"
+    made = [
+        (1, opening), (2, "Other talk entirely, about boats."), (3, "> bring the OLD maps.\nI lost them."),
+        (4, "> Lunch is at noon.\nToo late.\n> Who can drive us there?\nI can."),
+        (5, ">> Bring the old maps.\n> Nobody on this list wrote that.\nPity."),
+        (6, ">>> We meet on Monday.\n>> I lost them.\n> Gone since.\nReally?"), (7, "> Not so. I can.\nWhat?"), (8, "> I can.\nThanks."),
+        (9, "I can."), (10, "> I can.\nGood."),
+    ]
+    assert linked(spark, made) == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 3, 7: None, 8: 4, 9: None, 10: 9}
+    assert linked(spark, made, part_words=0)[7] == 4
+
+
+def test_replies_match_a_plain_search(spark):
+    # Made-up chat messages: few different sentences, so that many are said again.
+    rng, made, said = random.Random(4), [], {}
+    for i in range(0, 4000, 7):
+        own = [f"Point {rng.randrange(90)} is fine." for _ in range(rng.randrange(1, 4))]
+        quotes = {level: [f"Point {rng.randrange(120)} is fine." for _ in range(rng.randrange(3))] for level in (2, 1)}
+        made.append((i, "\n".join([*(">" * n + " " + x for n, q in quotes.items() for x in q), *own])))
+        said[i] = own, quotes
+
+    def original(i):
+        for level in (1, 2):
+            quote = said[i][1][level]
+            for piece in sorted({tuple(quote), *((x,) for x in quote)} - {()}, key=lambda p: -len(" ".join(p))):
+                same = [j for j in said if j < i and tuple(said[j][0]) == piece]
+                part = [j for j in said if j < i and len(piece) == 1 and piece[0] in said[j][0]]
+                if same or part:
+                    yield max(same or part), len(" ".join(piece)), level
+
+    def best(i):
+        found = list(original(i))
+        found = [f for f in found if f[2] == min(x[2] for x in found)]
+        return max((f for f in found if f[1] == max(x[1] for x in found)), default=(None,))[0]
+
+    assert linked(spark, made) == {i: best(i) for i in said}
+
+
 def test_language_rejects_texts_without_letters(spark):
     made = [(i, text(i), "aa") for i in range(40)] + [(i, text(i)[::-1], "bb") for i in range(40, 80)] + [(99, "123", None), (100, None, "aa")]
     docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
