@@ -61,7 +61,7 @@ def _latest_originals(own: DataFrame, part_words: int) -> DataFrame:
     asked = asked.select("list_id", "message_id", "level", F.inline(_pieces(passage(F.col("text"), F.col("level"), ""))))
     asked = asked.where(F.col("whole") | (F.col("blanks") >= part_words - 1))
     group, span = ("list_id", "words"), F.floor(F.col("message_id") / SPAN).alias("span")
-    both = told.union(asked).drop("blanks").dropna().select("*", span)
+    both = stored(told.union(asked).drop("blanks").dropna().select("*", span), "quotable-pieces")
     said = F.col("level") == 0
     latest = {"same": F.max(F.when(said & F.col("whole"), F.col("message_id"))), "part": F.max(F.when(said, F.col("message_id")))}
 
@@ -99,19 +99,19 @@ def link_replies(messages: DataFrame, part_words: int = 3) -> DataFrame:
 
     links = stored(_latest_originals(own, part_words), "replies")
 
-    # Each round doubles the number of replies that a step goes back.
-    paths = links.select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth"))
+    # Each round doubles the number of replies that a step goes back.  Paths that
+    # have reached the opening message take no part in later rounds.
+    paths = links.select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
     while True:
-        above = paths.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        joined = paths.join(above, "top", "left")
-        paths = stored(joined.select(
+        above = paths.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("open").alias("on"))
+        longer = paths.where("open").join(above, "top", "left").select(
             "message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved"),
-        ), "reply-paths")
-        if paths.where("moved").isEmpty():
+            F.coalesce("on", F.lit(False)).alias("open"),
+        )
+        paths = stored(longer.union(paths.where("NOT open")), "reply-paths")
+        if paths.where("open").isEmpty():
             break
-        paths = paths.drop("moved")
-    return own.join(links, "message_id", "left").join(paths.drop("moved"), "message_id", "left").select(
+    return own.join(links, "message_id", "left").join(paths.drop("open"), "message_id", "left").select(
         F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         "message_id", "reply_to", "role", passage(F.col("text"), 0).alias("content"),
     )
