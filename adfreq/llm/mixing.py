@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adfreq.llm.columns import own_columns
 from adfreq.llm.storage import stored
 from adfreq.sources.tables import read_table
 
@@ -61,6 +62,7 @@ def find_exponent(totals: DataFrame, entropy: float | None = None, max_repeats:
     return high if what == "repeats" else low
 
 
+@own_columns
 def mix_sources(
     docs: DataFrame, entropy: float | None = None, max_repeats: float = MAX_REPEATS, seed: int = 0
 ) -> DataFrame:

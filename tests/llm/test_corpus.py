@@ -54,6 +54,12 @@ def test_columns_named_like_helpers_keep_their_values(docs, rows, operator):
     assert sorted(found) == sorted((i, f"_id{i}", f"_gone{i}", f"_cut{i}", f"_unique{i}", f" _id{i}") for i, _ in rows)
 
 
+def test_mixing_keeps_columns_named_like_helpers(docs, rows):
+    named = docs.withColumns({c: F.concat(F.lit(c), "doc_id") for c in ("_of", "_full", "_final")})
+    found = mixing.mix_sources(named).select("doc_id", "_of", "_full", "_final").collect()
+    assert sorted(found) == sorted((i, f"_of{i}", f"_full{i}", f"_final{i}") for i, _ in rows)
+
+
 def test_near_duplicates(docs):
     groups = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(docs, 3, 0.85).collect()}
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9, 10: 10, 11: 11, 12: 11}
