@@ -277,15 +277,16 @@ def case_insensitive_frequency_report(spark: SparkSession, folder: str) -> DataF
 def dedup_report(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Row-counting report where rows equal in all 41 fields count once.
 
-    Duplicates are removed among valid rows only (the GUID test runs first, so
-    the distinct shuffle carries fewer rows); the distinct is a hash
-    aggregate on all fields with partial de-duplication before the exchange.
+    Removing duplicates only lowers a count, so users at or under the
+    threshold with them are out.  Counting three columns finds the others, and
+    only their rows are compared, and shuffled, in all fields.
     """
-    distinct_rows = log.select(*LOG_FIELDS).where(guid_matches("guid")).dropDuplicates()
-    return _high_frequency_histogram(
-        distinct_rows.select("ad_id", "site_id", "guid"),
-        ["ad_id", "site_id", "guid"], ["ad_id", "site_id"], "total_users", threshold,
-    )
+    keys = ["ad_id", "site_id", "guid"]
+    valid = log.select(*LOG_FIELDS).where(guid_matches("guid"))
+    often = valid.groupBy(*keys).count().where(F.col("count") > threshold).select(*(F.col(k).alias(f"often_{k}") for k in keys))
+    same = [F.col(k).eqNullSafe(F.col(f"often_{k}")) for k in keys]
+    distinct_rows = valid.join(often, same, "left_semi").dropDuplicates()
+    return _high_frequency_histogram(distinct_rows.select(*keys), keys, ["ad_id", "site_id"], "total_users", threshold)
 
 
 def dedup_frequency_report(spark: SparkSession, folder: str) -> DataFrame:

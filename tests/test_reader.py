@@ -65,6 +65,18 @@ def test_unclosed_quote_takes_rest_of_line(spark):
     assert rows[0].custom_2 is None and rows[0].ad_server_cd is None
 
 
+def test_backslash_before_a_quote_is_ordinary(spark):
+    fields = full()
+    fields[10] = '"C:\\maps\\"'
+    r = parse(spark, [line(*fields)])[0]
+    assert r.custom_1 == "C:\\maps\\" and r.custom_2 == "x" and r.ad_server_cd == "x"
+
+
+def test_only_one_final_carriage_return_goes(spark):
+    rows = parse(spark, [line(*full()) + "\r", line(*full()) + "\r\r"])
+    assert [r.ad_server_cd for r in rows] == ["x", "x\r"]
+
+
 def test_crlf_lines_and_folder_reading(spark, scratch):
     body = [line(*full(guid=f"g{i}")) for i in range(3)]
     with open(os.path.join(scratch, "ad_data.1.log"), "w", newline="") as f:
