@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfreq.functions.guid import guid_matches, guid_reason, lower_hex
-from adfreq.functions.text import line_kind, strict_view_time, strip_final_cr
+from adfreq.functions.text import line_kind, row_digest, strict_view_time, strip_final_cr
 from adfreq.operators.impressions import invalid_guid_rows
 from adfreq.plans.common import GUID_TEST_SQL, ad_views
 from adfreq.schema import LOG_FIELDS
@@ -73,7 +73,7 @@ def guid_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_rows(log: DataFrame) -> DataFrame:
     """Per (ad, site) with a repeat: rows, distinct rows and repeated rows,
     rows being equal when all 41 fields are equal (nulls equal)."""
-    per_row = log.groupBy(*LOG_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    per_row = log.groupBy("ad_id", "site_id", row_digest(LOG_FIELDS).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_row.groupBy("ad_id", "site_id")
         .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfreq.functions.guid import guid_matches, lower_hex
-from adfreq.functions.text import strict_view_time
+from adfreq.functions.text import row_digest, strict_view_time
 from adfreq.operators.frequency import (
     filter_high_frequency,
     frequency_histogram,
@@ -277,15 +277,12 @@ def case_insensitive_frequency_report(spark: SparkSession, folder: str) -> DataF
 def dedup_report(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Row-counting report where rows equal in all 41 fields count once.
 
-    Removing duplicates only lowers a count, so users at or under the
-    threshold with them are out.  Counting three columns finds the others, and
-    only their rows are compared, and shuffled, in all fields.
+    Rows are compared by a digest of all fields, so the shuffle carries that and
+    the key in place of whole rows, some of which have several KB.
     """
     keys = ["ad_id", "site_id", "guid"]
-    valid = log.select(*LOG_FIELDS).where(guid_matches("guid"))
-    often = valid.groupBy(*keys).count().where(F.col("count") > threshold).select(*(F.col(k).alias(f"often_{k}") for k in keys))
-    same = [F.col(k).eqNullSafe(F.col(f"often_{k}")) for k in keys]
-    distinct_rows = valid.join(often, same, "left_semi").dropDuplicates()
+    rows = log.where(guid_matches("guid")).select(*keys, row_digest(LOG_FIELDS).alias("digest"))
+    distinct_rows = rows.dropDuplicates()
     return _high_frequency_histogram(distinct_rows.select(*keys), keys, ["ad_id", "site_id"], "total_users", threshold)
 
 

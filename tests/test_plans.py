@@ -2,7 +2,10 @@
 
 import re
 
-from adfreq.plans.reports import ad_frequency_report
+import pytest
+
+from adfreq.plans.audits import duplicate_rows
+from adfreq.plans.reports import ad_frequency_report, dedup_report
 from adfreq.plans.summaries import top_overexposed
 
 
@@ -35,3 +38,10 @@ def test_top_users_limit_runs_before_the_shuffle(spark, sf001):
     text = formatted(top_overexposed(log))
     physical = text.split("\n\n")[0]
     assert physical.count("WindowGroupLimit") == 2
+
+
+@pytest.mark.parametrize("report", [dedup_report, duplicate_rows])
+def test_rows_are_compared_without_shuffling_all_fields(spark, sf001, report):
+    text = formatted(report(spark.read.parquet(f"{sf001}/ad_views.parquet")))
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert inputs and not any("user_agent" in columns for columns in inputs)

@@ -185,3 +185,10 @@ def test_top_users_tie_break_and_limit(spark):
     got = [(r.rank, r.guid, r.site_id, r.frequency) for r in top_overexposed(log_rows(spark, rows)).orderBy("rank").collect()]
     assert got == [(1, guid(9), "A", 9), (2, guid(1), None, 8), (3, guid(1), "B", 8),
                    (4, guid(2), "B", 8), (5, guid(3), "S", 7)]
+
+
+def test_rows_that_differ_in_any_field_stay_apart(spark):
+    # The same text split otherwise, or empty in place of null.
+    ends = [("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ("", "ab"), ("1:a", "b")]
+    rows = [{"guid": guid(1), "ad_id": "A", "site_id": "S", "custom_1": x, "custom_2": y} for x, y in ends]
+    assert [tuple(r) for r in dedup_report(log_rows(spark, rows * 2)).collect()] == [("A", "S", 6, 1)]
