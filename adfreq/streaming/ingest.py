@@ -23,11 +23,13 @@ def start_log_ingest(
     log_folder: str,
     root: str,
     line_sep: str = "\n",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Watches ``log_folder`` and appends parsed rows under ``root`` (read
-    them with adfreq.jobs.ingest.read_ingested)."""
+    them with adfreq.jobs.ingest.read_ingested).  A batch takes up to
+    ``files_per_batch`` of the files that have landed, since starting and
+    committing one takes longer than parsing a usual log file."""
     reader = spark.readStream.options(**EVERY_FILE).option("lineSep", line_sep)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -202,3 +202,19 @@ def test_ingest_reads_old_files_and_takes_each_name_once(spark, scratch):
         return read_ingested(spark, root, True).count()
 
     assert [land("a.log", 20), land("b.log", 5), land("c.log", 30), land("a.log", 1)] == [1, 2, 3, 3]
+
+
+def test_ingest_takes_many_landed_files_in_one_batch(spark, scratch):
+    from adfreq.jobs.ingest import read_ingested
+    from adfreq.schema import LOG_FIELDS
+    from adfreq.streaming.ingest import start_log_ingest
+
+    logs, root = os.path.join(scratch, "logs"), os.path.join(scratch, "table")
+    os.makedirs(logs)
+    for n in range(12):
+        with open(os.path.join(logs, f"ad_data.{n}.log"), "w") as f:
+            f.write("\t".join(["7", guid(n), "2026-02-01 00:00:00", "AD1", "s1"] + [""] * (len(LOG_FIELDS) - 5)) + "\n")
+    start_log_ingest(spark, logs, root).awaitTermination()
+    batches = [name for name in os.listdir(f"{root}_checkpoint/commits") if name.isdigit()]
+    assert len(batches) == 1
+    assert sorted(r.guid for r in read_ingested(spark, root, True).collect()) == sorted(guid(n) for n in range(12))
