@@ -5,7 +5,7 @@ time of earlier batches; views further behind are not counted.  Open days
 keep per-user counts in a snapshot state table.  Once the latest time is
 more than ``lateness`` past a day's end, no acceptable view can reach that
 day, so its report rows move to an append-only table of closed days and its
-counts leave the state.  State therefore holds only the last few days,
+counts leave the state with the next batch.  State therefore holds only the last few days,
 however long the stream runs.
 
 Spark's event-time watermark bounds state the same way (see
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,9 +31,11 @@ from adfreq.schema import DAY_EXPOSURE_KEY, DAY_REPORT_KEY
 from adfreq.sinks.versioned import VersionedTable
 from adfreq.streaming.runner import read_view_stream, run_until_done, start_batches
 
-COUNTS_DDL = "view_day date, ad_id string, site_id string, guid string, frequency bigint"
+COUNTS_DDL = (
+    "view_day date, ad_id string, site_id string, guid string, frequency bigint, late bigint, latest timestamp_ntz"
+)
 REPORT_DDL = "view_day date, ad_id string, site_id string, frequency bigint, total_users bigint"
-CLOCK_DDL = "latest timestamp_ntz"
+CLOCK_DDL = "latest timestamp_ntz, open_from date"
 
 
 def timed_views(rows: DataFrame) -> DataFrame:
@@ -52,6 +54,10 @@ def day_report(counts: DataFrame, threshold: int = 5) -> DataFrame:
     )
 
 
+def _literal(value: dt.date | None, kind: str) -> Column:
+    return F.lit(value and value.isoformat()).cast(kind)
+
+
 class DailyFrequencyStream:
     """``foreachBatch`` processor for the per-day report with a lateness bound."""
 
@@ -66,7 +72,7 @@ class DailyFrequencyStream:
         self.dropped = VersionedTable(spark, f"{root}/dropped")
         if not self.counts.committed_versions():
             self.counts.commit(spark.createDataFrame([], COUNTS_DDL), 0)
-            self.clock.commit(spark.createDataFrame([(None,)], CLOCK_DDL), 0)
+            self.clock.commit(spark.createDataFrame([(None, None)], CLOCK_DDL), 0)
 
     def _base(self, version: int) -> int:
         return self.counts.latest_below(version)
@@ -76,42 +82,53 @@ class DailyFrequencyStream:
         if self.counts.is_committed(version) and self.clock.is_committed(version):
             return
         base = self._base(version)
-        latest_before = self.clock.read(base).first()["latest"]
-        views = timed_views(batch)
+        latest_before = self._clock(base)["latest"]
+        accepted = F.lit(True)
         if latest_before is not None:
             # Views further behind the latest time already seen are ignored;
             # how many, per view day, is kept for the operators.
-            bound = F.lit((latest_before - self.lateness).isoformat(sep=" ")).cast("timestamp_ntz")
+            accepted = F.col("view_time") >= _literal(latest_before - self.lateness, "timestamp_ntz")
+        # The stored counts and the batch meet in one aggregate, so the batch is
+        # read once; all that follows reads the snapshot this writes.
+        views = timed_views(batch).select(
+            *DAY_EXPOSURE_KEY, accepted.cast("bigint").alias("frequency"), (~accepted).cast("bigint").alias("late"),
+            F.col("view_time").alias("latest"),
+        )
+        stored = self._open_counts(base).withColumns({"late": F.lit(0).cast("bigint"), "latest": _literal(None, "timestamp_ntz")})
+        self.counts.commit(
+            stored.unionByName(views).groupBy(*DAY_EXPOSURE_KEY)
+            .agg(F.sum("frequency").alias("frequency"), F.sum("late").alias("late"), F.max("latest").alias("latest")),
+            version,
+        )
+        merged = self._counts(version)
+        batch_latest = merged.agg(F.max("latest")).first()[0]
+        latest = max([t for t in (latest_before, batch_latest) if t is not None], default=None)
+        if latest_before is not None:
             self.dropped.commit(
-                views.where(F.col("view_time") < bound)
-                .groupBy("view_day").agg(F.count(F.lit(1)).alias("dropped_views")),
-                version,
+                merged.where(F.col("late") > 0).groupBy("view_day").agg(F.sum("late").alias("dropped_views")), version
             )
-            views = views.where(F.col("view_time") >= bound)
-        views = views.persist()
-        try:
-            batch_latest = views.agg(F.max("view_time")).first()[0]
-            latest = max([t for t in (latest_before, batch_latest) if t is not None], default=None)
-            merged = (
-                self.counts.read(base).unionByName(
-                    views.groupBy(*DAY_EXPOSURE_KEY).agg(F.count(F.lit(1)).alias("frequency"))
-                )
-                .groupBy(*DAY_EXPOSURE_KEY).agg(F.sum("frequency").alias("frequency"))
-            )
-            if latest is not None:
-                # A day is closed when its end lies more than the lateness
-                # bound before the latest view time.
-                first_open_day = (latest - self.lateness).date()
-                is_open = F.col("view_day") >= F.lit(first_open_day.isoformat()).cast("date")
-            else:
-                is_open = F.lit(True)
-            merged = merged.persist()
-            self.closed.commit(day_report(merged.where(~is_open), self.threshold), version)
-            self.counts.commit(merged.where(is_open), version)
-            self.clock.commit(self.spark.createDataFrame([(latest,)], CLOCK_DDL), version)
-            merged.unpersist()
-        finally:
-            views.unpersist()
+        # A day is closed when its end lies more than the lateness bound before
+        # the latest view time.
+        open_from = None if latest is None else (latest - self.lateness).date()
+        self.closed.commit(day_report(merged.where(F.col("view_day") < _literal(open_from, "date")), self.threshold), version)
+        self.clock.commit(
+            self.spark.range(0, 1, 1, 1).select(
+                _literal(latest, "timestamp_ntz").alias("latest"), _literal(open_from, "date").alias("open_from")
+            ),
+            version,
+        )
+
+    def _clock(self, version: int) -> Row:
+        return self.spark.read.schema(CLOCK_DDL).parquet(self.clock.path(version)).first()
+
+    def _counts(self, version: int) -> DataFrame:
+        return self.spark.read.schema(COUNTS_DDL).parquet(self.counts.path(version))
+
+    def _open_counts(self, version: int) -> DataFrame:
+        """Counts of the days still open after batch ``version``."""
+        counts = self._counts(version).where(F.col("frequency") > 0).select(*DAY_EXPOSURE_KEY, "frequency")
+        open_from = self._clock(version)["open_from"]
+        return counts if open_from is None else counts.where(F.col("view_day") >= _literal(open_from, "date"))
 
     def dropped_views(self) -> DataFrame:
         """Views ignored as too late, per view day, summed over all batches."""
@@ -125,8 +142,7 @@ class DailyFrequencyStream:
 
     def report(self) -> DataFrame:
         """Closed days' rows plus the open days' current rows."""
-        latest = self.counts.latest_version()
-        open_rows = day_report(self.counts.read(latest), self.threshold)
+        open_rows = day_report(self._open_counts(self.clock.latest_version()), self.threshold)
         closed = self.closed.committed_paths()
         if not closed:
             return open_rows

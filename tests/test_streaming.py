@@ -218,3 +218,22 @@ def test_ingest_takes_many_landed_files_in_one_batch(spark, scratch):
     batches = [name for name in os.listdir(f"{root}_checkpoint/commits") if name.isdigit()]
     assert len(batches) == 1
     assert sorted(r.guid for r in read_ingested(spark, root, True).collect()) == sorted(guid(n) for n in range(12))
+
+
+def test_daily_stream_reads_each_batch_once(spark, scratch):
+    from adfreq.streaming.daily import DailyFrequencyStream
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    stream = DailyFrequencyStream(spark, os.path.join(scratch, "out"), dt.timedelta(hours=1))
+    for batch_id, rows in enumerate([views(6, guid(1), day=3), views(7, guid(2), day=3) + views(2, guid(1), day=1)]):
+        batch = log_rows(spark, rows)
+        stream(batch.mapInPandas(counted, batch.schema), batch_id)
+    assert read.value == 15
+    assert bag(stream.report().collect()) == bag([(dt.date(2026, 2, 3), "A", "S", 6, 1), (dt.date(2026, 2, 3), "A", "S", 7, 1)])
+    assert [tuple(r) for r in stream.dropped_views().collect()] == [(dt.date(2026, 2, 1), 2)]
