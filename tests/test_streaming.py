@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from adfreq.plans.reports import ad_frequency_report, daily_report
@@ -237,3 +238,33 @@ def test_daily_stream_reads_each_batch_once(spark, scratch):
     assert read.value == 15
     assert bag(stream.report().collect()) == bag([(dt.date(2026, 2, 3), "A", "S", 6, 1), (dt.date(2026, 2, 3), "A", "S", 7, 1)])
     assert [tuple(r) for r in stream.dropped_views().collect()] == [(dt.date(2026, 2, 1), 2)]
+
+
+def changed_keys(spark, users, frequency=6):
+    return spark.createDataFrame([("A", "S", guid(n), frequency) for n in users],
+                                 "ad_id string, site_id string, guid string, frequency bigint")
+
+
+def test_alerts_of_a_batch_do_not_take_a_file_per_state_partition(spark, scratch):
+    from adfreq.streaming.overexposure import OverThresholdKeys
+
+    keys = OverThresholdKeys(spark, scratch)
+    keys(changed_keys(spark, range(400)).repartition(40), 0)
+    assert keys.all_alerts().count() == 400
+    assert len([f for f in os.listdir(keys.alerts.path(1)) if f.startswith("part-")]) <= 8
+
+
+def test_batch_stopped_before_its_alerts_raises_them_when_replayed(spark, scratch, monkeypatch):
+    from adfreq.streaming.overexposure import OverThresholdKeys
+
+    def stop(*_):
+        raise InterruptedError
+
+    keys = OverThresholdKeys(spark, scratch)
+    keys(changed_keys(spark, [1]), 0)
+    monkeypatch.setattr(keys.alerts, "commit", stop)
+    with pytest.raises(InterruptedError):
+        keys(changed_keys(spark, [1, 2], 7), 1)
+    again = OverThresholdKeys(spark, scratch)
+    again(changed_keys(spark, [1, 2], 7), 1)
+    assert sorted(r.guid for r in again.all_alerts().collect()) == [guid(1), guid(2)]
