@@ -4,7 +4,7 @@ A text is a sequence of items (words or bytes); a window is ``size``
 consecutive items of one text.  Every window is represented by an anchor, the
 short gram with the smallest hash inside it, and neighbouring windows mostly
 share theirs, so a run of them moves as one.  Equal windows have equal anchors
-at the same place, which allows four exact steps on ever fewer rows:
+at the same place, which allows five exact steps on ever fewer rows:
 
 1. Runs whose anchor occurs once in the corpus hold no repeated window.
 2. Of the others, runs that read alike are one class: all windows of every
@@ -13,7 +13,11 @@ at the same place, which allows four exact steps on ever fewer rows:
 3. Where an anchor has several classes, the first member of each is split into
    parts by how far the window reaches left of the anchor.  All windows of a
    part have a long core in common; if it occurs once, so do they.
-4. Only where parts share a core are single windows compared.
+4. Parts that share a core are told apart as runs are: those that read alike are
+   one class, and the first member of a core's only class holds first occurrences
+   only.
+5. Only where a core has several classes are single windows compared, those of
+   the first member of each.
 
 What travels back to the documents is what they keep: first occurrences.
 These are spread over the corpus, while a passage that half of all documents
@@ -184,15 +188,31 @@ def _cores(items: Items, window: Window):
     return emit
 
 
-def _windows(items: Items, window: Window):
+def _part_classes(items: Items, window: Window):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, rows, own, bounds, runs, hashes in _parsed(batch, items, window):
                 asked = np.isin(runs.first, _listed(batch["compare"], rows, bounds))
-                run, first, last, _, _ = find_parts(runs, window, asked)
-                rest = ~np.isin(first, _listed(batch["parts"], rows, bounds))
-                run = np.repeat(run[rest], (last - first + 1)[rest])
-                at = _spread(first[rest], last[rest])
+                found = find_parts(runs, window, asked)
+                rest = ~np.isin(found[1], _listed(batch["parts"], rows, bounds))
+                run, first, last, start, end = (x[rest] for x in found)
+                yield _emit(
+                    _CLASSES, _signed(hashes.of(start, end)), _signed(hashes.of(first, last + window.size)),
+                    _check(own, first, last + window.size), ids[run], first - bounds[runs.text[run]],
+                )
+    return emit
+
+
+def _windows(items: Items, window: Window):
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, rows, own, bounds, runs, hashes in _parsed(batch, items, window):
+                places = _listed(batch["compare"], rows, bounds)
+                around = np.searchsorted(runs.first, places, "right") - 1
+                run, first, last, _, _ = find_parts(runs, window, np.isin(np.arange(len(runs.first)), around))
+                asked = np.isin(first, places)
+                run = np.repeat(run[asked], (last - first + 1)[asked])
+                at = _spread(first[asked], last[asked])
                 yield _emit(
                     _WINDOWS, _signed(hashes.of(at, at + window.size)), _check(own, at, at + window.size),
                     ids[run], at - bounds[runs.text[run]],
@@ -207,7 +227,8 @@ def _places(firsts: DataFrame, name: str) -> DataFrame:
 
 def _by_anchor(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Id and place of the anchors that one row has, and the other anchors."""
-    counted = rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("id").alias("id"), F.min("place").alias("place"))
+    # The count comes last: next to the anchor, ids compress better in the shuffle.
+    counted = rows.groupBy("anchor").agg(F.min("id").alias("id"), F.min("place").alias("place"), F.count("*").alias("n"))
     # Nothing here is null; naming all columns makes both results read one shuffle.
     counted = counted.where("anchor IS NOT NULL AND id IS NOT NULL AND place IS NOT NULL")
     return counted.where("n = 1"), counted.where("n > 1").select("anchor")
@@ -219,6 +240,14 @@ def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
     return first.select(*keys, "first.id", "first.place")
 
 
+def _first_members(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Id and place of the first member of each class of ``rows``: of classes that
+    have their anchor to themselves, and of the others."""
+    classes = _earliest(rows.where("anchor IS NOT NULL"), "anchor", "a", "b")
+    alone, several = _by_anchor(classes)
+    return alone, classes.join(several, "anchor")
+
+
 def mark_first_windows(docs: DataFrame, items: Items, window: Window) -> DataFrame:
     """``docs`` with the columns MARKS for ``repeated_items``: starts of runs
     (``_unique``, ``_single``), of parts of runs (``_parts``) and of single windows
@@ -238,15 +267,18 @@ def mark_first_windows(docs: DataFrame, items: Items, window: Window) -> DataFra
     # columns, all joins below read the same shuffle.
     dealt = docs.repartition(key).withColumn("_id", key)
     texts = dealt.select(F.col("_id").alias("id"), "text")
-    runs = texts.join(unique, "id", "left").mapInArrow(
-        _classes(items, window), "anchor long, a long, b int, id long, place int"
-    )
-    classes = _earliest(runs.where("anchor IS NOT NULL"), "anchor", "a", "b")
-    alone, several = _by_anchor(classes)
+    classes = "anchor long, a long, b int, id long, place int"
+    runs = texts.join(unique, "id", "left").mapInArrow(_classes(items, window), classes)
+    alone, several = _first_members(runs)
     single = _places(alone, "single")
-    compare = texts.join(_places(classes.join(several, "anchor"), "compare"), "id")
-    parts = _places(_by_anchor(compare.mapInArrow(_cores(items, window), "anchor long, id long, place int"))[0], "parts")
-    windows = compare.join(parts, "id", "left").mapInArrow(_windows(items, window), "a long, b int, id long, place int")
+    compare = texts.join(_places(several, "compare"), "id")
+    cores = compare.mapInArrow(_cores(items, window), "anchor long, id long, place int")
+    parts = _places(_by_anchor(cores)[0], "parts")
+    alone, several = _first_members(compare.join(parts, "id", "left").mapInArrow(_part_classes(items, window), classes))
+    both = parts.join(_places(alone, "alike"), "id", "full")
+    parts = both.select("id", F.concat(*[F.coalesce(c, F.array().cast("array<int>")) for c in ("parts", "alike")]).alias("parts"))
+    compare = texts.join(_places(several, "compare"), "id")
+    windows = compare.mapInArrow(_windows(items, window), "a long, b int, id long, place int")
     firsts = _places(_earliest(windows, "a", "b"), "firsts")
     for name, places in zip(MARKS, (unique, single, parts, firsts)):
         dealt = dealt.join(places.toDF("_id", name), "_id", "left")

@@ -6,7 +6,9 @@ import pytest
 from brute import one_edit, passage_digests, string_digests
 from pyspark.sql import functions as F
 
-from adfreq.llm import byte_dedup, decontaminate, fingerprints, language, line_dedup, mixing, near_dedup, passage_dedup
+from adfreq.llm import (
+    byte_dedup, decontaminate, fingerprints, language, line_dedup, mixing, near_dedup, passage_dedup, repeats,
+)
 from adfreq.llm.chat_threads import link_replies
 
 WORDS = "amber basin cedar delta ember fjord grove haven islet joker knoll ledge".split()
@@ -40,6 +42,23 @@ def test_repeated_passages_and_strings_match_plain_versions(docs, rows):
     assert {r[0]: tuple(r)[1:] for r in cut.collect()} == string_digests(rows)
 
 
+def test_passage_in_other_surroundings_is_compared_by_whole_parts(spark, monkeypatch):
+    passage = text(20, 50)
+    rows = [(i, f"{text(30 + i)} {passage} {text(60 + i)}") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    earliest, compared = repeats._earliest, {}
+
+    def note(found, *keys):
+        compared[keys] = found
+        return earliest(found, *keys)
+
+    monkeypatch.setattr(repeats, "_earliest", note)
+    cut = byte_dedup.drop_repeated_strings(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256))
+    assert {r[0]: tuple(r)[1:] for r in cut.collect()} == string_digests(rows)
+    # Single windows are left to compare only next to the ends of the passage.
+    assert compared["a", "b"].count() < 30 * len(rows)
+
+
 def test_other_columns_stay(docs):
     assert {"id", "full", "source"} <= set(byte_dedup.drop_repeated_strings(docs).columns)
     assert {r.full for r in mixing.mix_sources(docs).collect()} == {0}
