@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adfreq.functions.guid import guid_matches
 from adfreq.functions.text import strict_view_time
 from adfreq.operators.frequency import filter_high_frequency, frequency_histogram
-from adfreq.schema import DAY_EXPOSURE_KEY, DAY_REPORT_KEY
+from adfreq.schema import DAY_EXPOSURE_KEY, DAY_REPORT_KEY, EXPOSURE_KEY
 from adfreq.sinks.versioned import VersionedTable
 from adfreq.streaming.runner import read_view_stream, run_until_done, start_batches
 
@@ -36,6 +36,8 @@ COUNTS_DDL = (
 )
 REPORT_DDL = "view_day date, ad_id string, site_id string, frequency bigint, total_users bigint"
 CLOCK_DDL = "latest timestamp_ntz, open_from date"
+# A batch is read with every column of its stream, used or not, so the stream has these only.
+VIEW_COLUMNS = [*EXPOSURE_KEY, "timestamp"]
 
 
 def timed_views(rows: DataFrame) -> DataFrame:
@@ -158,7 +160,7 @@ def start_daily_frequency(
     running query and its processor (read results with ``report()``)."""
     processor = DailyFrequencyStream(spark, root, lateness)
     query = start_batches(
-        read_view_stream(spark, source_folder, files_per_batch), processor, f"{root}/checkpoint",
+        read_view_stream(spark, source_folder, files_per_batch).select(*VIEW_COLUMNS), processor, f"{root}/checkpoint",
         available_now=processing_time is None, processing_time=processing_time,
     )
     return query, processor

@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfreq.plans.state import PINNED, STATE_COLUMNS, merge_exposure_counts
-from adfreq.schema import EXPOSURE_STATE_SCHEMA
+from adfreq.schema import EXPOSURE_KEY, EXPOSURE_STATE_SCHEMA
 from adfreq.sinks.versioned import VersionedTable
 from adfreq.streaming.runner import read_view_stream, run_until_done, start_batches
 
 
+# A batch is read with every column of its stream, used or not, so the stream has these only.
+VIEW_COLUMNS = [*EXPOSURE_KEY, "site_url", "timestamp"]
+
+
 class ExposureStateStream:
     """``foreachBatch`` processor folding ad log rows into exposure state."""
 
@@ -60,7 +64,7 @@ def start_exposure_state(
     ``processing_time=None`` it processes what has landed and stops."""
     processor = ExposureStateStream(spark, root, initial_state)
     query = start_batches(
-        read_view_stream(spark, source_folder, files_per_batch), processor, f"{root}/checkpoint",
+        read_view_stream(spark, source_folder, files_per_batch).select(*VIEW_COLUMNS), processor, f"{root}/checkpoint",
         available_now=processing_time is None, processing_time=processing_time,
     )
     return query, processor

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adfreq.plans.reports import ad_frequency_report, daily_report
-from adfreq.streaming.daily import stream_daily_frequency, stream_late_view_drop
-from adfreq.streaming.exposure import stream_exposure_state
+from adfreq.streaming.daily import DailyFrequencyStream, stream_daily_frequency, stream_late_view_drop
+from adfreq.streaming.exposure import ExposureStateStream, stream_exposure_state
 from adfreq.streaming.overexposure import stream_overexposure
 from tests.helpers import bag, guid, log_rows
 
@@ -56,6 +56,22 @@ def test_replayed_batch_is_applied_once(spark, scratch):
     assert [r.guid for r in keys.all_alerts().collect()] == [guid(1)]
 
 
+@pytest.mark.parametrize("processor, stream", [
+    (ExposureStateStream, stream_exposure_state), (DailyFrequencyStream, stream_daily_frequency),
+])
+def test_batches_have_only_the_columns_they_use(spark, scratch, monkeypatch, processor, stream):
+    src, seen, process = os.path.join(scratch, "in"), [], processor.__call__
+
+    def note(self, batch, batch_id):
+        seen.append(set(batch.columns))
+        process(self, batch, batch_id)
+
+    monkeypatch.setattr(processor, "__call__", note)
+    land(spark, src, views(6, guid(1)))
+    stream(spark, src, os.path.join(scratch, "out"))
+    assert len(seen) == 1 and seen[0] <= {"ad_id", "site_id", "guid", "site_url", "timestamp"}
+
+
 def test_daily_stream_keeps_late_views_within_bound(spark, scratch):
     src, root = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     batches = [views(6, guid(1), day=1), views(6, guid(2), day=6),
