op12_periodic_runs: pairs that occur once are counted once

Symptom: The search for periodic runs took 556 CPU seconds per GB of documents, nearly all of it in Python.
Evidence: A profile put three quarters of the time in building the grammar, where each of about 28 rounds sorted every pair of neighbours in the block again, though the first half replaced few pairs and the second half had no repeated pair to find.
Fix: A round now counts only pairs that the round before found repeated and pairs beside a new symbol, since a pair that occurs once cannot occur again; without repeated pairs, symbols are paired off by place, without sorting.
Effect: at 0.6 GB of input CPU 544 -> 304 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4159 -> 1713 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 95 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 260 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -37,49 +37,77 @@ def _spans(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.arange(len(owner)) - (np.cumsum(sizes) - sizes - first)[owner], owner
 
 
-def _chosen(pairs: np.ndarray, inside: np.ndarray) -> np.ndarray:
-    """The places of pairs to replace at once: frequent ones first, none of them
-    overlapping.  Without a repeated pair, every other pair of each text."""
-    kinds, kind, times = np.unique(pairs, return_inverse=True, return_counts=True)
-    opens = np.ones(len(pairs), bool)
-    if (times[kind[inside]] < 2).all():
-        # From the start of each text, so that all shrink by half.
-        opens[1:] = ~inside[:-1]
-        rank = inside.astype(np.int64)
-    else:
-        # Powers of two and a scattered order within each: long slopes, where
-        # only the top pair could be replaced, are then rare.
-        level = np.frexp(times)[1].astype(np.int64)
-        scattered = np.arange(len(kinds)) * 0x9E3779B1 & 0xFFFFFFFF
-        rank = np.where(inside & (times[kind] > 1), (level << 32 | scattered)[kind], 0)
-        opens[1:] = pairs[1:] != pairs[:-1]
-        opens[1:] |= inside[1:] != inside[:-1]
+def _kinds(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0, the same for equal values."""
+    return np.unique(values, return_inverse=True)[1]
+
+
+def _even(opens: np.ndarray) -> np.ndarray:
+    """Every other item, from the last one before it that ``opens`` a stretch."""
+    places = np.arange(len(opens))
+    return (places - np.maximum.accumulate(np.where(opens, places, 0))) % 2 == 0
+
+
+def _chosen(kind: np.ndarray, times: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """Which pairs to replace at once: frequent ones first, none of them overlapping.
+    ``times`` counts each kind of pair; ``joined`` tells which pairs overlap the next."""
+    # Powers of two and a scattered order within each: long slopes, where
+    # only the top pair could be replaced, are then rare.
+    level = np.frexp(times)[1].astype(np.int64)
+    scattered = np.arange(len(times)) * 0x9E3779B1 & 0xFFFFFFFF
+    rank = (level << 32 | scattered)[kind]
+    top, opens = np.ones(len(kind), bool), np.ones(len(kind), bool)
+    top[1:] = ~joined | (rank[1:] >= rank[:-1])
+    top[:-1] &= ~joined | (rank[:-1] >= rank[1:])
     # Equal pairs in a row, as in "a a a a", overlap: every other one counts.
-    places = np.arange(len(pairs))
-    even = (places - np.maximum.accumulate(np.where(opens, places, 0))) % 2 == 0
-    top = np.pad(rank, 1)
-    return np.flatnonzero((rank > 0) & even & (rank >= top[:-2]) & (rank >= top[2:]))
+    opens[1:] = ~joined | (kind[1:] != kind[:-1])
+    return np.flatnonzero(top & _even(opens))
 
 
 def rules(ids: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Re-Pair on sequences that lie back to back: for each round, where the
     replaced pairs begin, where their second halves begin, where they end, and
-    the number of the rule that stands for each."""
-    symbols, starts = ids.astype(np.int64), np.arange(len(ids))
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    fresh = len(ids) + 1
+    the number of the rule that stands for each.
+
+    A pair that occurs once never occurs again, as all later pairs hold a new
+    symbol.  So a round counts only the pairs that the round before found
+    repeated and those beside a new symbol.
+    """
+    size = len(ids)
+    # Each symbol is kept at its first word, with the places of its neighbours.
+    symbols, before, after = ids.astype(np.int64), np.arange(-1, size), np.arange(1, size + 1)
+    inside, stands = np.ones(size + 1, bool), np.ones(size, bool)
+    inside[bounds] = False  # the first word of a text is no second half
+    fresh, places = size, np.flatnonzero(inside[1:])
     while True:
-        inside = text[1:] == text[:-1]
-        if not inside.any():
-            return
-        pairs = np.where(inside, symbols[:-1] * (2 * len(ids) + 2) + symbols[1:], -1)
-        at = _chosen(pairs, inside)
-        _, rule = np.unique(pairs[at], return_inverse=True)
-        ends = np.append(starts[1:], len(ids))
-        yield starts[at], starts[at + 1], ends[at + 1], rule
+        kind = _kinds(symbols[places] * (2 * size) + symbols[after[places]])
+        times = np.bincount(kind)
+        repeated = times[kind] > 1
+        places, kind = places[repeated], kind[repeated]
+        if not len(places):
+            break
+        chosen = _chosen(kind, times, after[places[:-1]] == places[1:])
+        at, rule = places[chosen], _kinds(kind[chosen])
+        middle, end = after[at], after[after[at]]
+        yield at, middle, end, rule
         symbols[at] = fresh + rule
-        fresh += rule.max() + 1
-        symbols, starts, text = (np.delete(x, at + 1) for x in (symbols, starts, text))
+        fresh += int(rule.max()) + 1
+        after[at], before[end], stands[middle] = end, at, False
+        counted = np.zeros(size, bool)
+        counted[places] = True
+        counted[middle] = False
+        counted[at] = inside[end]
+        counted[before[at[inside[at]]]] = True
+        places = np.flatnonzero(counted)
+    # Without a repeated pair, every other pair from the start of each text, so that all shrink by half.
+    starts = np.flatnonzero(stands)
+    while True:
+        ends = np.append(starts[1:], size)
+        at = np.flatnonzero(_even(~inside[starts]) & inside[ends])
+        if not len(at):
+            return
+        yield starts[at], ends[at], ends[at + 1], np.arange(len(at))
+        starts = np.delete(starts, at + 1)
 
 
 def _alike(hashes: Hashes, x: np.ndarray, y: np.ndarray, most: np.ndarray, back: bool) -> np.ndarray:
@@ -129,7 +157,7 @@ def _crossing(ids: np.ndarray, hashes: Hashes, low: np.ndarray, middle: np.ndarr
 def find_runs(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and period of all maximal runs of sequences that lie back to
     back, by start, then period.  ``tokens`` are 64-bit hashes of words."""
-    ids = np.unique(tokens, return_inverse=True)[1]
+    ids = _kinds(tokens)
     hashes = Hashes(tokens)
     found = [np.empty((3, 0), np.int64)]
     for low, middle, high, rule in rules(ids, bounds):

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+
+from adfreq.llm import periodic_runs as search
 from adfreq.llm.periodic_runs import periodic_runs, run_digests
 
 DDL = "doc_id long, text string"
@@ -53,3 +56,18 @@ def test_the_longest_run_is_reported(spark):
     assert found[2][1:6] == (0, None, None, None, None)
     assert found[None][1:6] == (1, 0, 30, 1, 30000)
     assert run_digests(spark.createDataFrame([], DDL)).collect() == []
+
+
+def test_equal_ids_keep_a_row_each_and_runs_stay_in_their_text(spark):
+    made = [(1, "a b " * 4), (1, "a b " * 4), (1, "a b " * 6), (1, None), (None, None), (None, "\n")]
+    found = run_digests(spark.createDataFrame(made, DDL).coalesce(1)).collect()
+    assert [(r.doc_id, r.n_runs, r.n_words) for r in found] == [(1, 0, 8), (1, 0, 8), (1, 1, 12), (1, 0, 0), (None, 0, 0), (None, 0, 0)]
+
+
+def test_pairs_that_occur_once_are_not_counted_again(monkeypatch):
+    counted, kinds = [], search._kinds
+    monkeypatch.setattr(search, "_kinds", lambda values: counted.append(len(values)) or kinds(values))
+    words = np.concatenate([np.arange(5000), np.arange(100, 140), np.arange(100, 140)]).astype(np.uint64)
+    start, end, period = search.find_runs(words, np.array([0, len(words)]))
+    assert (start.tolist(), end.tolist(), period.tolist()) == ([5000], [5080], [40])
+    assert sum(counted) < 2.2 * len(words)  # each word, each pair, and little more
